@@ -232,3 +232,23 @@ SELECT count(*) AS num_rows,
        count(*) FILTER (WHERE title IS NULL OR title = '') AS bad_rows
 FROM video_snapshots
 """
+
+
+def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows delivered two or more times, with their number of copies."""
+    return quality.duplicate_rows(raw_snapshots(spark, data_dir))
+
+
+_ALL_COLUMNS = ", ".join(
+    (
+        "video_id", "trending_date", "title", "channel_title", "category_id",
+        "publish_time", "tags", "views", "likes", "dislikes", "comment_count",
+        "thumbnail_link", "comments_disabled", "ratings_disabled",
+        "video_error_or_removed", "description",
+    )
+)
+
+DUPLICATE_SNAPSHOT_REPORT_SQL = f"""
+SELECT video_id, trending_date, title, count(*) AS copies
+FROM video_snapshots GROUP BY {_ALL_COLUMNS} HAVING count(*) >= 2
+"""
