@@ -39,8 +39,9 @@ def latest_order_key() -> list:
     """Sort key under which the smallest row is a video's latest snapshot.
 
     Latest trending day first, then larger views, likes and comment count, then
-    title ascending with null last. The remaining columns follow so that the pick
-    is fixed even between rows tied on all of these.
+    title ascending with null last. The remaining columns follow, ascending with
+    null last as well, so that the pick is fixed even between rows tied on all of
+    these.
     """
     return [
         (-F.unix_date("trending_day")).alias("k_day"),
@@ -49,10 +50,13 @@ def latest_order_key() -> list:
         (-F.col("comment_count")).alias("k_comments"),
         F.col("title").isNull().alias("k_title_null"),
         F.col("title").alias("title"),
-        F.col("trending_day").alias("trending_day"),
+        F.col("channel_title").isNull().alias("k_channel_null"),
         F.col("channel_title").alias("channel_title"),
         F.col("category_id").alias("category_id"),
+        F.col("publish_time").isNull().alias("k_publish_null"),
         F.col("publish_time").alias("publish_time"),
+        F.col("dislikes").alias("k_dislikes"),
+        F.col("trending_day").alias("trending_day"),
         F.col("views").alias("views"),
         F.col("likes").alias("likes"),
         F.col("dislikes").alias("dislikes"),

@@ -23,26 +23,30 @@ def _mean_rate(col: str = "engagement_rate", name: str = "avg_engagement_rate"):
     return F.avg(col).alias(name)
 
 
-def top_categories(enriched: DataFrame) -> DataFrame:
+def category_ranking() -> list:
+    """Report order of the category report: highest mean rate first, ties by name."""
+    return [F.desc("avg_engagement_rate"), F.asc_nulls_last("category_name")]
+
+
+def top_categories(enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Per category: mean engagement rate, total views and rows; highest rate first."""
-    return (
-        enriched.groupBy("category_name")
-        .agg(
-            _mean_rate(),
-            F.sum("views").alias("total_views"),
-            F.count(F.lit(1)).alias("num_records"),
-        )
-        .orderBy(F.desc("avg_engagement_rate"), F.asc_nulls_last("category_name"))
+    agg = enriched.groupBy("category_name").agg(
+        _mean_rate(),
+        F.sum("views").alias("total_views"),
+        F.count(F.lit(1)).alias("num_records"),
     )
+    return agg.orderBy(*category_ranking()) if ordered else agg
+
+
+def hour_ranking() -> list:
+    """Report order of the hour report: highest mean rate first, ties by hour."""
+    return [F.desc("avg_rate"), F.asc_nulls_last("publish_hour")]
 
 
-def best_hours(enriched: DataFrame) -> DataFrame:
+def best_hours(enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Per publish hour (null hours form one group): mean rate; highest first."""
-    return (
-        enriched.groupBy("publish_hour")
-        .agg(_mean_rate(name="avg_rate"))
-        .orderBy(F.desc("avg_rate"), F.asc_nulls_last("publish_hour"))
-    )
+    agg = enriched.groupBy("publish_hour").agg(_mean_rate(name="avg_rate"))
+    return agg.orderBy(*hour_ranking()) if ordered else agg
 
 
 def channel_stats(enriched: DataFrame) -> DataFrame:

@@ -35,9 +35,6 @@ from engagelens.sources.tables import read_table
 
 log = logging.getLogger("engagelens")
 
-REPORTS = ("top_categories", "best_hours", "top_videos", "top_channels", "trending_keywords")
-
-
 @dataclass
 class JobRun:
     """Main output of a job and the figures it reported."""
@@ -60,33 +57,39 @@ def _counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> JobRun:
-    """Clean, filter and enrich an export once, then write five reports and the table.
-
-    The enriched rows are kept (memory, spilling to disk) while the six outputs are
-    written and released afterwards. Reports are headed CSV folders with one file
-    each; the enriched table is Parquet. Every output replaces earlier output in
-    ``out_dir``. The returned table has the row count of each output, read back.
+    """Clean, filter and enrich an export once, then write the table and five reports.
+
+    The enriched rows are written once, as the Parquet table ``cleaned``, and that
+    written copy is the one every report reads: each report scans only its own
+    columns from it, nothing is recomputed from the raw export, and the copy
+    survives lost executors where cached blocks would not. Reports are headed CSV
+    folders with one file each, sorted in their report order. Every output replaces
+    earlier output in ``out_dir``. The returned table has the row count of each
+    output, read back.
     """
+    table = f"{out_dir}/cleaned.parquet"
+    write_table(features.enrich_snapshots(cleaning.clean_snapshots(raw)), table)
+    kept = read_written(spark, table)
     built = {
-        "top_categories": reports.top_categories,
-        "best_hours": reports.best_hours,
-        "top_videos": reports.top_videos,
-        "top_channels": reports.top_channels,
-        "trending_keywords": keywords.trending_keywords,
+        "top_categories": (
+            reports.top_categories(kept, ordered=False),
+            reports.category_ranking(),
+        ),
+        "best_hours": (reports.best_hours(kept, ordered=False), reports.hour_ranking()),
+        "top_videos": (reports.top_videos(kept), None),
+        "top_channels": (reports.top_channels(kept), None),
+        "trending_keywords": (
+            keywords.trending_keywords(kept, ordered=False),
+            keywords.keyword_ranking(),
+        ),
     }
-    enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw))
     read_back: dict[str, DataFrame] = {}
-    with materialize.kept(enriched) as kept:
-        for name, build in built.items():
-            report = build(kept)
-            path = f"{out_dir}/{name}.csv"
-            write_report(report, path)
-            read_back[name] = read_report(spark, path, report.schema)
-        table = f"{out_dir}/cleaned.parquet"
-        write_table(kept, table)
-        read_back["cleaned"] = read_written(spark, table)
-    counts = _counts(spark, read_back)
-    return JobRun(counts, {"out_dir": out_dir})
+    for name, (report, order) in built.items():
+        path = f"{out_dir}/{name}.csv"
+        write_report(report, path, order=order)
+        read_back[name] = read_report(spark, path, report.schema)
+    read_back["cleaned"] = read_written(spark, table)
+    return JobRun(_counts(spark, read_back), {"out_dir": out_dir})
 
 
 def engagement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ LATEST_SNAPSHOT_PER_VIDEO_SQL = with_clean(
        views, likes, dislikes, comment_count, num_snapshots FROM (
   SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY trending_day DESC,
            views DESC, likes DESC, comment_count DESC, title ASC NULLS LAST,
-           channel_title, category_id, publish_time, dislikes) AS rn,
+           channel_title ASC NULLS LAST, category_id ASC NULLS LAST,
+           publish_time ASC NULLS LAST, dislikes ASC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY video_id) AS num_snapshots
   FROM (SELECT *, {trending_day_sql()} AS trending_day FROM clean)
   WHERE trending_day IS NOT NULL

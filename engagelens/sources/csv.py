@@ -45,14 +45,24 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_report(
+    df: DataFrame, path: str, single_file: bool = True, order: list | None = None
+) -> None:
     """Write a report as a headed CSV folder, replacing earlier output.
 
     With ``single_file`` the folder holds one part file. The rows pass through one
     writer task, which suits bounded reports (rankings, top-k, per-category
-    tables); set it off for reports that grow with the data.
+    tables); set it off for reports that grow with the data. ``order`` sorts the
+    rows of that one file: the rows are gathered into one partition and sorted
+    there, which needs a single exchange, where a global sort followed by
+    ``coalesce(1)`` would add a range-sampling pass and still sort in one task.
     """
-    out = df.coalesce(1) if single_file else df
+    if single_file and order:
+        out = df.repartition(1).sortWithinPartitions(*order)
+    elif single_file:
+        out = df.coalesce(1)
+    else:
+        out = df.orderBy(*order) if order else df
     (
         out.write.mode("overwrite")
         .options(**DIALECT)
