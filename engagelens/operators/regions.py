@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagelens.operators.features import enrich_snapshots
+
 # Cleaned columns every export shares, in output order.
 SHARED_COLUMNS = (
     "video_id",
@@ -35,3 +37,16 @@ def union_regional_exports(
     main = main_clean.select(*SHARED_COLUMNS, F.lit(None).cast("string").alias("region"))
     regional = regional_clean.select(*SHARED_COLUMNS, F.col(region_col).alias("region"))
     return main.unionByName(regional)
+
+
+def engagement_by_region(union_clean: DataFrame) -> DataFrame:
+    """Per region (null for the main export): mean engagement rate, views and rows.
+
+    Rows of the union are floored at 1000 views and enriched first.
+    """
+    enriched = enrich_snapshots(union_clean)
+    return enriched.groupBy("region").agg(
+        F.avg("engagement_rate").alias("avg_engagement_rate"),
+        F.sum("views").alias("total_views"),
+        F.count(F.lit(1)).alias("num_records"),
+    )

@@ -81,3 +81,16 @@ SELECT video_id, count(*) AS num_rows FROM video_snapshots
 WHERE video_id NOT IN (SELECT video_id FROM regional_snapshots WHERE video_id IS NOT NULL)
 GROUP BY video_id
 """
+
+
+def engagement_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement rate, views and rows per region over both exports."""
+    return regions.engagement_by_region(union_regional_exports(spark, data_dir))
+
+
+ENGAGEMENT_BY_REGION_SQL = f"""
+SELECT region, avg(CASE WHEN views > 0 THEN (likes + comment_count) / views ELSE 0.0 END)
+           AS avg_engagement_rate,
+       CAST(sum(views) AS BIGINT) AS total_views, count(*) AS num_records
+FROM ({UNION_REGIONAL_EXPORTS_SQL}) WHERE views >= 1000 GROUP BY region
+"""
