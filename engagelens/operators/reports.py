@@ -148,3 +148,22 @@ def channel_rank_per_category(enriched: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         "category_name", "rank", "channel_title", "total_engagement", "num_rows"
     )
+
+
+def category_share_of_views(enriched_dated: DataFrame) -> DataFrame:
+    """Per trending day and category: views and the category's share of the day's views.
+
+    ``enriched_dated`` carries ``trending_day``; rows without one form their own day.
+    The share is a window over one day's categories, which is at most a few dozen
+    rows, after the views are summed with partial aggregation.
+    """
+    per_category = enriched_dated.groupBy("trending_day", "category_name").agg(
+        F.sum("views").alias("views")
+    )
+    day_total = F.sum("views").over(Window.partitionBy("trending_day"))
+    return per_category.select(
+        "trending_day",
+        "category_name",
+        "views",
+        F.when(day_total > 0, F.col("views") / day_total).alias("share"),
+    )

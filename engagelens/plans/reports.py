@@ -209,3 +209,19 @@ CHANNEL_STATS_DEDUP_SQL = (
        avg((likes + comment_count) / views) AS avg_engagement_rate
 FROM latest WHERE views >= 1000 GROUP BY channel_title"""
 )
+
+
+def category_share_of_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of the views of every trending day."""
+    dated = history.with_trending_day(enriched(spark, data_dir))
+    return reports.category_share_of_views(dated)
+
+
+CATEGORY_SHARE_OF_VIEWS_SQL = with_enriched(
+    f"""SELECT trending_day, category_name, views,
+       CASE WHEN sum(views) OVER (PARTITION BY trending_day) > 0
+            THEN views / sum(views) OVER (PARTITION BY trending_day) END AS share
+FROM (SELECT {trending_day_sql()} AS trending_day, category_name,
+             CAST(sum(views) AS BIGINT) AS views
+      FROM enriched GROUP BY 1, 2)"""
+)

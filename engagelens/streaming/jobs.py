@@ -172,6 +172,18 @@ class LatestVideoMerge:
         return f"{self.target}/v={epoch:012d}"
 
     def previous(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        """The newest version below ``epoch``, or None for an empty target.
+
+        Spark numbers micro-batches consecutively and never commits past a failed
+        one, so version ``epoch - 1`` is tried first; only when it is absent (a
+        target shared with another checkpoint) are the versions listed.
+        """
+        if epoch <= 0:
+            return None
+        try:
+            return spark.read.parquet(self.version_path(epoch - 1))
+        except AnalysisException:
+            pass
         try:
             versions = spark.read.parquet(self.target)
         except AnalysisException:
