@@ -100,8 +100,14 @@ def fit_als(
     max_iter: int = MAX_ITER,
     reg: float = REG_PARAM,
     seed: int = SEED,
+    blocks: int | None = None,
 ) -> FactorModel:
-    """Fit explicit-feedback ALS on ``user_id``, ``item_id``, ``rating`` rows."""
+    """Fit explicit-feedback ALS on ``user_id``, ``item_id``, ``rating`` rows.
+
+    ``blocks`` sets the number of user and item blocks the factors are split into
+    (Spark's default of 10 unless given); large rating tables want more, so that
+    every block fits one task.
+    """
     users = id_index(ratings, "user_id", "u")
     items = id_index(ratings, "item_id", "i")
     train = ratings.join(users, "user_id").join(items, "item_id")
@@ -116,6 +122,8 @@ def fit_als(
         ratingCol="rating",
         coldStartStrategy="drop",
     )
+    if blocks:
+        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return FactorModel(als.fit(train), users, items)
 
 
