@@ -179,10 +179,12 @@ def sample_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sample_snapshots(cleaning.clean_snapshots(raw_snapshots(spark, data_dir))).output
 
 
-def run_als_recommendation(ratings: DataFrame, n: int = 2) -> JobRun:
+def run_als_recommendation(
+    ratings: DataFrame, n: int = 2, blocks: int | None = None
+) -> JobRun:
     """Keyed 80/20 split, ALS fit on train, held-out RMSE and top-``n`` items per user."""
     train, test = recommend.train_test(ratings)
-    model = recommend.fit_als(train)
+    model = recommend.fit_als(train, blocks=blocks)
     score = recommend.rmse(model.predict(test)).first()
     report = {"rmse": score["rmse"], "n": score["n"]}
     log.info("held-out RMSE %s over %d pairs", report["rmse"], report["n"])
