@@ -36,3 +36,25 @@ def viewer_activity_summary(viewers: DataFrame, actions: DataFrame) -> DataFrame
         .join(counts, "viewer_id", "left")
         .select("viewer_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in cols])
     )
+
+
+def video_action_funnel(actions: DataFrame) -> DataFrame:
+    """Per video: distinct actions in total and per kind, and likes per watch.
+
+    Redeliveries (same ``action_id``) count once. ``like_rate`` is likes over watches,
+    null for a video nobody watched. Counts are a partial aggregation, so a popular
+    video is combined on the map side.
+    """
+    distinct_actions = (
+        actions.where(F.col("video_id").isNotNull())
+        .select("action_id", "video_id", action_kind().alias("kind"))
+        .dropDuplicates(["action_id"])
+    )
+    counts = distinct_actions.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("num_actions"),
+        *[F.count_if(F.col("kind") == F.lit(k)).alias(f"num_{k}") for k in ACTION_KINDS],
+    )
+    return counts.withColumn(
+        "like_rate",
+        F.when(F.col("num_watch") > 0, F.col("num_like") / F.col("num_watch")),
+    )

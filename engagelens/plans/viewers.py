@@ -9,10 +9,12 @@ from engagelens.sources.tables import read_table
 
 
 def viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewers table."""
     return read_table(spark, data_dir, "viewers")
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer actions table, redeliveries included."""
     return read_table(spark, data_dir, "viewer_actions")
 
 
@@ -72,3 +74,27 @@ SELECT v.viewer_id,
 FROM viewers v LEFT JOIN acts a ON a.viewer_id = v.viewer_id
 GROUP BY v.viewer_id
 """
+
+
+def video_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct actions per video by kind, with likes per watch."""
+    return activity.video_action_funnel(actions(spark, data_dir))
+
+
+VIDEO_ACTION_FUNNEL_SQL = """
+WITH acts AS (
+  SELECT DISTINCT action_id, video_id,
+         lower(regexp_replace(detail.action, '^\\s+|\\s+$', '', 'g')) AS kind
+  FROM viewer_actions WHERE video_id IS NOT NULL
+)
+SELECT video_id, count(*) AS num_actions,
+       count(*) FILTER (WHERE kind = 'watch') AS num_watch,
+       count(*) FILTER (WHERE kind = 'like') AS num_like,
+       count(*) FILTER (WHERE kind = 'comment') AS num_comment,
+       count(*) FILTER (WHERE kind = 'share') AS num_share,
+       count(*) FILTER (WHERE kind = 'dislike') AS num_dislike,
+       CASE WHEN count(*) FILTER (WHERE kind = 'watch') > 0
+            THEN count(*) FILTER (WHERE kind = 'like')
+                 / count(*) FILTER (WHERE kind = 'watch') END AS like_rate
+FROM acts GROUP BY video_id
+"""
