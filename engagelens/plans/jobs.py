@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagelens import __version__
 from engagelens.operators import (
     cleaning,
     features,
@@ -83,11 +85,19 @@ def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
             keywords.keyword_ranking(),
         ),
     }
-    read_back: dict[str, DataFrame] = {}
-    for name, (report, order) in built.items():
-        path = f"{out_dir}/{name}.csv"
-        write_report(report, path, order=order)
-        read_back[name] = read_report(spark, path, report.schema)
+    # The five writes are independent jobs over the written table; submitting them
+    # from separate threads lets Spark's scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = [
+            pool.submit(write_report, report, f"{out_dir}/{name}.csv", True, order)
+            for name, (report, order) in built.items()
+        ]
+        for future in futures:
+            future.result()
+    read_back = {
+        name: read_report(spark, f"{out_dir}/{name}.csv", report.schema)
+        for name, (report, _) in built.items()
+    }
     read_back["cleaned"] = read_written(spark, table)
     return JobRun(_counts(spark, read_back), {"out_dir": out_dir})
 
@@ -141,8 +151,12 @@ def category_lookup_quality_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short key naming the files ``df`` reads, for restartable copies."""
-    files = "\n".join(sorted(df.inputFiles()))
+    """A short key naming the files ``df`` reads and this library's version.
+
+    Restartable copies are found again under it; a new version of the cleaning
+    rules gets a new key rather than an old copy.
+    """
+    files = "\n".join([__version__, *sorted(df.inputFiles())])
     return hashlib.sha1(files.encode("utf-8")).hexdigest()[:16]
 
 
