@@ -53,12 +53,14 @@ def parse_publish_time(c) -> Column:
     """Publish-time text to a zone-free timestamp.
 
     The first 19 characters are taken and every ``T`` becomes a space; when the
-    result reads as ``yyyy-MM-dd HH:mm:ss`` with a real date and an hour 0-23 it is
-    that wall-clock time, otherwise null. Fractions and zone offsets are cut off,
-    never applied, so the result does not depend on the session time zone.
+    result reads as ``yyyy-MM-dd HH:mm:ss`` with a real date (year 1 or later) and
+    an hour 0-23 it is that wall-clock time, otherwise null. Fractions and zone
+    offsets are cut off, never applied, so the result does not depend on the
+    session time zone.
     """
     head = F.translate(F.substring(_col(c), 1, 19), "T", " ")
-    return F.when(head.rlike(WALL_CLOCK_PATTERN), head.try_cast("timestamp_ntz"))
+    readable = head.rlike(WALL_CLOCK_PATTERN) & (F.substring(head, 1, 4) != F.lit("0000"))
+    return F.when(readable, head.try_cast("timestamp_ntz"))
 
 
 def parse_trending_day(c) -> Column:

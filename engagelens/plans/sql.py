@@ -26,6 +26,7 @@ def publish_time_sql(col: str = "publish_time") -> str:
     return (
         f"CASE WHEN regexp_matches({head}, "
         f"'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"AND substr({head}, 1, 4) <> '0000' "
         f"THEN try_strptime({head}, '%Y-%m-%d %H:%M:%S') END"
     )
 

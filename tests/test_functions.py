@@ -81,6 +81,10 @@ def test_parse_publish_time(spark):
         ("unknown", None),
         ("2026-02-30T10:00:00.000Z", None),
         ("2026-01-01T24:00:00", None),
+        ("2026-01-15 17:60:00", None),
+        ("2025-02-29 10:00:00", None),
+        ("0000-01-01 00:00:00", None),
+        ("2024-02-29T10:00:00", dt.datetime(2024, 2, 29, 10, 0, 0)),
         ("", None),
         (None, None),
     ]
