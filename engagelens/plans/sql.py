@@ -1,7 +1,7 @@
-"""Shared SQL fragments for the reference queries that test the plans.
+"""Shared SQL fragments for the SQL restatements of the plans.
 
-The reference queries restate, in plain SQL over the raw tables, what the Spark
-plans compute; tests run them in an embedded SQL engine and compare results. The
+Each plan comes with a restatement, in plain SQL over the raw tables, of what it
+computes; tests run it in an embedded SQL engine and compare the results. The
 fragments below are the cleaning and enrichment steps every snapshot query starts
 from.
 """
