@@ -158,52 +158,45 @@ def run_clean_stream(
 class LatestVideoMerge:
     """``foreachBatch`` merge of arriving snapshots into a latest-snapshot table.
 
-    The target is kept as versions ``v=<epoch>``: merging epoch ``n`` reads the newest
-    version below ``n``, folds in the batch's latest row per video (a later snapshot
-    replaces the stored one, an earlier one is ignored, ``num_snapshots`` adds up) and
-    writes version ``n`` with overwrite. Merging the same epoch again therefore gives
-    the same table, and every input row is counted once.
+    Merging epoch ``n`` reads the table as of epoch ``n - 1``, folds in the batch's
+    latest row per video (a later snapshot replaces the stored one, an earlier one
+    is ignored, ``num_snapshots`` adds up) and writes the table as of epoch ``n``.
+    The table lives in two slots written in turn (epoch ``n`` goes to slot
+    ``n % 2``), each row tagged with its epoch, so storage stays at two copies.
+    Spark numbers micro-batches consecutively and replays an unfinished one with
+    the same number, and a replay reads the other, untouched slot: merging the same
+    epoch again gives the same table, and every input row is counted once.
     """
 
     def __init__(self, target: str):
         self.target = target.rstrip("/")
 
-    def version_path(self, epoch: int) -> str:
-        return f"{self.target}/v={epoch:012d}"
+    def slot_path(self, epoch: int) -> str:
+        return f"{self.target}/slot={epoch % 2}"
 
-    def previous(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        """The newest version below ``epoch``, or None for an empty target.
-
-        Spark numbers micro-batches consecutively and never commits past a failed
-        one, so version ``epoch - 1`` is tried first; only when it is absent (a
-        target shared with another checkpoint) are the versions listed.
-        """
-        if epoch <= 0:
+    def as_of(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        """The table as of ``epoch``, or None when no slot holds that epoch."""
+        if epoch < 0:
             return None
         try:
-            return spark.read.parquet(self.version_path(epoch - 1))
-        except AnalysisException:
-            pass
-        try:
-            versions = spark.read.parquet(self.target)
+            slot = spark.read.parquet(self.slot_path(epoch))
         except AnalysisException:
             return None
-        below = versions.where(F.col("v") < epoch).agg(F.max("v")).first()[0]
-        if below is None:
-            return None
-        return spark.read.parquet(self.version_path(int(below)))
+        return slot.where(F.col("_epoch") == F.lit(epoch)).drop("_epoch")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         arriving = history.latest_snapshot_per_video(cleaning.clean_snapshots(batch))
-        stored = self.previous(spark, epoch_id)
+        stored = self.as_of(spark, epoch_id - 1)
         merged = arriving if stored is None else history.merge_latest(stored, arriving)
-        merged.write.mode("overwrite").parquet(self.version_path(epoch_id))
+        tagged = merged.withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
+        tagged.write.mode("overwrite").parquet(self.slot_path(epoch_id))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The newest version of the target table."""
-        newest = spark.read.parquet(self.target).agg(F.max("v")).first()[0]
-        return spark.read.parquet(self.version_path(int(newest)))
+        """The newest merged table, read from whichever slot holds the later epoch."""
+        slots = spark.read.parquet(self.target)
+        newest = slots.select(F.max("_epoch")).scalar()
+        return slots.where(F.col("_epoch") == newest).drop("_epoch", "slot")
 
 
 def run_upsert_latest(
