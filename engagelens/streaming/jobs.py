@@ -74,6 +74,10 @@ def viewer_action_counts(action_stream: DataFrame, dedup_delay: str | None = Non
     ).agg(F.count(F.lit(1)).alias("num_actions"))
 
 
+# Every this many epochs, an aggregated stream also writes a compacted result table.
+COMPACT_EVERY = 20
+
+
 def _paths(work_dir: str, name: str) -> tuple[str, str]:
     base = f"{work_dir.rstrip('/')}/{name}"
     return f"{base}/changelog", f"{base}/_checkpoint"
@@ -87,33 +91,66 @@ def _await(query: StreamingQuery) -> None:
 
 
 def run_category_report(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return the category report."""
     changelog, checkpoint = _paths(work_dir, "category_report")
     stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
-    _await(sinks.start_update(category_report(stream), changelog, checkpoint))
+    query = sinks.start_update(
+        category_report(stream),
+        changelog,
+        checkpoint,
+        keys=["category_name"],
+        compact_every=compact_every,
+    )
+    _await(query)
     result = sinks.current(spark, changelog, ["category_name"])
     return result.select("category_name", "avg_engagement_rate", "total_views", "num_records")
 
 
 def run_keyword_counts(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return the keyword counts."""
     changelog, checkpoint = _paths(work_dir, "keyword_counts")
     stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
-    _await(sinks.start_update(keyword_counts(stream), changelog, checkpoint))
+    query = sinks.start_update(
+        keyword_counts(stream),
+        changelog,
+        checkpoint,
+        keys=["token"],
+        compact_every=compact_every,
+    )
+    _await(query)
     return sinks.current(spark, changelog, ["token"]).orderBy(F.desc("freq"), F.asc("token"))
 
 
 def run_daily_trending_counts(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return rows and videos per day."""
     changelog, checkpoint = _paths(work_dir, "daily_trending")
     stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
-    _await(sinks.start_update(trending_pairs(stream), changelog, checkpoint))
+    query = sinks.start_update(
+        trending_pairs(stream),
+        changelog,
+        checkpoint,
+        keys=["trending_day", "video_id"],
+        compact_every=compact_every,
+    )
+    _await(query)
     pairs = sinks.current(spark, changelog, ["trending_day", "video_id"])
     return daily_trending_counts(pairs)
 
@@ -124,12 +161,20 @@ def run_viewer_action_counts(
     work_dir: str,
     files_per_batch: int = 1,
     dedup_delay: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving action files in ``source``; return actions per day and kind."""
     changelog, checkpoint = _paths(work_dir, "viewer_action_counts")
     stream = read_action_stream(spark, source, files_per_batch=files_per_batch)
     counts = viewer_action_counts(stream, dedup_delay)
-    _await(sinks.start_update(counts, changelog, checkpoint))
+    query = sinks.start_update(
+        counts,
+        changelog,
+        checkpoint,
+        keys=["day", "kind"],
+        compact_every=compact_every,
+    )
+    _await(query)
     return sinks.current(spark, changelog, ["day", "kind"])
 
 

@@ -47,9 +47,9 @@ def test_category_report_survives_restart(spark, data_root, scratch):
     raw = snapshots(spark, data_root)
     source, work = f"{scratch}/in", f"{scratch}/work"
     write_files(spark, raw.where(F.col("video_id") < "M"), source, 3)
-    jobs.run_category_report(spark, source, work)
+    jobs.run_category_report(spark, source, work, compact_every=2)
     write_files(spark, raw.where(~(F.col("video_id") < "M")), source, 2)
-    got = jobs.run_category_report(spark, source, work)
+    got = jobs.run_category_report(spark, source, work, compact_every=2)
     want = reports.top_categories(features.enrich_snapshots(cleaning.clean_snapshots(raw)))
     close(rows(got), rows(want))
 
@@ -57,11 +57,13 @@ def test_category_report_survives_restart(spark, data_root, scratch):
 def test_keyword_and_daily_counts(spark, data_root, scratch):
     raw = snapshots(spark, data_root)
     source = f"{scratch}/in"
-    write_files(spark, raw, source, 4)
-    kw = jobs.run_keyword_counts(spark, source, f"{scratch}/w1")
+    write_files(spark, raw, source, 5)
+    kw = jobs.run_keyword_counts(spark, source, f"{scratch}/w1", compact_every=2)
+    compacted = os.listdir(f"{scratch}/w1/keyword_counts/changelog/_compacted")
+    assert sorted(compacted) == ["upto=1", "upto=3"]
     want_kw = keywords.keyword_counts(features.enrich_snapshots(cleaning.clean_snapshots(raw)))
     assert rows(kw) == rows(want_kw)
-    daily = jobs.run_daily_trending_counts(spark, source, f"{scratch}/w2")
+    daily = jobs.run_daily_trending_counts(spark, source, f"{scratch}/w2", compact_every=3)
     dated = history.with_trending_day(raw)
     want_daily = dated.groupBy("trending_day").agg(
         F.count(F.lit(1)).alias("num_rows"), F.count_distinct("video_id").alias("num_videos")
