@@ -59,14 +59,17 @@ def viewer_action_counts(action_stream: DataFrame, dedup_delay: str | None = Non
 
     Without ``dedup_delay`` every action id seen is remembered, which is exact
     however late a copy arrives. With a delay such as ``"14 days"`` the dedup state
-    is bounded by a watermark on ``action_ts``: copies within the delay are dropped,
-    and rows older than the watermark are discarded as late.
+    is bounded by a watermark on the event time: copies within the delay are
+    dropped, and rows older than the watermark are discarded as late. Watermarks
+    need a zoned timestamp, so the watermark runs on a session-zone copy of
+    ``action_ts``; days are still taken from the zone-free ``action_ts``.
     """
     df = action_stream
     if dedup_delay is None:
         distinct = df.dropDuplicates(["action_id"])
     else:
-        distinct = df.withWatermark("action_ts", dedup_delay).dropDuplicatesWithinWatermark(
+        timed = df.withColumn("_event_time", F.col("action_ts").cast("timestamp"))
+        distinct = timed.withWatermark("_event_time", dedup_delay).dropDuplicatesWithinWatermark(
             ["action_id"]
         )
     return distinct.groupBy(
