@@ -13,7 +13,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens import __version__
@@ -45,7 +45,8 @@ class JobRun:
     report: dict = field(default_factory=dict)
 
 
-def _counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
+def _counts(named: dict[str, DataFrame]) -> DataFrame:
+    """One row per named table with its row count, computed in a single job."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("num_rows")).select(
             F.lit(name).alias("output"), "num_rows"
@@ -99,7 +100,7 @@ def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
         for name, (report, _) in built.items()
     }
     read_back["cleaned"] = read_written(spark, table)
-    return JobRun(_counts(spark, read_back), {"out_dir": out_dir})
+    return JobRun(_counts(read_back), {"out_dir": out_dir})
 
 
 def engagement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,18 +215,19 @@ def run_validation(raw: DataFrame, out_dir: str) -> JobRun:
     """Validate raw rows; write valid ones cleaned and quarantine the rest with reasons.
 
     The cleaned table and the quarantine table are Parquet folders in ``out_dir``;
-    the output lists every row's reasons.
+    the output lists every row's reasons. The reported counts are observed while
+    the two tables are written, so they cost no extra pass.
     """
     checked = quality.validation_reasons(raw)
-    valid_path = f"{out_dir}/cleaned.parquet"
-    quarantine_path = f"{out_dir}/quarantine.parquet"
-    valid = checked.where(F.col("valid")).select(*raw.columns)
-    write_table(cleaning.clean_snapshots(valid), valid_path)
-    write_table(checked.where(~F.col("valid")).drop("valid"), quarantine_path)
-    spark = raw.sparkSession
+    valid_seen, quarantined_seen = Observation("valid"), Observation("quarantined")
+    valid = cleaning.clean_snapshots(checked.where(F.col("valid")).select(*raw.columns))
+    quarantined = checked.where(~F.col("valid")).drop("valid")
+    rows = F.count(F.lit(1)).alias("rows")
+    write_table(valid.observe(valid_seen, rows), f"{out_dir}/cleaned.parquet")
+    write_table(quarantined.observe(quarantined_seen, rows), f"{out_dir}/quarantine.parquet")
     report = {
-        "valid_rows": read_written(spark, valid_path).count(),
-        "quarantined_rows": read_written(spark, quarantine_path).count(),
+        "valid_rows": valid_seen.get["rows"],
+        "quarantined_rows": quarantined_seen.get["rows"],
     }
     log.info("validation: %(valid_rows)d valid, %(quarantined_rows)d quarantined", report)
     out = checked.select("video_id", "trending_date", "reasons", "valid")
