@@ -32,8 +32,12 @@ def rated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
 
 
-def id_index(df: DataFrame, col: str, index: str, buckets: int = 256) -> DataFrame:
-    """Dense int index 0..n-1 for every distinct non-null value of ``col``."""
+def id_index(df: DataFrame, col: str, index: str, buckets: int = 4096) -> DataFrame:
+    """Dense int index 0..n-1 for every distinct non-null value of ``col``.
+
+    ``buckets`` bounds how many tasks share the numbering; the offset table that is
+    broadcast has exactly that many rows.
+    """
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     tagged = distinct.withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
     local = tagged.withColumn(
