@@ -81,3 +81,54 @@ def test_dirty_csv_end_to_end(spark, scratch):
     ]
     clean = cleaning.clean_snapshots(raw)
     assert clean.where(F.col("video_id") == "b2").first().views == 0
+
+
+def test_skew_safe_plan_shapes(spark, data_root):
+    from engagelens.plans import regions, viewers
+
+    path = f"{data_root}/sf0.001"
+    latest = plan_text(reports_plan(spark, path, "latest_snapshot_per_video"))
+    assert "partial_min" in latest
+    days = plan_text(reports_plan(spark, path, "days_trending_per_video"))
+    assert days.count("partial_") >= 2
+    left = plan_text(viewers.join_viewer_actions_left(spark, path))
+    assert "LeftAnti" in left and "Inner" in left
+    dups = plan_text(snapshots.duplicate_snapshot_report(spark, path))
+    assert "xxhash64" in dups and "LeftSemi" in dups
+    union = plan_text(regions.union_regional_exports(spark, path))
+    assert "Exchange" not in union
+
+
+def reports_plan(spark, path, name):
+    from engagelens.plans import reports as report_plans
+
+    return getattr(report_plans, name)(spark, path)
+
+
+def test_hot_video_holding_a_third_of_rows(spark):
+    from engagelens.operators import history
+    from engagelens.schema import SNAPSHOT_COLUMNS
+
+    rows = []
+    for i in range(600):
+        hot = i % 3 == 0
+        video = "hot" if hot else f"v{i}"
+        day = f"26.{(i % 28) + 1:02d}.{(i % 12) + 1:02d}"
+        rows.append({"video_id": video, "trending_date": day, "title": f"t{i % 7}",
+                     "channel_title": "c", "views": str(1000 + i), "likes": str(i),
+                     "comment_count": "1"})
+    data = [tuple(r.get(c) for c in SNAPSHOT_COLUMNS) for r in rows]
+    raw = spark.createDataFrame(data, ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))
+    clean = cleaning.clean_snapshots(raw.repartition(7))
+    latest = {r.video_id: r for r in history.latest_snapshot_per_video(clean).collect()}
+    hot = [r for r in rows if r["video_id"] == "hot"]
+
+    def day_of(r):
+        yy, dd, mm = r["trending_date"].split(".")
+        return (int(mm), int(dd))
+
+    best = max(hot, key=lambda r: (day_of(r), int(r["views"])))
+    assert latest["hot"].views == int(best["views"])
+    assert latest["hot"].num_snapshots == 200
+    growth = history.video_daily_growth(clean).where(F.col("video_id") == "hot").count()
+    assert growth == len({day_of(r) for r in hot})
