@@ -8,6 +8,8 @@ from.
 
 from __future__ import annotations
 
+from engagelens.functions.categories import DEFAULT_CATEGORY_NAMES, OTHER
+
 # A counter text converts when it is plain digits with at most a final line break.
 _DIGITS = r"'^[0-9]+(\r?\n)?$'"
 
@@ -63,14 +65,16 @@ SELECT video_id, trending_date, title, channel_title,
 FROM video_snapshots
 """
 
-# The job's fixed category map as a CASE expression over category_id.
-CATEGORY_NAME_SQL = """CASE category_id
-  WHEN 1 THEN 'Film & Animation' WHEN 2 THEN 'Autos & Vehicles' WHEN 10 THEN 'Music'
-  WHEN 15 THEN 'Pets & Animals' WHEN 17 THEN 'Sports' WHEN 19 THEN 'Travel & Events'
-  WHEN 20 THEN 'Gaming' WHEN 22 THEN 'People & Blogs' WHEN 23 THEN 'Comedy'
-  WHEN 24 THEN 'Entertainment' WHEN 25 THEN 'News & Politics' WHEN 26 THEN 'Howto & Style'
-  WHEN 27 THEN 'Education' WHEN 28 THEN 'Science & Technology'
-  WHEN 29 THEN 'Nonprofits & Activism' WHEN 43 THEN 'Shows' ELSE 'Other' END"""
+def category_name_sql(col: str = "category_id") -> str:
+    """SQL CASE naming a category id by the fixed category map, 'Other' otherwise."""
+    arms = " ".join(
+        f"WHEN {k} THEN '{v.replace(chr(39), chr(39) * 2)}'"
+        for k, v in DEFAULT_CATEGORY_NAMES.items()
+    )
+    return f"CASE {col} {arms} ELSE '{OTHER}' END"
+
+
+CATEGORY_NAME_SQL = category_name_sql()
 
 # Enriched snapshots: cleaned rows with at least 1000 views plus derived columns.
 ENRICHED_SNAPSHOTS_SQL = f"""
