@@ -103,6 +103,26 @@ def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     return JobRun(_counts(read_back), {"out_dir": out_dir})
 
 
+def run_cached_reports(enriched: DataFrame) -> JobRun:
+    """Keep the enriched rows while every report is built from them, then release them.
+
+    The five reports read the kept copy instead of the export; their row counts are
+    the job's report, computed in one pass over the copy. The copy is released when
+    the job ends, and the output is the enriched rows themselves, unchanged.
+    """
+    with materialize.kept(enriched) as kept:
+        built = {
+            "top_categories": reports.top_categories(kept, ordered=False),
+            "best_hours": reports.best_hours(kept, ordered=False),
+            "top_videos": reports.top_videos(kept),
+            "top_channels": reports.top_channels(kept),
+            "trending_keywords": keywords.trending_keywords(kept, ordered=False),
+        }
+        counts = {r["output"]: r["num_rows"] for r in _counts(built).collect()}
+    log.info("reports from the kept copy: %s", counts)
+    return JobRun(enriched, counts)
+
+
 def engagement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job on the main export into a fresh folder; rows per output."""
     out = run_dir(spark, "engagement_report")

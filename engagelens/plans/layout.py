@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.operators import materialize, reports, sampling
+from engagelens.plans.jobs import run_cached_reports
 from engagelens.plans.snapshots import clean, enriched, raw_snapshots
 from engagelens.plans.sql import bucket_sql
 from engagelens.runtime import run_dir
@@ -35,12 +36,12 @@ def repartition_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows kept in memory (spilling to disk) for reuse by several reports.
+    """Enriched rows, kept (memory, spilling to disk) while the reports are built.
 
-    The caller releases the copy with ``unpersist()`` when done; the whole report job
-    does so itself.
+    The reports read the kept copy, which is released when the job ends; the output
+    is the enriched rows, unchanged.
     """
-    return materialize.keep(enriched(spark, data_dir))
+    return run_cached_reports(enriched(spark, data_dir)).output
 
 
 def checkpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,17 @@ def part_files(path):
     return [p for p in os.listdir(path) if p.startswith("part-")]
 
 
+def counts_of(run):
+    return {r.output: r.num_rows for r in run.output.collect()}
+
+
 def test_engagement_report_writes_and_replaces(spark, data_root, scratch):
-    first = {r.output: r.num_rows for r in jobs.run_engagement_report(spark, raw(spark, data_root), scratch).output.collect()}
-    again = {r.output: r.num_rows for r in jobs.run_engagement_report(spark, raw(spark, data_root), scratch).output.collect()}
+    first = counts_of(jobs.run_engagement_report(spark, raw(spark, data_root), scratch))
+    again = counts_of(jobs.run_engagement_report(spark, raw(spark, data_root), scratch))
     assert first == again
-    assert set(first) == {"top_categories", "best_hours", "top_videos", "top_channels", "trending_keywords", "cleaned"}
+    assert set(first) == {
+        "top_categories", "best_hours", "top_videos", "top_channels", "trending_keywords", "cleaned",
+    }
     enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw(spark, data_root)))
     assert first["cleaned"] == enriched.count()
     assert first["top_videos"] == 100
@@ -88,7 +94,8 @@ def test_validation_writes_both_tables(spark, data_root, scratch):
     valid = run.output.where("valid").count()
     assert run.report == {"valid_rows": valid, "quarantined_rows": source.count() - valid}
     quarantine = spark.read.parquet(f"{scratch}/quarantine.parquet")
-    assert "reasons" in quarantine.columns and quarantine.where(F.size("reasons") == 0).count() == 0
+    assert "reasons" in quarantine.columns
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
     cleaned = spark.read.parquet(f"{scratch}/cleaned.parquet")
     assert dict(cleaned.dtypes)["views"] == "bigint"
 
@@ -108,3 +115,12 @@ def test_reports_read_only_their_columns(spark, data_root, scratch):
 
     text = plan_text(reports.top_categories(kept))
     assert "ReadSchema: struct<views:bigint,engagement_rate:double,category_name:string>" in text
+
+
+def test_cached_reports_release_the_copy(spark, data_root):
+    enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw(spark, data_root)))
+    run = jobs.run_cached_reports(enriched)
+    assert not run.output.is_cached
+    assert run.report["top_videos"] == 100
+    assert run.report["top_categories"] == reports.top_categories(enriched).count()
+    assert run.output.count() == enriched.count()
