@@ -182,11 +182,20 @@ def run_viewer_action_counts(
 
 
 def start_clean_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append every arriving export row, cleaned, to the Parquet table ``table``."""
+    """Append every arriving export row, cleaned, to the Parquet table ``table``.
+
+    With ``available_now`` the query stops once the files present are processed;
+    without it, it keeps running and picks up new files as they arrive.
+    """
     stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
-    return sinks.start_append(cleaning.clean_snapshots(stream), table, checkpoint)
+    return sinks.start_append(cleaning.clean_snapshots(stream), table, checkpoint, available_now)
 
 
 def run_clean_stream(

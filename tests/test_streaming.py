@@ -125,3 +125,21 @@ def test_viewer_action_counts_with_bounded_dedup(spark, data_root, scratch):
         spark, source, f"{scratch}/bounded", dedup_delay="30 days"
     )
     assert rows(bounded) == rows(exact)
+
+
+def test_clean_stream_stopped_while_running(spark, data_root, scratch):
+    import time
+
+    raw = snapshots(spark, data_root)
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    write_files(spark, raw, source, 6)
+    base = f"{work}/clean_stream"
+    query = jobs.start_clean_stream(
+        spark, source, f"{base}/table", f"{base}/_checkpoint", available_now=False
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+        time.sleep(0.2)
+    query.stop()
+    table = jobs.run_clean_stream(spark, source, work)
+    assert rows(table) == rows(cleaning.clean_snapshots(raw))
