@@ -19,6 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagelens.operators.materialize import checkpoint
 from engagelens.operators.sampling import split_keyed
 
 RANK = 10
@@ -112,8 +113,10 @@ def fit_als(
     (Spark's default of 10 unless given); large rating tables want more, so that
     every block fits one task.
     """
-    users = id_index(ratings, "user_id", "u")
-    items = id_index(ratings, "item_id", "i")
+    # The indexes are used by the fit and again by every prediction and
+    # recommendation; saving them once keeps those from rescanning the ratings.
+    users = checkpoint(id_index(ratings, "user_id", "u"))
+    items = checkpoint(id_index(ratings, "item_id", "i"))
     train = ratings.join(users, "user_id").join(items, "item_id")
     als = ALS(
         rank=rank,
