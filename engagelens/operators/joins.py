@@ -2,7 +2,8 @@
 
 Spark picks the join strategy from size estimates and, with adaptive execution,
 from the real shuffle sizes: a side below the broadcast threshold is broadcast,
-anything larger is sort-merge joined. No join here forces a broadcast.
+anything larger is sort-merge joined. The only broadcast asked for by hand is in
+``lookup``, and only after the dimension's row count has been checked.
 
 Actions are skewed (one viewer makes a large share of them). An inner join lets
 adaptive execution split a hot partition on either side, but a left outer join can
@@ -23,6 +24,47 @@ VIEWER_COLUMNS = ("viewer_id", "handle", "display_name")
 ACTION_FIELDS = ("action_id", "video_id", "action", "day", "action_ts")
 
 
+def left_join_skewed(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Left outer join of ``left`` to ``right`` on ``on`` for a right side with hot keys.
+
+    Built as the inner join (adaptive execution can split a hot partition on either
+    side of it) plus the ``left`` rows whose key never occurs in ``right``, found with
+    an anti join against the distinct keys of ``right``; their ``right`` columns are
+    typed nulls. Same rows as ``left.join(right, on, "left")``, null keys included.
+    """
+    inner = left.join(right, on, "inner")
+    keys = right.where(F.col(on).isNotNull()).select(on).distinct()
+    right_cols = [f for f in right.schema.fields if f.name != on]
+    lonely = left.join(keys, on, "left_anti").select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_cols]
+    )
+    return inner.unionByName(lonely.select(*inner.columns))
+
+
+def lookup(
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    value: str,
+    default=None,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``value`` from the dimension ``dim`` to every row of ``df``, by key ``on``.
+
+    Keys missing from ``dim`` get ``default``. ``dim`` must hold each key once (one
+    row per key is kept), so no row of ``df`` is multiplied. The dimension is
+    broadcast only after its row count is checked against ``max_broadcast_rows``;
+    a larger one is joined as Spark decides.
+    """
+    names = dim.select(on, value).dropDuplicates([on])
+    small = names.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    side = F.broadcast(names) if small else names
+    joined = df.join(side, on, "left")
+    if default is None:
+        return joined
+    return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+
+
 def action_rows(actions: DataFrame) -> DataFrame:
     """Actions with the ``detail`` struct flattened to ``action`` and ``day``."""
     return actions.select(
@@ -51,35 +93,24 @@ def viewers_without_actions(viewers: DataFrame, actions: DataFrame) -> DataFrame
 
 def join_viewer_actions_left(viewers: DataFrame, actions: DataFrame) -> DataFrame:
     """The inner join plus every viewer without actions once, with null action fields."""
-    inner = join_viewer_actions_inner(viewers, actions)
-    empty = {
-        "action_id": F.lit(None).cast("bigint"),
-        "video_id": F.lit(None).cast("string"),
-        "action": F.lit(None).cast("string"),
-        "day": F.lit(None).cast("string"),
-        "action_ts": F.lit(None).cast("timestamp_ntz"),
-    }
-    lonely = viewers_without_actions(viewers, actions).withColumns(empty)
-    return inner.unionByName(lonely.select(*VIEWER_COLUMNS, *ACTION_FIELDS))
+    joined = left_join_skewed(viewers.select(*VIEWER_COLUMNS), action_rows(actions), "viewer_id")
+    return joined.select(*VIEWER_COLUMNS, *ACTION_FIELDS)
 
 
 def viewer_activity(viewers: DataFrame, actions: DataFrame) -> DataFrame:
-    """The left join with ``matched`` telling joined rows from viewers without actions."""
-    inner = join_viewer_actions_inner(viewers, actions).withColumn(
-        "matched", F.lit(True)
-    )
-    lonely = viewers_without_actions(viewers, actions).withColumns(
-        {
-            "action_id": F.lit(None).cast("bigint"),
-            "video_id": F.lit(None).cast("string"),
-            "action": F.lit(None).cast("string"),
-            "day": F.lit(None).cast("string"),
-            "action_ts": F.lit(None).cast("timestamp_ntz"),
-            "matched": F.lit(False),
-        }
+    """The left join with ``matched`` telling joined rows from viewers without actions.
+
+    Every action has an ``action_id``, so a row is matched exactly when it has one.
+    """
+    joined = join_viewer_actions_left(viewers, actions)
+    return joined.select(
+        *VIEWER_COLUMNS,
+        "action_id",
+        "video_id",
+        "action",
+        "day",
+        F.col("action_id").isNotNull().alias("matched"),
     )
-    cols = (*VIEWER_COLUMNS, "action_id", "video_id", "action", "day", "matched")
-    return inner.select(*cols).unionByName(lonely.select(*cols))
 
 
 def orphan_actions(viewers: DataFrame, actions: DataFrame) -> DataFrame:

@@ -57,3 +57,21 @@ def split_parts(df: DataFrame, key_cols, weights=(0.8, 0.2), seed: int = 42) ->
     names = [f"p{i}" for i in range(len(weights))]
     tagged = split_keyed(df, key_cols, weights, names, seed, part="__part")
     return [tagged.where(F.col("__part") == n).drop("__part") for n in names]
+
+
+def sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, key=None) -> DataFrame:
+    """Sample without replacement: Spark's seeded sampler, or keyed when ``key`` is given.
+
+    ``key`` is a column name or a list of them; keyed samples do not depend on
+    partitioning.
+    """
+    if key is None:
+        return sample_seeded(df, fraction, seed)
+    return sample_keyed(df, [key] if isinstance(key, str) else list(key), fraction, seed)
+
+
+def split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key=None) -> list:
+    """Split into parts by ``weights``: Spark's ``randomSplit``, or keyed when ``key`` is given."""
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    return split_parts(df, [key] if isinstance(key, str) else list(key), weights, seed)

@@ -415,3 +415,40 @@ def test_read_csv_is_permissive(spark, scratch):
     assert [tuple(r) for r in rows] == [
         ("1", 'x, "y"\nz', "3"), ("4", "5", None), ("6", "7", "8"), (None, None, None),
     ]
+
+
+def test_left_join_skewed_equals_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (4, "d")], "k long, l string")
+    right = spark.createDataFrame(
+        [(1, "x"), (1, "x"), (1, "y"), (3, "z"), (None, "n")], "k long, r string"
+    )
+    got = joins.left_join_skewed(left, right, "k")
+    want = left.join(right, "k", "left")
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_lookup_checks_size_before_broadcast(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "two")], "k int, name string")
+    small = joins.lookup(df, dim, "k", "name", "Other")
+    assert sorted((r.k, r.name) for r in small.collect()) == [(1, "one"), (2, "two"), (3, "Other")]
+    assert "BroadcastHashJoin" in plan_text(small)
+    large = joins.lookup(df, dim, "k", "name", "Other", max_broadcast_rows=1)
+    assert sorted((r.k, r.name) for r in large.collect()) == [(1, "one"), (2, "two"), (3, "Other")]
+
+
+def test_unified_sample_split_and_materialize(spark):
+    df = spark.range(2000).select(F.col("id").cast("string").alias("k"))
+    keyed = {r.k for r in sampling.sample(df, 0.1, 42, key="k").collect()}
+    assert keyed == {r.k for r in sampling.sample(df.repartition(3), 0.1, 42, key="k").collect()}
+    parts = sampling.split(df, (0.5, 0.5), 42, key="k")
+    assert sum(p.count() for p in parts) == 2000
+    assert sum(p.count() for p in sampling.split(df, (0.5, 0.5), 42)) == 2000
+    cached = materialize.materialize(df, partitions=4, mode="cache")
+    assert cached.is_cached and cached.rdd.getNumPartitions() == 4
+    cached.unpersist()
+    saved = materialize.materialize(df, mode="checkpoint")
+    assert saved.count() == 2000
+    with pytest.raises(ValueError):
+        materialize.materialize(df, mode="keep")
