@@ -23,6 +23,11 @@ def _mean_rate(col: str = "engagement_rate", name: str = "avg_engagement_rate"):
     return F.avg(col).alias(name)
 
 
+def ranked(df: DataFrame, by: str, ties=()) -> DataFrame:
+    """``df`` sorted by ``by`` descending, ties by ``ties`` ascending with nulls last."""
+    return df.orderBy(F.desc(by), *[F.asc_nulls_last(t) for t in ties])
+
+
 def category_ranking() -> list:
     """Report order of the category report: highest mean rate first, ties by name."""
     return [F.desc("avg_engagement_rate"), F.asc_nulls_last("category_name")]

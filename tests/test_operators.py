@@ -452,3 +452,8 @@ def test_unified_sample_split_and_materialize(spark):
     assert saved.count() == 2000
     with pytest.raises(ValueError):
         materialize.materialize(df, mode="keep")
+
+
+def test_ranked_orders_ties_nulls_last(spark):
+    df = spark.createDataFrame([("b", 2), (None, 2), ("a", 2), ("c", 5)], "k string, n int")
+    assert [r.k for r in reports.ranked(df, "n", ["k"]).collect()] == ["c", "a", "b", None]
