@@ -58,3 +58,32 @@ def video_action_funnel(actions: DataFrame) -> DataFrame:
         "like_rate",
         F.when(F.col("num_watch") > 0, F.col("num_like") / F.col("num_watch")),
     )
+
+
+def country_code(col: str = "country"):
+    """Two-letter country code upper-cased and trimmed; empty or unknown (``??``) is null."""
+    code = F.upper(F.trim(F.col(col)))
+    return F.when(code.rlike(r"^[A-Z]{2}$"), code)
+
+
+def actions_by_country(viewers: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per viewer country: viewers, viewers with any action, and their distinct actions.
+
+    Actions are counted per viewer first (redeliveries once), so the join to the
+    viewers sees one row per viewer; actions of unknown viewers are not counted.
+    """
+    per_viewer = (
+        actions.where(F.col("viewer_id").isNotNull())
+        .select("action_id", "viewer_id")
+        .dropDuplicates(["action_id"])
+        .groupBy("viewer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = viewers.select("viewer_id", country_code().alias("country")).join(
+        per_viewer, "viewer_id", "left"
+    )
+    return joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("num_viewers"),
+        F.count("n").alias("active_viewers"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("num_actions"),
+    )

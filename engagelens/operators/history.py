@@ -159,3 +159,20 @@ def channel_stats_dedup(clean: DataFrame, floor: int = MIN_VIEWS) -> DataFrame:
         F.sum(eng).alias("total_engagement"),
         F.avg(eng / F.col("views")).alias("avg_engagement_rate"),
     )
+
+
+def days_to_trend(clean: DataFrame) -> DataFrame:
+    """Per video: publish date, first trending day and the days between them.
+
+    The publish date is the earliest readable ``publish_time`` of the video and the
+    first trending day its earliest readable trending date; ``days_to_trend`` is
+    null when either is missing. Two partial aggregations, no per-video sort.
+    """
+    dated = with_trending_day(clean)
+    per_video = dated.groupBy("video_id").agg(
+        F.to_date(F.min("publish_time")).alias("publish_date"),
+        F.min("trending_day").alias("first_trending_day"),
+    )
+    return per_video.withColumn(
+        "days_to_trend", F.datediff("first_trending_day", "publish_date")
+    )

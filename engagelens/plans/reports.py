@@ -225,3 +225,18 @@ FROM (SELECT {trending_day_sql()} AS trending_day, category_name,
              CAST(sum(views) AS BIGINT) AS views
       FROM enriched GROUP BY 1, 2)"""
 )
+
+
+def days_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from publishing to first trending, per video."""
+    return history.days_to_trend(clean(spark, data_dir))
+
+
+DAYS_TO_TREND_SQL = with_clean(
+    f"""SELECT video_id, publish_date, first_trending_day,
+       CAST(first_trending_day - publish_date AS INTEGER) AS days_to_trend FROM (
+  SELECT video_id, CAST(min(publish_time) AS DATE) AS publish_date,
+         min({trending_day_sql()}) AS first_trending_day
+  FROM clean GROUP BY video_id
+)"""
+)

@@ -98,3 +98,27 @@ SELECT video_id, count(*) AS num_actions,
                  / count(*) FILTER (WHERE kind = 'watch') END AS like_rate
 FROM acts GROUP BY video_id
 """
+
+
+def actions_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, active viewers and distinct actions per viewer country."""
+    return activity.actions_by_country(viewers(spark, data_dir), actions(spark, data_dir))
+
+
+ACTIONS_BY_COUNTRY_SQL = """
+WITH per_viewer AS (
+  SELECT viewer_id, count(*) AS n FROM (
+    SELECT DISTINCT action_id, viewer_id FROM viewer_actions WHERE viewer_id IS NOT NULL
+  ) GROUP BY viewer_id
+),
+coded AS (
+  SELECT viewer_id,
+         CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$')
+              THEN upper(trim(country)) END AS country
+  FROM viewers
+)
+SELECT c.country, count(*) AS num_viewers, count(p.n) AS active_viewers,
+       CAST(COALESCE(sum(p.n), 0) AS BIGINT) AS num_actions
+FROM coded c LEFT JOIN per_viewer p ON p.viewer_id = c.viewer_id
+GROUP BY c.country
+"""
