@@ -98,11 +98,12 @@ def run_category_report(
     source: str,
     work_dir: str,
     files_per_batch: int = 1,
+    fmt: str = "parquet",
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return the category report."""
     changelog, checkpoint = _paths(work_dir, "category_report")
-    stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     query = sinks.start_update(
         category_report(stream),
         changelog,
@@ -120,11 +121,12 @@ def run_keyword_counts(
     source: str,
     work_dir: str,
     files_per_batch: int = 1,
+    fmt: str = "parquet",
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return the keyword counts."""
     changelog, checkpoint = _paths(work_dir, "keyword_counts")
-    stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     query = sinks.start_update(
         keyword_counts(stream),
         changelog,
@@ -141,11 +143,12 @@ def run_daily_trending_counts(
     source: str,
     work_dir: str,
     files_per_batch: int = 1,
+    fmt: str = "parquet",
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving export files in ``source``; return rows and videos per day."""
     changelog, checkpoint = _paths(work_dir, "daily_trending")
-    stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     query = sinks.start_update(
         trending_pairs(stream),
         changelog,
@@ -188,18 +191,24 @@ def start_clean_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append every arriving export row, cleaned, to the Parquet table ``table``.
 
     With ``available_now`` the query stops once the files present are processed;
-    without it, it keeps running and picks up new files as they arrive.
+    without it, it keeps running and picks up new files as they arrive. ``fmt`` is
+    the file format of the export (``parquet`` or headed ``csv``).
     """
-    stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     return sinks.start_append(cleaning.clean_snapshots(stream), table, checkpoint, available_now)
 
 
 def run_clean_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Process the arriving export files into the cleaned table; return the table.
 
@@ -208,7 +217,7 @@ def run_clean_stream(
     """
     base = f"{work_dir.rstrip('/')}/clean_stream"
     table, checkpoint = f"{base}/table", f"{base}/_checkpoint"
-    _await(start_clean_stream(spark, source, table, checkpoint, files_per_batch))
+    _await(start_clean_stream(spark, source, table, checkpoint, files_per_batch, fmt=fmt))
     return spark.read.parquet(table)
 
 
@@ -257,12 +266,16 @@ class LatestVideoMerge:
 
 
 def run_upsert_latest(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Merge the arriving export files into the latest-snapshot table; return it."""
     base = f"{work_dir.rstrip('/')}/latest_video_stats"
     merge = LatestVideoMerge(f"{base}/table")
-    stream = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{base}/_checkpoint")

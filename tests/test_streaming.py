@@ -143,3 +143,22 @@ def test_clean_stream_stopped_while_running(spark, data_root, scratch):
     query.stop()
     table = jobs.run_clean_stream(spark, source, work)
     assert rows(table) == rows(cleaning.clean_snapshots(raw))
+
+
+def test_clean_stream_reads_csv_exports(spark, data_root, scratch):
+    from engagelens.sources.csv import write_report
+
+    raw = snapshots(spark, data_root)
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    os.makedirs(source)
+    ids = raw.withColumn("_n", F.monotonically_increasing_id())
+    for i in range(3):
+        folder = f"{scratch}/csv-{i}"
+        write_report(ids.where(F.col("_n") % 3 == i).drop("_n"), folder)
+        (name,) = [p for p in os.listdir(folder) if p.startswith("part-")]
+        os.replace(f"{folder}/{name}", f"{source}/{i:04d}.csv")
+    table = jobs.run_clean_stream(spark, source, work, fmt="csv")
+    # A CSV file cannot tell an empty text from a missing one, so both read as null.
+    blank = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS]
+    want = cleaning.clean_snapshots(raw.select(*blank))
+    assert rows(table) == rows(want)
