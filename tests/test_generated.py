@@ -50,7 +50,9 @@ def py_time(text):
 
 
 TIME_TEXT = st.builds(
-    lambda y, mo, d, h, mi, s, sep, tail: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{tail}",
+    lambda y, mo, d, h, mi, s, sep, tail: (
+        f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{tail}"
+    ),
     st.integers(1, 9999),
     st.integers(0, 13),
     st.integers(0, 32),

@@ -28,7 +28,8 @@ def test_engagement_report_writes_and_replaces(spark, data_root, scratch):
     again = counts_of(jobs.run_engagement_report(spark, raw(spark, data_root), scratch))
     assert first == again
     assert set(first) == {
-        "top_categories", "best_hours", "top_videos", "top_channels", "trending_keywords", "cleaned",
+        "top_categories", "best_hours", "top_videos", "top_channels",
+        "trending_keywords", "cleaned",
     }
     enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw(spark, data_root)))
     assert first["cleaned"] == enriched.count()

@@ -71,7 +71,9 @@ def test_clean_keeps_rows_and_columns(spark):
 
 
 def test_ensure_columns_adds_typed_defaults(spark):
-    narrow = spark.createDataFrame([("v", "7", "True")], "video_id string, views string, comments_disabled string")
+    narrow = spark.createDataFrame(
+        [("v", "7", "True")], "video_id string, views string, comments_disabled string"
+    )
     out = cleaning.clean_snapshots(narrow)
     assert out.columns == [
         "video_id", "views", "comments_disabled", "likes", "dislikes", "comment_count",
@@ -90,7 +92,8 @@ def test_min_views_is_inclusive(spark):
 
 
 def test_titled_rows_keep_white_space(spark):
-    raw = raw_rows(spark, [snap(title=None), snap(title=""), snap(title=" "), snap(title="\t"), snap(title="ok")])
+    titles = [None, "", " ", "\t", "ok"]
+    raw = raw_rows(spark, [snap(title=t) for t in titles])
     assert sorted(r.title for r in cleaning.titled_rows(raw).collect()) == ["\t", " ", "ok"]
 
 
@@ -162,7 +165,7 @@ def test_channel_rank_per_category(spark):
 
 
 def test_word_counts_count_occurrences(spark):
-    raw = raw_rows(spark, [snap(title="Go go GO"), snap(title="go"), snap(title=None), snap(title="")])
+    raw = raw_rows(spark, [snap(title=t) for t in ("Go go GO", "go", None, "")])
     counts = {r.word: r.freq for r in keywords.word_counts(cleaning.clean_snapshots(raw)).collect()}
     assert counts == {"go": 4}
 
@@ -172,7 +175,9 @@ def test_keyword_counts_match_brute_force(spark, data_root):
 
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text")
     texts = [r.text for r in docs.collect()]
-    want = Counter(t.lower() for text in texts if text for t in re.findall(r"[A-Za-z0-9]{2,}", text))
+    want = Counter(
+        t.lower() for text in texts if text for t in re.findall(r"[A-Za-z0-9]{2,}", text)
+    )
     got = {r.token: r.freq for r in keywords.keyword_counts(docs, col="text").collect()}
     assert got == dict(want)
 
@@ -280,7 +285,8 @@ def test_orphans_and_summary(spark):
     from engagelens.operators.activity import viewer_activity_summary
 
     viewers, actions = viewer_tables(spark)
-    assert [(r.action_id, r.viewer_id) for r in joins.orphan_actions(viewers, actions).collect()] == [(13, 9)]
+    orphans = joins.orphan_actions(viewers, actions).collect()
+    assert [(r.action_id, r.viewer_id) for r in orphans] == [(13, 9)]
     got = {r.viewer_id: r for r in viewer_activity_summary(viewers, actions).collect()}
     assert (got[1].num_actions, got[1].num_watch) == (2, 1)
     assert (got[2].num_actions, got[2].num_watch) == (1, 1)
@@ -293,7 +299,8 @@ def test_category_lookup_keeps_names_and_rows(spark):
     )
     dim = spark.createDataFrame([(34, "Kids' Corner", False), (1, "A", True)],
                                 "category_id int, category_name string, assignable boolean")
-    got = {r.category_id: (r.category_name, r.num_rows) for r in joins.category_lookup(clean, dim).collect()}
+    looked_up = joins.category_lookup(clean, dim).collect()
+    got = {r.category_id: (r.category_name, r.num_rows) for r in looked_up}
     assert got == {34: ("Kids' Corner", 2), 0: ("Other", 1)}
 
 
@@ -306,7 +313,7 @@ def test_quality_counts(spark):
 
 
 def test_duplicate_rows_treat_nulls_as_equal(spark):
-    raw = raw_rows(spark, [snap(tags=None), snap(tags=None), snap(tags=None), snap(tags="x"), snap()])
+    raw = raw_rows(spark, [snap(tags=t) for t in (None, None, None, "x")] + [snap()])
     got = quality.duplicate_rows(raw).collect()
     assert [(r.video_id, r.copies) for r in got] == [("v1", 4)]
 

@@ -27,7 +27,8 @@ def test_fixed_map_equals_lookup_with_same_table(spark, data_root):
     dim = spark.createDataFrame(
         list(DEFAULT_CATEGORY_NAMES.items()), "category_id int, category_name string"
     )
-    looked_up = {r.category_id: r.category_name for r in joins.category_lookup(clean, dim).collect()}
+    rows = joins.category_lookup(clean, dim).collect()
+    looked_up = {r.category_id: r.category_name for r in rows}
     labelled = {
         r.category_id: r.category_name
         for r in features.category_labels(clean.select("category_id").distinct()).collect()
@@ -43,7 +44,8 @@ def test_category_lookup_broadcasts_the_dimension(spark, data_root):
 def test_cleaning_reads_only_used_columns(spark, data_root):
     df = reports.top_categories(snapshots.enriched(spark, f"{data_root}/sf0.001"))
     text = plan_text(df)
-    assert "ReadSchema: struct<category_id:string,views:string,likes:string,comment_count:string>" in text
+    schema = "struct<category_id:string,views:string,likes:string,comment_count:string>"
+    assert f"ReadSchema: {schema}" in text
 
 
 def test_dirty_csv_end_to_end(spark, scratch):
@@ -66,7 +68,8 @@ def test_dirty_csv_end_to_end(spark, scratch):
     raw = read_csv(spark, path)
     assert raw.count() == 4
     out_dir = f"{scratch}/out"
-    counts = {r.output: r.num_rows for r in jobs.run_engagement_report(spark, raw, out_dir).output.collect()}
+    run = jobs.run_engagement_report(spark, raw, out_dir)
+    counts = {r.output: r.num_rows for r in run.output.collect()}
     assert counts["cleaned"] == 3
     assert counts["top_videos"] == 3
     assert counts["top_channels"] == 2

@@ -55,7 +55,8 @@ def test_als_beats_item_mean_on_planted_structure(spark):
 
 
 def test_cold_start_rows_drop_and_rmse_is_null(spark):
-    train = spark.createDataFrame([(1, 10, 4.0), (2, 11, 3.0), (1, 11, 2.0)], "user_id long, item_id long, rating float")
+    schema = "user_id long, item_id long, rating float"
+    train = spark.createDataFrame([(1, 10, 4.0), (2, 11, 3.0), (1, 11, 2.0)], schema)
     unseen = spark.createDataFrame([(99, 10, 5.0)], "user_id long, item_id long, rating float")
     model = recommend.fit_als(train)
     scored = model.predict(unseen)

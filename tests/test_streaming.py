@@ -138,7 +138,11 @@ def test_clean_stream_stopped_while_running(spark, data_root, scratch):
         spark, source, f"{base}/table", f"{base}/_checkpoint", available_now=False
     )
     deadline = time.time() + 120
-    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+    def batches_done():
+        progress = query.lastProgress
+        return progress is not None and progress["batchId"] >= 1
+
+    while time.time() < deadline and not batches_done():
         time.sleep(0.2)
     query.stop()
     table = jobs.run_clean_stream(spark, source, work)
