@@ -135,3 +135,27 @@ def test_hot_video_holding_a_third_of_rows(spark):
     assert latest["hot"].num_snapshots == 200
     growth = history.video_daily_growth(clean).where(F.col("video_id") == "hot").count()
     assert growth == len({day_of(r) for r in hot})
+
+
+def test_no_plan_evaluates_python(spark, data_root):
+    import inspect
+
+    from engagelens.plans import ratings as rating_plans
+    from engagelens.plans import regions, text, viewers
+    from engagelens.plans import reports as report_plans
+
+    path = f"{data_root}/sf0.001"
+    lazy = [snapshots, report_plans, text, regions, viewers]
+    checked = 0
+    for module in lazy:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != module.__name__ or params != ["spark", "data_dir"]:
+                continue
+            plan = plan_text(fn(spark, path))
+            assert "EvalPython" not in plan, name
+            checked += 1
+    for fn in (rating_plans.ratings_quality, rating_plans.split_keyed,
+               rating_plans.item_mean_baseline_rmse):
+        assert "EvalPython" not in plan_text(fn(spark, path))
+    assert checked > 40
