@@ -87,3 +87,23 @@ def actions_by_country(viewers: DataFrame, actions: DataFrame) -> DataFrame:
         F.count("n").alias("active_viewers"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("num_actions"),
     )
+
+
+def daily_active_viewers(actions: DataFrame) -> DataFrame:
+    """Per calendar day of the action time: distinct actions and distinct viewers.
+
+    Redeliveries (same ``action_id``) count once. Actions without a viewer count as
+    actions but not as viewers; actions without a time form the null day. Viewers
+    are counted in two partial aggregations, (day, viewer) then day, so the hot
+    viewer and the busiest day are both combined on the map side.
+    """
+    per_viewer_day = (
+        actions.select("action_id", "viewer_id", F.to_date("action_ts").alias("action_day"))
+        .dropDuplicates(["action_id"])
+        .groupBy("action_day", "viewer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_viewer_day.groupBy("action_day").agg(
+        F.sum("n").alias("num_actions"),
+        F.count("viewer_id").alias("active_viewers"),
+    )

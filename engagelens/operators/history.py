@@ -1,4 +1,4 @@
-"""Per-video history: latest snapshot, daily growth and trending span.
+"""Per-video history: latest snapshot, daily growth and trending span; channel streaks.
 
 A video fills one row per trending day with cumulative counters. These operators
 undo that repetition. All of them aggregate first with partial aggregation, so even
@@ -176,3 +176,42 @@ def days_to_trend(clean: DataFrame) -> DataFrame:
     return per_video.withColumn(
         "days_to_trend", F.datediff("first_trending_day", "publish_date")
     )
+
+
+def channel_trending_streaks(clean: DataFrame) -> DataFrame:
+    """Per channel: trending span, days on the list, and its runs of consecutive days.
+
+    A streak is a run of calendar days, each with at least one dated snapshot of the
+    channel. Rows are first reduced to distinct (channel, day) pairs by a partial
+    aggregation, so a channel holding a large share of the snapshots still brings at
+    most one row per calendar day to the per-channel window. Subtracting a day's
+    position within its channel from the day gives the same value for every day of
+    one run; runs are then counted per channel. ``longest_streak_start`` is the
+    earliest start among the channel's longest runs.
+    """
+    days = (
+        with_trending_day(clean)
+        .where(F.col("trending_day").isNotNull())
+        .select("channel_title", "trending_day")
+        .distinct()
+    )
+    w = Window.partitionBy("channel_title").orderBy("trending_day")
+    runs = (
+        days.withColumn("run", F.unix_date("trending_day") - F.row_number().over(w))
+        .groupBy("channel_title", "run")
+        .agg(
+            F.min("trending_day").alias("start_day"),
+            F.max("trending_day").alias("end_day"),
+            F.count(F.lit(1)).alias("length"),
+        )
+    )
+    return runs.groupBy("channel_title").agg(
+        F.min("start_day").alias("first_day"),
+        F.max("end_day").alias("last_day"),
+        F.sum("length").alias("num_days"),
+        F.count(F.lit(1)).alias("num_streaks"),
+        F.max("length").alias("longest_streak"),
+        F.min(F.struct((-F.col("length")).alias("k"), F.col("start_day").alias("d")))
+        .getField("d")
+        .alias("longest_streak_start"),
+    )

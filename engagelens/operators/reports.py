@@ -172,3 +172,25 @@ def category_share_of_views(enriched_dated: DataFrame) -> DataFrame:
         "views",
         F.when(day_total > 0, F.col("views") / day_total).alias("share"),
     )
+
+
+def like_share_by_category(enriched: DataFrame) -> DataFrame:
+    """Per category: summed likes and dislikes and the likes' share of the two.
+
+    The engagement rate leaves dislikes out; this report sets them against likes.
+    ``like_share`` is likes over likes plus dislikes of the category's snapshots,
+    null when both sums are zero. One partial aggregation.
+    """
+    sums = enriched.groupBy("category_name").agg(
+        F.sum("likes").alias("likes"),
+        F.sum("dislikes").alias("dislikes"),
+        F.count(F.lit(1)).alias("num_records"),
+    )
+    votes = F.col("likes") + F.col("dislikes")
+    return sums.select(
+        "category_name",
+        "likes",
+        "dislikes",
+        F.when(votes > 0, F.col("likes") / votes).alias("like_share"),
+        "num_records",
+    )

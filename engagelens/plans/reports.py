@@ -240,3 +240,44 @@ DAYS_TO_TREND_SQL = with_clean(
   FROM clean GROUP BY video_id
 )"""
 )
+
+
+def channel_trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending span, days on the list and runs of consecutive days, per channel."""
+    return history.channel_trending_streaks(clean(spark, data_dir))
+
+
+CHANNEL_TRENDING_STREAKS_SQL = with_clean(
+    f"""SELECT channel_title, min(start_day) AS first_day, max(end_day) AS last_day,
+       CAST(sum(length) AS BIGINT) AS num_days, count(*) AS num_streaks,
+       max(length) AS longest_streak,
+       min(start_day) FILTER (WHERE length = longest) AS longest_streak_start
+FROM (
+  SELECT *, max(length) OVER (PARTITION BY channel_title) AS longest FROM (
+    SELECT channel_title, min(trending_day) AS start_day, max(trending_day) AS end_day,
+           count(*) AS length
+    FROM (
+      SELECT channel_title, trending_day,
+             trending_day - CAST(row_number() OVER (PARTITION BY channel_title
+                                 ORDER BY trending_day) AS INTEGER) AS run
+      FROM (SELECT DISTINCT channel_title, {trending_day_sql()} AS trending_day FROM clean)
+      WHERE trending_day IS NOT NULL
+    ) GROUP BY channel_title, run
+  )
+) GROUP BY channel_title"""
+)
+
+
+def like_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, dislikes and the likes' share of both, per category."""
+    return reports.like_share_by_category(enriched(spark, data_dir))
+
+
+LIKE_SHARE_BY_CATEGORY_SQL = with_enriched(
+    """SELECT category_name, CAST(sum(likes) AS BIGINT) AS likes,
+       CAST(sum(dislikes) AS BIGINT) AS dislikes,
+       CASE WHEN sum(likes) + sum(dislikes) > 0
+            THEN sum(likes) / (sum(likes) + sum(dislikes)) END AS like_share,
+       count(*) AS num_records
+FROM enriched GROUP BY category_name"""
+)

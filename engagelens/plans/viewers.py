@@ -122,3 +122,16 @@ SELECT c.country, count(*) AS num_viewers, count(p.n) AS active_viewers,
 FROM coded c LEFT JOIN per_viewer p ON p.viewer_id = c.viewer_id
 GROUP BY c.country
 """
+
+
+def daily_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct actions and distinct acting viewers per calendar day of action."""
+    return activity.daily_active_viewers(actions(spark, data_dir))
+
+
+DAILY_ACTIVE_VIEWERS_SQL = """
+SELECT action_day, count(*) AS num_actions, count(DISTINCT viewer_id) AS active_viewers
+FROM (SELECT DISTINCT action_id, viewer_id, CAST(action_ts AS DATE) AS action_day
+      FROM viewer_actions)
+GROUP BY action_day
+"""

@@ -247,6 +247,71 @@ def test_days_trending(spark):
     )
 
 
+def _day_text(d):
+    return f"{d:%y}.{d:%d}.{d:%m}"
+
+
+def _streaks_brute_force(pairs):
+    """Streak figures per channel from (channel, day) pairs, by walking sorted days."""
+    out = {}
+    for chan in {c for c, _ in pairs}:
+        days = sorted({d for c, d in pairs if c == chan})
+        runs, start = [], days[0]
+        for prev, cur in zip(days, days[1:]):
+            if (cur - prev).days != 1:
+                runs.append((start, prev))
+                start = cur
+        runs.append((start, days[-1]))
+        lengths = [(e - s).days + 1 for s, e in runs]
+        best = max(lengths)
+        out[chan] = (days[0], days[-1], len(days), len(runs), best,
+                     min(s for (s, _), n in zip(runs, lengths) if n == best))
+    return out
+
+
+def test_channel_streaks_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.date(2025, 12, 20)
+    pairs, rows = [], []
+    for chan in ("a", "b", None, "hot"):
+        n = 200 if chan == "hot" else 25
+        for _ in range(n):
+            d = base + dt.timedelta(days=rng.randrange(40))
+            pairs.append((chan, d))
+            rows.append(snap(channel_title=chan, trending_date=_day_text(d)))
+    # Unreadable trending dates do not count as days.
+    rows += [snap(channel_title="a", trending_date=t) for t in ("26.31.02", None, "x")]
+    rows.append(snap(channel_title="only_bad", trending_date="26.99.01"))
+    out = history.channel_trending_streaks(cleaning.clean_snapshots(raw_rows(spark, rows)))
+    got = {r.channel_title: tuple(r)[1:] for r in out.collect()}
+    assert got == _streaks_brute_force(pairs)
+
+
+def test_channel_streaks_tied_longest_runs(spark):
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 5), dt.date(2026, 1, 6),
+            dt.date(2026, 12, 31), dt.date(2027, 1, 1)]
+    rows = [snap(trending_date=_day_text(d)) for d in days]
+    row = history.channel_trending_streaks(
+        cleaning.clean_snapshots(raw_rows(spark, rows))
+    ).first()
+    assert (row.num_days, row.num_streaks, row.longest_streak) == (6, 3, 2)
+    assert row.longest_streak_start == dt.date(2026, 1, 1)
+
+
+def test_like_share_by_category(spark):
+    rows = [snap(category_id="10", likes="30", dislikes="10"),
+            snap(category_id="10", likes="10", dislikes="0"),
+            snap(category_id="24", likes="0", dislikes="0"),
+            snap(category_id="24", likes="x", dislikes="")]
+    got = {r.category_name: r
+           for r in reports.like_share_by_category(enriched_of(spark, rows)).collect()}
+    music = got["Music"]
+    assert (music.likes, music.dislikes, music.like_share, music.num_records) == (40, 10, 0.8, 2)
+    assert got["Entertainment"].like_share is None
+
+
 # ---- joins -------------------------------------------------------------------
 
 
@@ -293,6 +358,36 @@ def test_orphans_and_summary(spark):
     assert got[3].num_actions == 0 and got[3].num_like == 0
 
 
+def test_daily_active_viewers(spark):
+    from engagelens.operators.activity import daily_active_viewers
+
+    _, actions = viewer_tables(spark)
+    more = spark.createDataFrame(
+        [(15, 1, "a", None, dt.datetime(2026, 1, 1, 23, 59)),
+         (16, None, "a", None, dt.datetime(2026, 1, 1, 8)),
+         (17, 2, "b", None, None)],
+        actions.schema,
+    )
+    got = {r.action_day: (r.num_actions, r.active_viewers)
+           for r in daily_active_viewers(actions.unionByName(more)).collect()}
+    assert got[dt.date(2026, 1, 1)] == (3, 1)
+    assert got[dt.date(2026, 1, 3)] == (1, 0)
+    assert got[None] == (1, 1)
+    assert sum(n for n, _ in got.values()) == 8
+
+
+def test_tag_engagement_matches_brute_force(spark):
+    rows = [snap(video_id="v1", tags='"cat"|"dog"', views="1000", likes="10", comment_count="0"),
+            snap(video_id="v1", tags='"cat"', views="1000", likes="30", comment_count="0"),
+            snap(video_id="v2", tags='"cat"|"cat"', views="2000", likes="10", comment_count="10"),
+            snap(video_id="v3", tags="[none]"),
+            snap(video_id="v4", tags=None)]
+    got = {r.tag: (r.freq, r.num_videos, round(r.avg_engagement_rate, 12))
+           for r in keywords.tag_engagement(enriched_of(spark, rows)).collect()}
+    assert got == {"cat": (4, 2, round((0.01 + 0.03 + 0.01 + 0.01) / 4, 12)),
+                   "dog": (1, 1, 0.01)}
+
+
 def test_category_lookup_keeps_names_and_rows(spark):
     clean = cleaning.clean_snapshots(
         raw_rows(spark, [snap(category_id="34"), snap(category_id="34"), snap(category_id="x")])
