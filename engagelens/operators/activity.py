@@ -107,3 +107,52 @@ def daily_active_viewers(actions: DataFrame) -> DataFrame:
         F.sum("n").alias("num_actions"),
         F.count("viewer_id").alias("active_viewers"),
     )
+
+
+def activation_by_join_month(viewers: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per month of joining: viewers, viewers who acted, and days to their first action.
+
+    ``join_month`` is the first day of the month of ``joined_at`` (null when unknown).
+    A viewer is active with at least one action; ``avg_days_to_first_action`` is the
+    mean, over viewers with a known join time and a timed action, of the calendar days
+    from joining to the first action (negative when the first action is earlier).
+    Actions are reduced to one row per viewer by a partial aggregation before the
+    join, so the hot viewer reaches it as one row.
+    """
+    first = (
+        actions.where(F.col("viewer_id").isNotNull())
+        .groupBy("viewer_id")
+        .agg(F.min("action_ts").alias("first_action_ts"))
+    )
+    joined = viewers.select(
+        "viewer_id", F.trunc(F.to_date("joined_at"), "month").alias("join_month"), "joined_at"
+    ).join(first, "viewer_id", "left")
+    days = F.datediff(F.to_date("first_action_ts"), F.to_date("joined_at"))
+    return joined.groupBy("join_month").agg(
+        F.count(F.lit(1)).alias("num_viewers"),
+        F.count("first_action_ts").alias("active_viewers"),
+        F.avg(days).alias("avg_days_to_first_action"),
+    )
+
+
+# An action arriving more than this many hours after it happened counts as late.
+LATE_AFTER_HOURS = 24
+
+
+def action_arrival_lag(actions: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per calendar day of the action time: actions, late arrivals and the largest lag.
+
+    The lag is ``ingested_at`` minus ``action_ts``, exact to the microsecond and
+    without a time zone. Redeliveries (same ``action_id``) count once. The figures
+    show how far behind event time a stream must wait to see a day complete.
+    """
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("action_ts"), F.col("ingested_at"))
+    distinct_actions = actions.select(
+        "action_id", F.to_date("action_ts").alias("action_day"), lag_us.alias("lag_us")
+    ).dropDuplicates(["action_id"])
+    hour_us = 3_600_000_000
+    return distinct_actions.groupBy("action_day").agg(
+        F.count(F.lit(1)).alias("num_actions"),
+        F.count_if(F.col("lag_us") > F.lit(late_after_hours * hour_us)).alias("late_actions"),
+        (F.max("lag_us") / F.lit(hour_us)).alias("max_lag_hours"),
+    )

@@ -194,3 +194,30 @@ def like_share_by_category(enriched: DataFrame) -> DataFrame:
         F.when(votes > 0, F.col("likes") / votes).alias("like_share"),
         "num_records",
     )
+
+
+def channel_main_category(enriched: DataFrame) -> DataFrame:
+    """Per channel: categories it posts in and the one holding most of its snapshots.
+
+    Ties between categories with equally many rows go to the name first in order.
+    Rows are counted per (channel, category) with partial aggregation first, so the
+    pick per channel compares one row per category, however many snapshots a
+    channel has.
+    """
+    per_category = enriched.groupBy("channel_title", "category_name").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    picked = per_category.groupBy("channel_title").agg(
+        F.count(F.lit(1)).alias("num_categories"),
+        F.sum("n").alias("num_records"),
+        F.min(F.struct((-F.col("n")).alias("k"), F.col("category_name").alias("name"))).alias(
+            "main"
+        ),
+    )
+    return picked.select(
+        "channel_title",
+        "num_categories",
+        F.col("main.name").alias("main_category"),
+        (-F.col("main.k")).alias("main_category_records"),
+        "num_records",
+    )

@@ -281,3 +281,18 @@ LIKE_SHARE_BY_CATEGORY_SQL = with_enriched(
        count(*) AS num_records
 FROM enriched GROUP BY category_name"""
 )
+
+
+def channel_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories per channel and the one holding most of its enriched snapshots."""
+    return reports.channel_main_category(enriched(spark, data_dir))
+
+
+CHANNEL_MAIN_CATEGORY_SQL = with_enriched(
+    """SELECT channel_title, count(*) AS num_categories,
+       arg_min(category_name, (-n, category_name)) AS main_category,
+       max(n) AS main_category_records, CAST(sum(n) AS BIGINT) AS num_records
+FROM (SELECT channel_title, category_name, count(*) AS n
+      FROM enriched GROUP BY channel_title, category_name)
+GROUP BY channel_title"""
+)

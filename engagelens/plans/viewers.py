@@ -135,3 +135,38 @@ FROM (SELECT DISTINCT action_id, viewer_id, CAST(action_ts AS DATE) AS action_da
       FROM viewer_actions)
 GROUP BY action_day
 """
+
+
+def activation_by_join_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, active viewers and days to their first action, per month of joining."""
+    return activity.activation_by_join_month(viewers(spark, data_dir), actions(spark, data_dir))
+
+
+ACTIVATION_BY_JOIN_MONTH_SQL = """
+WITH first AS (
+  SELECT viewer_id, min(action_ts) AS first_action_ts FROM viewer_actions
+  WHERE viewer_id IS NOT NULL GROUP BY viewer_id
+)
+SELECT CAST(date_trunc('month', v.joined_at) AS DATE) AS join_month,
+       count(*) AS num_viewers, count(f.first_action_ts) AS active_viewers,
+       avg(date_diff('day', CAST(v.joined_at AS DATE), CAST(f.first_action_ts AS DATE)))
+           AS avg_days_to_first_action
+FROM viewers v LEFT JOIN first f ON f.viewer_id = v.viewer_id
+GROUP BY 1
+"""
+
+
+def action_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions, late arrivals (over a day) and the largest lag, per day of action."""
+    return activity.action_arrival_lag(actions(spark, data_dir))
+
+
+ACTION_ARRIVAL_LAG_SQL = """
+SELECT action_day, count(*) AS num_actions,
+       count(*) FILTER (WHERE lag_us > 24 * 3600000000) AS late_actions,
+       max(lag_us) / 3600000000 AS max_lag_hours
+FROM (SELECT DISTINCT action_id, CAST(action_ts AS DATE) AS action_day,
+             epoch_us(ingested_at) - epoch_us(action_ts) AS lag_us
+      FROM viewer_actions)
+GROUP BY action_day
+"""

@@ -312,6 +312,16 @@ def test_like_share_by_category(spark):
     assert got["Entertainment"].like_share is None
 
 
+def test_channel_main_category_ties_by_name(spark):
+    rows = [snap(channel_title="c", category_id="10"), snap(channel_title="c", category_id="24"),
+            snap(channel_title="c", category_id="99"), snap(channel_title="c", category_id="24"),
+            snap(channel_title="c", category_id="10"), snap(channel_title=None, category_id="x")]
+    got = {r.channel_title: tuple(r)[1:]
+           for r in reports.channel_main_category(enriched_of(spark, rows)).collect()}
+    assert got["c"] == (3, "Entertainment", 2, 5)
+    assert got[None] == (1, "Other", 1, 1)
+
+
 # ---- joins -------------------------------------------------------------------
 
 
@@ -388,6 +398,44 @@ def test_tag_engagement_matches_brute_force(spark):
                    "dog": (1, 1, 0.01)}
 
 
+def test_activation_by_join_month(spark):
+    from engagelens.operators.activity import activation_by_join_month
+
+    viewers = spark.createDataFrame(
+        [(1, dt.datetime(2025, 12, 30, 23)), (2, dt.datetime(2025, 12, 1)),
+         (3, dt.datetime(2026, 1, 9)), (4, None), (5, dt.datetime(2026, 1, 2))],
+        "viewer_id long, joined_at timestamp_ntz",
+    )
+    actions = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 2, 1)), (1, dt.datetime(2026, 1, 5)),
+         (2, dt.datetime(2025, 11, 30)), (3, None), (4, dt.datetime(2026, 1, 1)),
+         (None, dt.datetime(2026, 1, 1)), (9, dt.datetime(2026, 1, 1))],
+        "viewer_id long, action_ts timestamp_ntz",
+    )
+    got = {r.join_month: tuple(r)[1:]
+           for r in activation_by_join_month(viewers, actions).collect()}
+    # Viewer 1 acts 3 days after joining, viewer 2 a day before; viewer 3 has no timed action.
+    assert got[dt.date(2025, 12, 1)] == (2, 2, 1.0)
+    assert got[dt.date(2026, 1, 1)] == (2, 0, None)
+    assert got[None] == (1, 1, None)
+
+
+def test_action_arrival_lag(spark):
+    from engagelens.operators.activity import action_arrival_lag
+
+    t = dt.datetime(2026, 3, 29, 1, 30)
+    rows = [(1, t, t + dt.timedelta(hours=24)), (1, t, t + dt.timedelta(hours=24)),
+            (2, t, t + dt.timedelta(hours=24, microseconds=1)),
+            (3, t, t + dt.timedelta(days=3)), (4, t, t - dt.timedelta(hours=1)),
+            (5, None, t)]
+    actions = spark.createDataFrame(
+        rows, "action_id long, action_ts timestamp_ntz, ingested_at timestamp_ntz"
+    )
+    got = {r.action_day: tuple(r)[1:] for r in action_arrival_lag(actions).collect()}
+    assert got[dt.date(2026, 3, 29)] == (4, 2, 72.0)
+    assert got[None] == (1, 0, None)
+
+
 def test_category_lookup_keeps_names_and_rows(spark):
     clean = cleaning.clean_snapshots(
         raw_rows(spark, [snap(category_id="34"), snap(category_id="34"), snap(category_id="x")])
