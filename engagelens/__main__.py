@@ -44,6 +44,12 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--source", required=True, help="export folder or file")
         p.add_argument("--csv", action="store_true", help="the export is headed CSV")
         p.add_argument("--out", required=True, help="output folder (replaced)")
+        if name == "report":
+            p.add_argument(
+                "--split-keywords",
+                action="store_true",
+                help="write the keyword report as sorted part files, not one file",
+            )
     p = sub.add_parser("recommend", help="fit ALS, log held-out RMSE, recommend 2 items")
     p.add_argument("--ratings", required=True, help="ratings Parquet table")
     p.add_argument("--out", required=True, help="output folder (replaced)")
@@ -54,7 +60,9 @@ def main(argv: list[str] | None = None) -> int:
     logging.getLogger("engagelens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"engagelens-{args.job}").getOrCreate()
     if args.job == "report":
-        run = jobs.run_engagement_report(spark, _export(spark, args), args.out)
+        run = jobs.run_engagement_report(
+            spark, _export(spark, args), args.out, single_file_keywords=not args.split_keywords
+        )
         report = {r["output"]: r["num_rows"] for r in run.output.collect()}
     elif args.job == "words":
         run = jobs.run_title_word_count(cleaning.clean_snapshots(_export(spark, args)))

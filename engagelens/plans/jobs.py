@@ -59,7 +59,9 @@ def _counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> JobRun:
+def run_engagement_report(
+    spark: SparkSession, raw: DataFrame, out_dir: str, single_file_keywords: bool = True
+) -> JobRun:
     """Clean, filter and enrich an export once, then write the table and five reports.
 
     The enriched rows are written once, as the Parquet table ``cleaned``, and that
@@ -69,6 +71,11 @@ def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     folders with one file each, sorted in their report order. Every output replaces
     earlier output in ``out_dir``. The returned table has the row count of each
     output, read back.
+
+    Four reports are bounded (categories, hours, top 100, top 50). The keyword
+    report holds every distinct keyword, so it grows with the vocabulary; a one-file
+    folder puts it through one writer task. ``single_file_keywords=False`` writes it
+    instead as globally sorted part files, whose file-name order is the report order.
     """
     table = f"{out_dir}/cleaned.parquet"
     write_table(features.enrich_snapshots(cleaning.clean_snapshots(raw)), table)
@@ -88,9 +95,11 @@ def run_engagement_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     }
     # The five writes are independent jobs over the written table; submitting them
     # from separate threads lets Spark's scheduler run them side by side.
+    single = {name: True for name in built}
+    single["trending_keywords"] = single_file_keywords
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
         futures = [
-            pool.submit(write_report, report, f"{out_dir}/{name}.csv", True, order)
+            pool.submit(write_report, report, f"{out_dir}/{name}.csv", single[name], order)
             for name, (report, order) in built.items()
         ]
         for future in futures:

@@ -54,6 +54,24 @@ def test_report_files_are_sorted_with_query_columns(spark, data_root, scratch):
     assert header == ["category_name", "avg_engagement_rate", "total_views", "num_records"]
 
 
+def test_split_keyword_report_keeps_order_across_part_files(spark, data_root, scratch):
+    run = jobs.run_engagement_report(
+        spark, raw(spark, data_root), scratch, single_file_keywords=False
+    )
+    folder = f"{scratch}/trending_keywords.csv"
+    rows = []
+    for name in sorted(part_files(folder)):
+        with open(f"{folder}/{name}", encoding="utf-8", newline="") as f:
+            part = list(csv.reader(f))
+        assert part[0] == ["token", "freq"]
+        rows += part[1:]
+    pairs = [(-int(freq), token) for token, freq in rows]
+    assert pairs == sorted(pairs)
+    assert len(rows) == counts_of(run)["trending_keywords"]
+    enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw(spark, data_root)))
+    assert len(rows) == keywords.trending_keywords(enriched).count()
+
+
 def test_title_word_count_reports_top_words(spark, data_root):
     clean = cleaning.clean_snapshots(raw(spark, data_root))
     run = jobs.run_title_word_count(clean)
