@@ -215,3 +215,29 @@ def channel_trending_streaks(clean: DataFrame) -> DataFrame:
         .getField("d")
         .alias("longest_streak_start"),
     )
+
+
+def video_peak_growth_day(clean: DataFrame) -> DataFrame:
+    """Per video: dated days, and the day its views grew most over its previous day.
+
+    Built on ``video_daily_growth``; a tie goes to the earliest day, and a video with
+    a single dated day has no peak (nulls). The per-video pick runs on the window's
+    partitioning, one row per calendar day, without another shuffle.
+    """
+    growth = video_daily_growth(clean)
+    gain = F.col("views_gain")
+    peak = F.min(
+        F.when(
+            gain.isNotNull(),
+            F.struct((-gain).alias("k"), F.col("trending_day").alias("day")),
+        )
+    )
+    picked = growth.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("num_days"), peak.alias("peak")
+    )
+    return picked.select(
+        "video_id",
+        "num_days",
+        F.col("peak.day").alias("peak_day"),
+        (-F.col("peak.k")).alias("peak_views_gain"),
+    )

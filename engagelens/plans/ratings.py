@@ -1,10 +1,11 @@
-"""Rating queries: quality counts, the keyed split and the factor model."""
+"""Rating queries: quality counts, item statistics, the keyed split and the factor model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.operators import quality, recommend
+from engagelens.operators import ratings as rating_reports
 from engagelens.plans.sql import bucket_sql
 from engagelens.sources.tables import read_table
 
@@ -108,3 +109,22 @@ SELECT count(*) AS n FROM test t
 WHERE t.user_id IN (SELECT user_id FROM train) AND t.item_id IN (SELECT item_id FROM train)
 """
 )
+
+
+def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters and current-rating statistics per rated item."""
+    return rating_reports.item_rating_stats(ratings(spark, data_dir))
+
+
+ITEM_RATING_STATS_SQL = """
+SELECT item_id, count(*) AS num_raters, avg(rating) AS avg_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       CAST(sum(n) AS BIGINT) AS num_ratings
+FROM (
+  SELECT item_id, rating, count(*) OVER (PARTITION BY user_id, item_id) AS n,
+         row_number() OVER (PARTITION BY user_id, item_id
+                            ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+  FROM video_ratings WHERE rating IS NOT NULL
+) WHERE rn = 1
+GROUP BY item_id
+"""

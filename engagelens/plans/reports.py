@@ -296,3 +296,18 @@ FROM (SELECT channel_title, category_name, count(*) AS n
       FROM enriched GROUP BY channel_title, category_name)
 GROUP BY channel_title"""
 )
+
+
+def video_peak_growth_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's dated days and the day of its largest views gain."""
+    return history.video_peak_growth_day(clean(spark, data_dir))
+
+
+VIDEO_PEAK_GROWTH_DAY_SQL = (
+    f"WITH growth AS ({VIDEO_DAILY_GROWTH_SQL})\n"
+    """SELECT video_id, count(*) AS num_days,
+       min(trending_day) FILTER (WHERE views_gain = best) AS peak_day,
+       max(best) AS peak_views_gain
+FROM (SELECT *, max(views_gain) OVER (PARTITION BY video_id) AS best FROM growth)
+GROUP BY video_id"""
+)

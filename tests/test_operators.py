@@ -322,6 +322,38 @@ def test_channel_main_category_ties_by_name(spark):
     assert got[None] == (1, "Other", 1, 1)
 
 
+def test_video_peak_growth_day(spark):
+    rows = [snap(video_id="a", trending_date="26.01.01", views="100"),
+            snap(video_id="a", trending_date="26.02.01", views="300"),
+            snap(video_id="a", trending_date="26.04.01", views="500"),
+            snap(video_id="a", trending_date="26.05.01", views="400"),
+            snap(video_id="b", trending_date="26.01.01", views="100"),
+            snap(video_id="b", trending_date="26.01.01", views="90"),
+            snap(video_id="b", trending_date=None, views="900")]
+    got = {r.video_id: tuple(r)[1:]
+           for r in history.video_peak_growth_day(
+               cleaning.clean_snapshots(raw_rows(spark, rows))).collect()}
+    assert got["a"] == (4, dt.date(2026, 1, 2), 200)
+    assert got["b"] == (1, None, None)
+
+
+def test_item_rating_stats(spark):
+    from engagelens.operators.ratings import item_rating_stats
+
+    t = dt.datetime(2026, 1, 1)
+    later = t + dt.timedelta(days=1)
+    rows = [(1, 7, 2.0, t), (1, 7, 4.5, later), (1, 7, 4.5, later),
+            (2, 7, 1.0, None), (2, 7, 3.0, t), (3, 7, None, t + dt.timedelta(days=9)),
+            (3, 8, 5.0, t), (3, 8, 2.5, t)]
+    ratings = spark.createDataFrame(
+        rows, "user_id long, item_id long, rating float, rated_at timestamp_ntz"
+    )
+    got = {r.item_id: tuple(r)[1:] for r in item_rating_stats(ratings).collect()}
+    # Item 7: user 1 now rates 4.5, user 2 3.0 (its untimed rating is oldest); user 3's is null.
+    assert got[7] == (2, 3.75, 3.0, 4.5, 5)
+    assert got[8] == (1, 5.0, 5.0, 5.0, 2)
+
+
 # ---- joins -------------------------------------------------------------------
 
 
