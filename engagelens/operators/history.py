@@ -241,3 +241,27 @@ def video_peak_growth_day(clean: DataFrame) -> DataFrame:
         F.col("peak.day").alias("peak_day"),
         (-F.col("peak.k")).alias("peak_views_gain"),
     )
+
+
+def retitled_videos(clean: DataFrame) -> DataFrame:
+    """Videos shown under more than one title, with their first and latest titles.
+
+    Only dated snapshots with a title count. ``first_title`` is the title of the
+    earliest such snapshot and ``last_title`` that of the latest; equal days go to
+    the title first in order. Titles are reduced per (video, title) and then per
+    video, both partial aggregations, so no video's rows meet in one task.
+    """
+    per_title = (
+        with_trending_day(clean)
+        .where(F.col("trending_day").isNotNull() & F.col("title").isNotNull())
+        .groupBy("video_id", "title")
+        .agg(F.min("trending_day").alias("first_day"), F.max("trending_day").alias("last_day"))
+    )
+    per_video = per_title.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("num_titles"),
+        F.min(F.struct("first_day", "title")).getField("title").alias("first_title"),
+        F.min(F.struct((-F.unix_date("last_day")).alias("k"), "title"))
+        .getField("title")
+        .alias("last_title"),
+    )
+    return per_video.where(F.col("num_titles") >= 2)

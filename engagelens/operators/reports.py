@@ -221,3 +221,17 @@ def channel_main_category(enriched: DataFrame) -> DataFrame:
         (-F.col("main.k")).alias("main_category_records"),
         "num_records",
     )
+
+
+def weekly_category_engagement(enriched_dated: DataFrame) -> DataFrame:
+    """Per week of the trending day (starting Monday) and category: rows, views, mean rate.
+
+    ``enriched_dated`` carries ``trending_day``; rows without one form the null week.
+    One partial aggregation; the result has one row per week and category.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("trending_day")))
+    return enriched_dated.groupBy(week.alias("week_start"), "category_name").agg(
+        F.count(F.lit(1)).alias("num_records"),
+        F.sum("views").alias("total_views"),
+        _mean_rate(),
+    )

@@ -311,3 +311,34 @@ VIDEO_PEAK_GROWTH_DAY_SQL = (
 FROM (SELECT *, max(views_gain) OVER (PARTITION BY video_id) AS best FROM growth)
 GROUP BY video_id"""
 )
+
+
+def retitled_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos shown under several titles, with their first and latest titles."""
+    return history.retitled_videos(clean(spark, data_dir))
+
+
+RETITLED_VIDEOS_SQL = with_clean(
+    f"""SELECT video_id, count(*) AS num_titles,
+       arg_min(title, (first_day, title)) AS first_title,
+       arg_min(title, (-date_diff('day', DATE '1970-01-01', last_day), title)) AS last_title
+FROM (SELECT video_id, title, min(trending_day) AS first_day, max(trending_day) AS last_day
+      FROM (SELECT *, {trending_day_sql()} AS trending_day FROM clean)
+      WHERE trending_day IS NOT NULL AND title IS NOT NULL
+      GROUP BY video_id, title)
+GROUP BY video_id HAVING count(*) >= 2"""
+)
+
+
+def weekly_category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, views and mean engagement rate per trending week and category."""
+    dated = history.with_trending_day(enriched(spark, data_dir))
+    return reports.weekly_category_engagement(dated)
+
+
+WEEKLY_CATEGORY_ENGAGEMENT_SQL = with_enriched(
+    f"""SELECT CAST(date_trunc('week', {trending_day_sql()}) AS DATE) AS week_start,
+       category_name, count(*) AS num_records, CAST(sum(views) AS BIGINT) AS total_views,
+       avg(engagement_rate) AS avg_engagement_rate
+FROM enriched GROUP BY 1, 2"""
+)

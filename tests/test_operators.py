@@ -354,6 +354,29 @@ def test_item_rating_stats(spark):
     assert got[8] == (1, 5.0, 5.0, 5.0, 2)
 
 
+def test_retitled_videos(spark):
+    rows = [snap(video_id="a", trending_date="26.01.01", title="old"),
+            snap(video_id="a", trending_date="26.02.01", title="new"),
+            snap(video_id="a", trending_date="26.02.01", title="b-side"),
+            snap(video_id="a", trending_date="26.03.01", title=None),
+            snap(video_id="a", trending_date=None, title="undated"),
+            snap(video_id="b", trending_date="26.01.01", title="same"),
+            snap(video_id="b", trending_date="26.02.01", title="same")]
+    got = [tuple(r) for r in history.retitled_videos(
+        cleaning.clean_snapshots(raw_rows(spark, rows))).collect()]
+    assert got == [("a", 3, "old", "b-side")]
+
+
+def test_weekly_category_engagement(spark):
+    # 2026-01-04 is a Sunday and 2026-01-05 a Monday.
+    rows = [snap(trending_date="26.04.01"), snap(trending_date="26.05.01"),
+            snap(trending_date="26.11.01"), snap(trending_date="bad")]
+    dated = history.with_trending_day(enriched_of(spark, rows))
+    got = {r.week_start: r.num_records
+           for r in reports.weekly_category_engagement(dated).collect()}
+    assert got == {dt.date(2025, 12, 29): 1, dt.date(2026, 1, 5): 2, None: 1}
+
+
 # ---- joins -------------------------------------------------------------------
 
 
