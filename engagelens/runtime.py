@@ -22,8 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A local-mode session without the setting gets a fresh folder under the
-    system temporary directory, set as its checkpoint directory. Any other session
-    without it is an error, since a machine-local folder is not shared.
+    system temporary directory, set as its checkpoint directory (the setting itself
+    is fixed once the session runs, so later calls find the folder there). Any
+    other session without it is an error, since a machine-local folder is not
+    shared.
     """
     value = spark.conf.get(_CONF, None)
     if value:
@@ -36,10 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CONF} is not set; point it at a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="engagelens-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(_CONF, folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="engagelens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
