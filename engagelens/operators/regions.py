@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagelens.operators.features import enrich_snapshots
+from engagelens.operators.reports import top_per_group
 
 # Cleaned columns every export shares, in output order.
 SHARED_COLUMNS = (
@@ -50,3 +51,20 @@ def engagement_by_region(union_clean: DataFrame) -> DataFrame:
         F.sum("views").alias("total_views"),
         F.count(F.lit(1)).alias("num_records"),
     )
+
+
+def top_videos_per_region(union_clean: DataFrame, k: int = 10) -> DataFrame:
+    """Per region (null for the main export): the ``k`` videos with the highest views.
+
+    A video's views in a region are the largest of its cleaned rows there, as the
+    counters are cumulative; ties go to the smaller video id. Rows are reduced per
+    (region, video) first, and the per-region ranking keeps only ``k`` rows per
+    region and partition before its shuffle.
+    """
+    per_video = union_clean.groupBy("region", "video_id").agg(
+        F.max("views").alias("max_views"), F.count(F.lit(1)).alias("num_rows")
+    )
+    ranked = top_per_group(
+        per_video, "region", [F.desc("max_views"), F.asc_nulls_last("video_id")], k
+    )
+    return ranked.select("region", "rank", "video_id", "max_views", "num_rows")

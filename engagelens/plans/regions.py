@@ -94,3 +94,19 @@ SELECT region, avg(CASE WHEN views > 0 THEN (likes + comment_count) / views ELSE
        CAST(sum(views) AS BIGINT) AS total_views, count(*) AS num_records
 FROM ({UNION_REGIONAL_EXPORTS_SQL}) WHERE views >= 1000 GROUP BY region
 """
+
+
+def top_videos_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 videos with the highest views in every region, the main export included."""
+    return regions.top_videos_per_region(union_regional_exports(spark, data_dir))
+
+
+TOP_VIDEOS_PER_REGION_SQL = f"""
+SELECT region, rank, video_id, max_views, num_rows FROM (
+  SELECT region, video_id, max_views, num_rows,
+         CAST(row_number() OVER (PARTITION BY region
+              ORDER BY max_views DESC, video_id ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT region, video_id, max(views) AS max_views, count(*) AS num_rows
+        FROM ({UNION_REGIONAL_EXPORTS_SQL}) GROUP BY region, video_id)
+) WHERE rank <= 10
+"""

@@ -377,6 +377,21 @@ def test_weekly_category_engagement(spark):
     assert got == {dt.date(2025, 12, 29): 1, dt.date(2026, 1, 5): 2, None: 1}
 
 
+def test_top_videos_per_region(spark):
+    from engagelens.operators.regions import top_videos_per_region
+
+    union = spark.createDataFrame(
+        [("JP", "a", 5), ("JP", "a", 9), ("JP", "b", 9), ("JP", "c", 1), ("JP", None, 9),
+         (None, "a", 2), ("KR", "z", 0)],
+        "region string, video_id string, views long",
+    )
+    got = [tuple(r) for r in top_videos_per_region(union, k=3).collect()]
+    assert sorted(got, key=repr) == sorted([
+        ("JP", 1, "a", 9, 2), ("JP", 2, "b", 9, 1), ("JP", 3, None, 9, 1),
+        (None, 1, "a", 2, 1), ("KR", 1, "z", 0, 1),
+    ], key=repr)
+
+
 # ---- joins -------------------------------------------------------------------
 
 
