@@ -235,3 +235,30 @@ def weekly_category_engagement(enriched_dated: DataFrame) -> DataFrame:
         F.sum("views").alias("total_views"),
         _mean_rate(),
     )
+
+
+# Title lengths are grouped in steps of this many characters, the last group open-ended.
+TITLE_LENGTH_STEP = 10
+TITLE_LENGTH_LAST = 100
+
+
+def engagement_by_title_length(
+    enriched: DataFrame, step: int = TITLE_LENGTH_STEP, last: int = TITLE_LENGTH_LAST
+) -> DataFrame:
+    """Per title length group: rows, mean engagement rate and mean views.
+
+    ``title_length`` is the lower end of the group: length in characters rounded
+    down to a multiple of ``step``, with every length from ``last`` up in one group;
+    a null title forms the null group. One partial aggregation.
+    """
+    length = F.length("title")
+    # ``least`` skips nulls, so a null title is kept null explicitly.
+    group = F.when(
+        length.isNotNull(),
+        F.least(F.floor(length / F.lit(step)) * F.lit(step), F.lit(last)).cast("int"),
+    )
+    return enriched.groupBy(group.alias("title_length")).agg(
+        F.count(F.lit(1)).alias("num_records"),
+        _mean_rate(),
+        F.avg("views").alias("avg_views"),
+    )

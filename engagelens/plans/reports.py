@@ -342,3 +342,18 @@ WEEKLY_CATEGORY_ENGAGEMENT_SQL = with_enriched(
        avg(engagement_rate) AS avg_engagement_rate
 FROM enriched GROUP BY 1, 2"""
 )
+
+
+def engagement_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean engagement rate and mean views per title length group of 10 characters."""
+    return reports.engagement_by_title_length(enriched(spark, data_dir))
+
+
+ENGAGEMENT_BY_TITLE_LENGTH_SQL = with_enriched(
+    """SELECT CASE WHEN title IS NOT NULL
+            THEN CAST(least(floor(length(title) / 10) * 10, 100) AS INTEGER) END
+           AS title_length,
+       count(*) AS num_records, avg(engagement_rate) AS avg_engagement_rate,
+       avg(views) AS avg_views
+FROM enriched GROUP BY 1"""
+)

@@ -392,6 +392,14 @@ def test_top_videos_per_region(spark):
     ], key=repr)
 
 
+def test_engagement_by_title_length_groups(spark):
+    rows = [snap(title=""), snap(title="x" * 9), snap(title="é" * 10), snap(title="가" * 99),
+            snap(title="y" * 100), snap(title="z" * 5000), snap(title=None)]
+    got = {r.title_length: r.num_records
+           for r in reports.engagement_by_title_length(enriched_of(spark, rows)).collect()}
+    assert got == {0: 2, 10: 1, 90: 1, 100: 2, None: 1}
+
+
 # ---- joins -------------------------------------------------------------------
 
 
