@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from engagelens.operators import cleaning, features, history, keywords
+from engagelens.operators import activity, cleaning, features, history, keywords
 from engagelens.operators.activity import action_kind
 from engagelens.streaming import sinks
 from engagelens.streaming.sources import read_action_stream, read_snapshot_stream
@@ -184,6 +184,32 @@ def run_viewer_action_counts(
     return sinks.current(spark, changelog, ["day", "kind"])
 
 
+def run_action_arrival_lag(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Process the arriving action files; return arrivals and lag per day of action.
+
+    The batch report, run as a stream: every action id seen is remembered, so a
+    redelivery counts once however late it comes, and a day's figures are updated
+    whenever one of its actions arrives, which is what the report measures.
+    """
+    changelog, checkpoint = _paths(work_dir, "action_arrival_lag")
+    stream = read_action_stream(spark, source, files_per_batch=files_per_batch)
+    query = sinks.start_update(
+        activity.action_arrival_lag(stream),
+        changelog,
+        checkpoint,
+        keys=["action_day"],
+        compact_every=compact_every,
+    )
+    _await(query)
+    return sinks.current(spark, changelog, ["action_day"])
+
+
 def start_clean_stream(
     spark: SparkSession,
     source: str,
@@ -291,6 +317,7 @@ __all__ = [
     "category_report",
     "daily_trending_counts",
     "keyword_counts",
+    "run_action_arrival_lag",
     "run_category_report",
     "run_clean_stream",
     "run_daily_trending_counts",

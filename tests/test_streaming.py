@@ -94,6 +94,16 @@ def test_viewer_action_counts_drop_redeliveries(spark, data_root, scratch):
     assert rows(got) == rows(want)
 
 
+def test_action_arrival_lag_stream_equals_batch(spark, data_root, scratch):
+    from engagelens.operators.activity import action_arrival_lag
+
+    actions = spark.read.parquet(f"{data_root}/odd/viewer_actions.parquet")
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    write_files(spark, actions, source, 3)
+    got = jobs.run_action_arrival_lag(spark, source, work)
+    assert rows(got) == rows(action_arrival_lag(actions))
+
+
 def test_upsert_latest_is_idempotent(spark, data_root, scratch):
     raw = snapshots(spark, data_root)
     source, work = f"{scratch}/in", f"{scratch}/work"
