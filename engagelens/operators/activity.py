@@ -122,7 +122,7 @@ def activation_by_join_month(viewers: DataFrame, actions: DataFrame) -> DataFram
     first = (
         actions.where(F.col("viewer_id").isNotNull())
         .groupBy("viewer_id")
-        .agg(F.min("action_ts").alias("first_action_ts"))
+        .agg(F.min("action_ts").alias("first_action_ts"), F.count(F.lit(1)).alias("n"))
     )
     joined = viewers.select(
         "viewer_id", F.trunc(F.to_date("joined_at"), "month").alias("join_month"), "joined_at"
@@ -130,7 +130,7 @@ def activation_by_join_month(viewers: DataFrame, actions: DataFrame) -> DataFram
     days = F.datediff(F.to_date("first_action_ts"), F.to_date("joined_at"))
     return joined.groupBy("join_month").agg(
         F.count(F.lit(1)).alias("num_viewers"),
-        F.count("first_action_ts").alias("active_viewers"),
+        F.count("n").alias("active_viewers"),
         F.avg(days).alias("avg_days_to_first_action"),
     )
 

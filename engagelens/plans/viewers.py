@@ -144,11 +144,11 @@ def activation_by_join_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVATION_BY_JOIN_MONTH_SQL = """
 WITH first AS (
-  SELECT viewer_id, min(action_ts) AS first_action_ts FROM viewer_actions
+  SELECT viewer_id, min(action_ts) AS first_action_ts, count(*) AS n FROM viewer_actions
   WHERE viewer_id IS NOT NULL GROUP BY viewer_id
 )
 SELECT CAST(date_trunc('month', v.joined_at) AS DATE) AS join_month,
-       count(*) AS num_viewers, count(f.first_action_ts) AS active_viewers,
+       count(*) AS num_viewers, count(f.n) AS active_viewers,
        avg(date_diff('day', CAST(v.joined_at AS DATE), CAST(f.first_action_ts AS DATE)))
            AS avg_days_to_first_action
 FROM viewers v LEFT JOIN first f ON f.viewer_id = v.viewer_id

@@ -492,9 +492,9 @@ def test_activation_by_join_month(spark):
     )
     got = {r.join_month: tuple(r)[1:]
            for r in activation_by_join_month(viewers, actions).collect()}
-    # Viewer 1 acts 3 days after joining, viewer 2 a day before; viewer 3 has no timed action.
+    # Viewer 1 acts 3 days after joining, viewer 2 a day before; viewer 3 acts untimed.
     assert got[dt.date(2025, 12, 1)] == (2, 2, 1.0)
-    assert got[dt.date(2026, 1, 1)] == (2, 0, None)
+    assert got[dt.date(2026, 1, 1)] == (2, 1, None)
     assert got[None] == (1, 1, None)
 
 
