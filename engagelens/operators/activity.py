@@ -156,3 +156,42 @@ def action_arrival_lag(actions: DataFrame, late_after_hours: int = LATE_AFTER_HO
         F.count_if(F.col("lag_us") > F.lit(late_after_hours * hour_us)).alias("late_actions"),
         (F.max("lag_us") / F.lit(hour_us)).alias("max_lag_hours"),
     )
+
+
+def video_country_reach(viewers: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per video: known viewers who acted on it, their countries and the top country.
+
+    Actions are first reduced to distinct (video, viewer) pairs, a partial
+    aggregation that folds a viewer's repeated actions on one video together before
+    the join; the join to ``viewers`` (one row per viewer) is one adaptive execution
+    can split where the hot viewer lands. Viewers of unknown country count in
+    ``num_viewers`` only. ``top_country`` has the most viewers, ties going to the
+    code first in order; it is null when no viewer has a known country. Actions of
+    viewers missing from ``viewers`` are left out.
+    """
+    pairs = (
+        actions.where(F.col("video_id").isNotNull() & F.col("viewer_id").isNotNull())
+        .select("video_id", "viewer_id")
+        .distinct()
+    )
+    coded = viewers.select("viewer_id", country_code().alias("country"))
+    per_country = (
+        pairs.join(coded, "viewer_id", "inner")
+        .groupBy("video_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = F.col("country").isNotNull()
+    per_video = per_country.groupBy("video_id").agg(
+        F.sum("n").alias("num_viewers"),
+        F.count("country").alias("num_countries"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("k"), F.col("country").alias("c")))).alias(
+            "top"
+        ),
+    )
+    return per_video.select(
+        "video_id",
+        "num_viewers",
+        "num_countries",
+        F.col("top.c").alias("top_country"),
+        (-F.col("top.k")).alias("top_country_viewers"),
+    )

@@ -170,3 +170,30 @@ FROM (SELECT DISTINCT action_id, CAST(action_ts AS DATE) AS action_day,
       FROM viewer_actions)
 GROUP BY action_day
 """
+
+
+def video_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known viewers, their countries and the top country of every acted-on video."""
+    return activity.video_country_reach(viewers(spark, data_dir), actions(spark, data_dir))
+
+
+VIDEO_COUNTRY_REACH_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT video_id, viewer_id FROM viewer_actions
+  WHERE video_id IS NOT NULL AND viewer_id IS NOT NULL
+),
+coded AS (
+  SELECT viewer_id,
+         CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$')
+              THEN upper(trim(country)) END AS country
+  FROM viewers
+),
+per_country AS (
+  SELECT p.video_id, c.country, count(*) AS n
+  FROM pairs p JOIN coded c ON c.viewer_id = p.viewer_id GROUP BY 1, 2
+)
+SELECT video_id, CAST(sum(n) AS BIGINT) AS num_viewers, count(country) AS num_countries,
+       arg_min(country, (-n, country)) FILTER (WHERE country IS NOT NULL) AS top_country,
+       max(n) FILTER (WHERE country IS NOT NULL) AS top_country_viewers
+FROM per_country GROUP BY video_id
+"""

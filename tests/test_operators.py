@@ -514,6 +514,22 @@ def test_action_arrival_lag(spark):
     assert got[None] == (1, 0, None)
 
 
+def test_video_country_reach(spark):
+    from engagelens.operators.activity import video_country_reach
+
+    viewers = spark.createDataFrame(
+        [(1, " jp"), (2, "KR"), (3, "JP"), (4, "??"), (5, "KR")],
+        "viewer_id long, country string",
+    )
+    actions = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "a"), (9, "a"), (None, "a"),
+         (2, "b"), (5, "b"), (4, "c"), (1, None)],
+        "viewer_id long, video_id string",
+    )
+    got = {r.video_id: tuple(r)[1:] for r in video_country_reach(viewers, actions).collect()}
+    assert got == {"a": (4, 2, "JP", 2), "b": (2, 1, "KR", 2), "c": (1, 0, None, None)}
+
+
 def test_category_lookup_keeps_names_and_rows(spark):
     clean = cleaning.clean_snapshots(
         raw_rows(spark, [snap(category_id="34"), snap(category_id="34"), snap(category_id="x")])
