@@ -265,3 +265,28 @@ def retitled_videos(clean: DataFrame) -> DataFrame:
         .alias("last_title"),
     )
     return per_video.where(F.col("num_titles") >= 2)
+
+
+def channel_publish_cadence(clean: DataFrame) -> DataFrame:
+    """Per channel: distinct publish days of its snapshots and the gaps between them.
+
+    Publish days are the calendar dates of readable ``publish_time`` values. Gaps
+    are days between consecutive distinct publish days; the mean and the longest
+    are null for a channel with a single publish day. Rows are first reduced to
+    distinct (channel, day) pairs, so the per-channel window sees at most one row per
+    calendar day however many snapshots a channel has.
+    """
+    days = (
+        clean.where(F.col("publish_time").isNotNull())
+        .select("channel_title", F.to_date("publish_time").alias("publish_day"))
+        .distinct()
+    )
+    w = Window.partitionBy("channel_title").orderBy("publish_day")
+    gaps = days.withColumn("gap", F.datediff("publish_day", F.lag("publish_day").over(w)))
+    return gaps.groupBy("channel_title").agg(
+        F.count(F.lit(1)).alias("num_publish_days"),
+        F.min("publish_day").alias("first_publish_day"),
+        F.max("publish_day").alias("last_publish_day"),
+        F.avg("gap").alias("avg_gap_days"),
+        F.max("gap").alias("longest_gap_days"),
+    )

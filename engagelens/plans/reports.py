@@ -357,3 +357,22 @@ ENGAGEMENT_BY_TITLE_LENGTH_SQL = with_enriched(
        avg(views) AS avg_views
 FROM enriched GROUP BY 1"""
 )
+
+
+def channel_publish_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct publish days per channel and the mean and longest gaps between them."""
+    return history.channel_publish_cadence(clean(spark, data_dir))
+
+
+CHANNEL_PUBLISH_CADENCE_SQL = with_clean(
+    """SELECT channel_title, count(*) AS num_publish_days,
+       min(publish_day) AS first_publish_day, max(publish_day) AS last_publish_day,
+       avg(gap) AS avg_gap_days, max(gap) AS longest_gap_days
+FROM (
+  SELECT channel_title, publish_day,
+         CAST(publish_day - lag(publish_day) OVER (PARTITION BY channel_title
+              ORDER BY publish_day) AS INTEGER) AS gap
+  FROM (SELECT DISTINCT channel_title, CAST(publish_time AS DATE) AS publish_day
+        FROM clean WHERE publish_time IS NOT NULL)
+) GROUP BY channel_title"""
+)

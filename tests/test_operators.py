@@ -400,6 +400,30 @@ def test_engagement_by_title_length_groups(spark):
     assert got == {0: 2, 10: 1, 90: 1, 100: 2, None: 1}
 
 
+def test_channel_publish_cadence_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows, seen = [], {}
+    for chan in ("a", "b", None):
+        for _ in range(30):
+            d = dt.date(2025, 1, 1) + dt.timedelta(days=rng.randrange(200))
+            rows.append(snap(channel_title=chan, publish_time=f"{d}T23:59:59.000Z"))
+            seen.setdefault(chan, set()).add(d)
+    rows += [snap(channel_title="one", publish_time="2026-02-03T00:00:00"),
+             snap(channel_title="one", publish_time="2026-02-30T00:00:00"),
+             snap(channel_title="a", publish_time="unknown")]
+    seen["one"] = {dt.date(2026, 2, 3)}
+    want = {}
+    for chan, days in seen.items():
+        days = sorted(days)
+        gaps = [(b - a).days for a, b in zip(days, days[1:])]
+        want[chan] = (len(days), days[0], days[-1],
+                      sum(gaps) / len(gaps) if gaps else None, max(gaps) if gaps else None)
+    out = history.channel_publish_cadence(cleaning.clean_snapshots(raw_rows(spark, rows)))
+    assert {r.channel_title: tuple(r)[1:] for r in out.collect()} == want
+
+
 # ---- joins -------------------------------------------------------------------
 
 
