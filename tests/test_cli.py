@@ -28,3 +28,14 @@ def test_words_from_csv(spark, data_root, scratch, capsys):
     assert main(["words", "--source", csv_path, "--csv", "--out", f"{scratch}/words"]) == 0
     figures = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert len(figures["top_words"]) == 10
+
+
+def test_report_with_split_keywords(spark, data_root, scratch, capsys):
+    source = f"{data_root}/sf0.001/video_snapshots.parquet"
+    out = f"{scratch}/report"
+    assert main(["report", "--source", source, "--out", out, "--split-keywords"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    parts = [p for p in os.listdir(f"{out}/trending_keywords.csv") if p.startswith("part-")]
+    assert parts and counts["trending_keywords"] > 0
+    for name in ("top_categories", "best_hours", "top_videos", "top_channels"):
+        assert len([p for p in os.listdir(f"{out}/{name}.csv") if p.startswith("part-")]) == 1
