@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagelens.llm.components import components
@@ -28,11 +28,20 @@ from engagelens.sources.tables import read_table
 
 #: Sets with this share of common shingles, in percent, are linked.
 SIMILARITY = 80
-#: With 40 bands of 5, a pair at the limit of 80 % is missed once in eight million times.
-BANDS = 40
-ROWS = 5
+#: With 60 bands of 7, a pair at the limit of 80 % is missed less than once in a million times.
+BANDS = 60
+ROWS = 7
 SHINGLE = 5
 
+#: One bit of this many coordinates makes a sketch. Two sketches differ in a tenth of
+#: their bits at the limit of 80 %; by chance they are beyond MAX_DIFFERENT less than once
+#: in ten million times, while a pair with 30 % in common nearly always is.
+_SKETCH_BITS = 256
+_MAX_DIFFERENT = 58
+
+#: Shingles in at most this many of the sets in question are rare.
+RARE = 100
+
 _UNIVERSE_BITS = 20
 #: Shingles looked up at once, which bounds the memory for long texts.
 _CHUNK = 1 << 14
@@ -49,8 +58,8 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
     return scatter, np.lib.stride_tricks.sliding_window_view(ranks, shifts)
 
 
-def _band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set one key per band."""
+def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-empty set one key per band, and its sketch."""
     scatter, shifted = _permutations()
     signatures = np.empty((len(sets), BANDS * ROWS), np.uint32)
     for i, shingles in enumerate(sets):
@@ -60,7 +69,8 @@ def _band_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
     for row in range(ROWS):
         keys = mixed(keys * np.uint64(31) + signatures[:, row::ROWS])
-    return keys.view(np.int64)
+    bits = np.packbits(signatures[:, :_SKETCH_BITS].astype(np.uint8) & 1, axis=1)
+    return keys.view(np.int64), bits.view(np.int64)
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -87,7 +97,7 @@ def _signer(size: int) -> Callable[[Batches], Batches]:
         for rows, data, bounds in slices(batches, "text"):
             sets = shingle_sets(find_words(data, bounds, SPACED), size)
             some = [x for x in sets if len(x)]
-            keys = iter(_band_keys(some))
+            keys, bits = map(iter, _signatures(some))
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("id"),
@@ -97,8 +107,9 @@ def _signer(size: int) -> Callable[[Batches], Batches]:
                         pa.binary(),
                     ),
                     pa.array([next(keys) if len(x) else [] for x in sets], pa.list_(pa.int64())),
+                    pa.array([next(bits) if len(x) else [] for x in sets], pa.list_(pa.int64())),
                 ],
-                names=["id", "n", "set", "bands"],
+                names=["id", "n", "set", "bands", "sketch"],
             )
 
     return run
@@ -116,9 +127,54 @@ def _shingler(size: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _near(a: str, b: str) -> F.Column:
-    """Whether sets of these sizes can reach the similarity at all."""
-    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+def _near(a: str, b: str) -> Column:
+    """Whether the sets of two documents (n, sketch) can be similar enough."""
+    sizes = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    parts = range(_SKETCH_BITS // 64)
+    different = [
+        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in parts
+    ]
+    return (100 * sizes[0] >= SIMILARITY * sizes[1]) & (sum(different) <= _MAX_DIFFERENT)
+
+
+def _enough(common: Column, x: Column, y: Column) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` with ``common`` shingles in common are linked."""
+    return 100 * common >= SIMILARITY * (x + y - common)
+
+
+def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of bucket members in different components that may be linked.
+
+    ``placed`` has for each ``head`` the members of its buckets (``id``), their size and
+    sketch (``own``), component (``at``) and whether that is ``apart`` from the head's. In a
+    large group of copies, a text with many changes of its own may be apart from
+    thousands that resemble it. What such texts can have in common is bounded by their
+    frequent shingles, unless they share a rare one. Similar sets also agree in one of the
+    rarest fifth of their shingles, so only those are looked up.
+    """
+    shingles = sets.join(placed.select("id").distinct(), "id", "left_semi")
+    shingles = shingles.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    frequency = shingles.groupBy("shingle").count().where(F.col("count") <= RARE)
+    rare = saved(shingles.join(frequency, "shingle"), "rare-shingles")
+    place = F.row_number().over(Window.partitionBy("id", "n").orderBy("count", "shingle"))
+    rarest = rare.select("id", "shingle", place.alias("place"), "n")
+    rarest = rarest.where(100 * (F.col("place") - 1) <= (100 - SIMILARITY) * F.col("n"))
+    rarest = rarest.select("id", "shingle")
+
+    placed = placed.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
+    placed = placed.withColumn("frequent", F.col("own.n") - F.coalesce("rare", F.lit(0)))
+    placed = placed.select("head", "id", "own", "at", "apart", "frequent")
+    left = placed.toDF("head", "a", "x", "a_at", "apart", "x_frequent").where("apart")
+    right = placed.toDF("head", "b", "y", "b_at", "b_apart", "y_frequent")
+    apart = (F.col("a_at") != F.col("b_at")) & _near("x", "y")
+    enough = _enough(F.least("x_frequent", "y_frequent"), F.col("x.n"), F.col("y.n"))
+    frequent = left.join(right, "head").where(apart & enough)
+
+    left = rarest.toDF("a", "shingle").join(left.drop("head").dropDuplicates(["a"]), "a")
+    right = rarest.toDF("b", "shingle").join(right.drop("head").dropDuplicates(["b"]), "b")
+    few = left.join(right, "shingle").where(apart & ~enough)
+    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return frequent.select(*pair).union(few.select(*pair)).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -127,7 +183,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(sets.toDF("a", "x"), "a")
         .join(sets.toDF("b", "y"), "b")
-        .where(100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common))
+        .where(_enough(common, F.size("x"), F.size("y")))
         .select("a", "b")
     )
 
@@ -147,23 +203,23 @@ def near_duplicates(
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
     signed = saved(
-        rows.mapInArrow(_signer(shingle), f"id {kind}, n long, set binary, bands array<long>"),
+        rows.mapInArrow(
+            _signer(shingle),
+            f"id {kind}, n long, set binary, bands array<long>, sketch array<long>",
+        ),
         "signatures",
     )
     classes = signed.where("set is not null").groupBy("set").agg(F.min("id").alias("node"))
     nodes = signed.join(classes.select("node", "set").toDF("id", "set"), ["id", "set"], "left_semi")
-    buckets = nodes.select("id", "n", F.explode("bands").alias("bucket"))
-    heads = (
-        buckets.groupBy("bucket")
-        .agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("members"))
-        .where("members > 1")
-        .select("bucket", "members", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"))
-    )
-    members = saved(buckets.join(heads, "bucket"), "candidates")
-    pairs = members.where((F.col("id") != F.col("head")) & _near("n", "head_n"))
+    buckets = nodes.select("id", F.explode("bands").alias("bucket"))
+    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+    members = buckets.join(heads.where("head != last").drop("last"), "bucket").where("id != head")
+    sketches = nodes.select("id", F.struct("n", "sketch").alias("own"))
+    members = saved(members.select("id", "head").distinct().join(sketches, "id"), "candidates")
+    pairs = members.join(sketches.toDF("head", "first"), "head").where(_near("own", "first"))
     pairs = pairs.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
 
-    candidates = members.select("id").distinct()
+    candidates = members.select("id").union(members.select("head")).distinct()
     sets = rows.join(candidates, "id", "left_semi").mapInArrow(
         _shingler(shingle), f"id {kind}, shingles array<long>"
     )
@@ -172,20 +228,14 @@ def near_duplicates(
     reached = components(links)
 
     # Members of a bucket that are still apart from its head may be linked to others in it.
-    placed = members.where("members > 2").join(reached.toDF("id", "at"), "id", "left")
-    placed = placed.select("bucket", "id", "n", "head", F.coalesce("at", "id").alias("at"))
+    placed = members.join(reached.toDF("id", "at"), "id", "left")
+    placed = placed.select("id", "own", "head", F.coalesce("at", "id").alias("at"))
     placed = placed.join(reached.toDF("head", "head_at"), "head", "left")
-    placed = saved(placed.withColumn("head_at", F.coalesce("head_at", "head")), "placed")
-    apart = placed.where("at != head_at").select("bucket", "id", "n", "at")
-    others = placed.where("id != head").select("bucket", "id", "n", "at")
-    rest = (
-        apart.toDF("bucket", "a", "a_n", "a_at")
-        .join(others.toDF("bucket", "b", "b_n", "b_at"), "bucket")
-        .where((F.col("a_at") != F.col("b_at")) & _near("a_n", "b_n"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = saved(_linked(rest, sets), "links")
+    placed = placed.withColumn("apart", F.col("at") != F.coalesce("head_at", "head"))
+    split = placed.groupBy("head").agg(F.max("apart").alias("any"), F.count("*").alias("others"))
+    split = split.where(F.col("any") & (F.col("others") > 1)).select("head")
+    placed = saved(placed.join(split, "head"), "placed")
+    more = saved(_linked(_rest(placed, sets), sets), "links")
     if not more.isEmpty():
         reached = components(links.union(more))
 
