@@ -88,8 +88,9 @@ def publish_hour(ts) -> Column:
 
 
 def publish_day(ts) -> Column:
-    """English three-letter weekday (``Mon`` .. ``Sun``); null for null."""
-    return F.date_format(_col(ts), "E")
+    """English three-letter weekday (``Mon`` .. ``Sun``) in any session time zone; null for null."""
+    names = F.array(*map(F.lit, ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")))
+    return F.when(_col(ts).isNotNull(), F.element_at(names, F.weekday(_col(ts)) + 1))
 
 
 def engagement(likes="likes", comments="comment_count") -> Column:

@@ -253,7 +253,7 @@ def retitled_videos(clean: DataFrame) -> DataFrame:
     """
     per_title = (
         with_trending_day(clean)
-        .where(F.col("trending_day").isNotNull() & F.col("title").isNotNull())
+        .where(F.col("trending_day").isNotNull() & (F.length("title") > 0))
         .groupBy("video_id", "title")
         .agg(F.min("trending_day").alias("first_day"), F.max("trending_day").alias("last_day"))
     )

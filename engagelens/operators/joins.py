@@ -2,8 +2,7 @@
 
 Spark picks the join strategy from size estimates and, with adaptive execution,
 from the real shuffle sizes: a side below the broadcast threshold is broadcast,
-anything larger is sort-merge joined. The only broadcast asked for by hand is in
-``lookup``, and only after the dimension's row count has been checked.
+anything larger is sort-merge joined. No broadcast is asked for by hand.
 
 Actions are skewed (one viewer makes a large share of them). An inner join lets
 adaptive execution split a hot partition on either side, but a left outer join can
@@ -41,30 +40,6 @@ def left_join_skewed(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return inner.unionByName(lonely.select(*inner.columns))
 
 
-def lookup(
-    df: DataFrame,
-    dim: DataFrame,
-    on: str,
-    value: str,
-    default=None,
-    max_broadcast_rows: int = 1_000_000,
-) -> DataFrame:
-    """Add ``value`` from the dimension ``dim`` to every row of ``df``, by key ``on``.
-
-    Keys missing from ``dim`` get ``default``. ``dim`` must hold each key once (one
-    row per key is kept), so no row of ``df`` is multiplied. The dimension is
-    broadcast only after its row count is checked against ``max_broadcast_rows``;
-    a larger one is joined as Spark decides.
-    """
-    names = dim.select(on, value).dropDuplicates([on])
-    small = names.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    side = F.broadcast(names) if small else names
-    joined = df.join(side, on, "left")
-    if default is None:
-        return joined
-    return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
-
-
 def action_rows(actions: DataFrame) -> DataFrame:
     """Actions with the ``detail`` struct flattened to ``action`` and ``day``."""
     return actions.select(

@@ -181,13 +181,16 @@ def category_lookup_quality_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short key naming the files ``df`` reads and this library's version.
+    """A short key naming the files ``df`` reads, as they are now, and this library's version.
 
-    Restartable copies are found again under it; a new version of the cleaning
-    rules gets a new key rather than an old copy.
+    Restartable copies are found again under it. A file that is replaced under its old
+    name, or a new version of the cleaning rules, gets a new key rather than an old copy.
     """
-    files = "\n".join([__version__, *sorted(df.inputFiles())])
-    return hashlib.sha1(files.encode("utf-8")).hexdigest()[:16]
+    file = F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time")
+    )
+    files = df.select(file.alias("file")).distinct().agg(F.bit_xor("file"), F.count("*")).first()
+    return hashlib.sha1(repr((__version__, *files)).encode("utf-8")).hexdigest()[:16]
 
 
 def run_materialize(clean: DataFrame, copy_path: str, partitions: int = 8) -> JobRun:

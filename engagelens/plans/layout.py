@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.operators import materialize, reports, sampling
-from engagelens.plans.jobs import run_cached_reports
+from engagelens.plans.jobs import input_fingerprint, run_cached_reports
 from engagelens.plans.snapshots import clean, enriched, raw_snapshots
 from engagelens.plans.sql import bucket_sql
-from engagelens.runtime import run_dir
+from engagelens.runtime import run_dir, stable_dir
 from engagelens.sources.csv import read_report, write_report
 from engagelens.sources.parquet import read_written, write_table
 
@@ -45,8 +45,9 @@ def cache_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows saved to the reliable checkpoint directory and read from there."""
-    return materialize.checkpoint(clean(spark, data_dir))
+    """Cleaned rows saved to the shared folder and read from there, also by a restarted job."""
+    path = stable_dir(spark, "checkpointed_snapshots", input_fingerprint(raw_snapshots(spark, data_dir)))
+    return materialize.saved_copy(clean(spark, data_dir), path)[0]
 
 
 def write_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:

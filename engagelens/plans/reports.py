@@ -324,7 +324,7 @@ RETITLED_VIDEOS_SQL = with_clean(
        arg_min(title, (-date_diff('day', DATE '1970-01-01', last_day), title)) AS last_title
 FROM (SELECT video_id, title, min(trending_day) AS first_day, max(trending_day) AS last_day
       FROM (SELECT *, {trending_day_sql()} AS trending_day FROM clean)
-      WHERE trending_day IS NOT NULL AND title IS NOT NULL
+      WHERE trending_day IS NOT NULL AND length(title) > 0
       GROUP BY video_id, title)
 GROUP BY video_id HAVING count(*) >= 2"""
 )

@@ -14,7 +14,6 @@ they are processed (``availableNow``) and return the current result table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,24 +53,12 @@ def daily_trending_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def viewer_action_counts(action_stream: DataFrame, dedup_delay: str | None = None) -> DataFrame:
+def viewer_action_counts(action_stream: DataFrame) -> DataFrame:
     """Running distinct actions per event day and kind; redeliveries count once.
 
-    Without ``dedup_delay`` every action id seen is remembered, which is exact
-    however late a copy arrives. With a delay such as ``"14 days"`` the dedup state
-    is bounded by a watermark on the event time: copies within the delay are
-    dropped, and rows older than the watermark are discarded as late. Watermarks
-    need a zoned timestamp, so the watermark runs on a session-zone copy of
-    ``action_ts``; days are still taken from the zone-free ``action_ts``.
+    Every action id seen is remembered, which is exact however late a copy arrives.
     """
-    df = action_stream
-    if dedup_delay is None:
-        distinct = df.dropDuplicates(["action_id"])
-    else:
-        timed = df.withColumn("_event_time", F.col("action_ts").cast("timestamp"))
-        distinct = timed.withWatermark("_event_time", dedup_delay).dropDuplicatesWithinWatermark(
-            ["action_id"]
-        )
+    distinct = action_stream.dropDuplicates(["action_id"])
     return distinct.groupBy(
         F.to_date("action_ts").alias("day"), action_kind().alias("kind")
     ).agg(F.count(F.lit(1)).alias("num_actions"))
@@ -166,13 +153,12 @@ def run_viewer_action_counts(
     source: str,
     work_dir: str,
     files_per_batch: int = 1,
-    dedup_delay: str | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process the arriving action files in ``source``; return actions per day and kind."""
     changelog, checkpoint = _paths(work_dir, "viewer_action_counts")
     stream = read_action_stream(spark, source, files_per_batch=files_per_batch)
-    counts = viewer_action_counts(stream, dedup_delay)
+    counts = viewer_action_counts(stream)
     query = sinks.start_update(
         counts,
         changelog,
@@ -267,13 +253,10 @@ class LatestVideoMerge:
         return f"{self.target}/slot={epoch % 2}"
 
     def as_of(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        """The table as of ``epoch``, or None when no slot holds that epoch."""
+        """The table as of ``epoch``, or None before the first one; a missing table is an error."""
         if epoch < 0:
             return None
-        try:
-            slot = spark.read.parquet(self.slot_path(epoch))
-        except AnalysisException:
-            return None
+        slot = spark.read.parquet(self.slot_path(epoch))
         return slot.where(F.col("_epoch") == F.lit(epoch)).drop("_epoch")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:

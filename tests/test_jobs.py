@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from engagelens.operators import cleaning, features, keywords, quality, reports
-from engagelens.plans import jobs
+from engagelens.plans import jobs, layout
+from engagelens.schema import SNAPSHOT_COLUMNS
 
 
 def raw(spark, data_root, folder="sf0.001"):
@@ -93,7 +94,8 @@ def test_materialize_reuses_its_copy(spark, data_root, scratch):
     second = jobs.run_materialize(clean, f"{scratch}/copy")
     assert (first.report["reused"], second.report["reused"]) == (False, True)
     assert first.report["num_rows"] == second.report["num_rows"] == clean.count()
-    assert len([p for p in os.listdir(f"{scratch}/copy") if p.startswith("part-")]) == 8
+    (copy,) = (p for p in os.listdir(f"{scratch}/copy") if p.startswith("copy-"))
+    assert len(part_files(f"{scratch}/copy/{copy}")) == 8
     a = sorted(map(repr, first.output.collect()))
     b = sorted(map(repr, clean.collect()))
     assert a == b
@@ -143,3 +145,14 @@ def test_cached_reports_release_the_copy(spark, data_root):
     assert run.report["top_videos"] == 100
     assert run.report["top_categories"] == reports.top_categories(enriched).count()
     assert run.output.count() == enriched.count()
+
+
+def test_replaced_export_is_materialized_again(spark, scratch):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))
+    path = f"{scratch}/video_snapshots.parquet"
+    for n in (3, 8):
+        rows = spark.range(n).select(F.col("id").cast("string").alias("video_id"))
+        export = raw.unionByName(rows, allowMissingColumns=True)
+        export.coalesce(1).write.mode("overwrite").parquet(path)
+        assert jobs.materialize_snapshots_job(spark, scratch).count() == n
+        assert layout.checkpoint_snapshots(spark, scratch).count() == n

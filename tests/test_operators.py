@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from collections import Counter
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plan_text import plan_text
 
+from engagelens.functions import parsing
 from engagelens.operators import (
     cleaning,
     features,
@@ -653,6 +656,33 @@ def test_saved_copy_is_reused(spark, scratch):
     assert sorted(r.id for r in second.collect()) == list(range(10))
 
 
+def test_damaged_copy_is_written_again(spark, scratch):
+    df = spark.range(0, 40, 1, 4)
+    materialize.saved_copy(df, f"{scratch}/copy")
+    part = next(x for x in glob.glob(f"{scratch}/copy/copy-*/part-*") if os.path.getsize(x))
+    os.remove(part)
+    again, reused = materialize.saved_copy(df, f"{scratch}/copy")
+    assert not reused
+    assert again.count() == 40
+
+
+def test_publish_day_ignores_the_session_time_zone(spark):
+    # Samoa skipped this Friday when it moved across the date line.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+    try:
+        day = spark.sql("SELECT TIMESTAMP_NTZ '2011-12-30 12:00:00' AS t").select(parsing.publish_day("t"))
+        assert day.first()[0] == "Fri"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_empty_titles_do_not_make_a_video_retitled(spark):
+    rows = [("a", "26.01.01", ""), ("a", "26.02.01", "x"), ("b", "26.01.01", "x"), ("b", "26.02.01", "y")]
+    clean = spark.createDataFrame(rows, "video_id string, trending_date string, title string")
+    assert [r.video_id for r in history.retitled_videos(clean).collect()] == ["b"]
+
+
 def test_kept_releases_cache(spark):
     df = spark.range(10)
     with materialize.kept(df) as kept:
@@ -696,16 +726,6 @@ def test_left_join_skewed_equals_left_join(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
-def test_lookup_checks_size_before_broadcast(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "k int")
-    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "two")], "k int, name string")
-    small = joins.lookup(df, dim, "k", "name", "Other")
-    assert sorted((r.k, r.name) for r in small.collect()) == [(1, "one"), (2, "two"), (3, "Other")]
-    assert "BroadcastHashJoin" in plan_text(small)
-    large = joins.lookup(df, dim, "k", "name", "Other", max_broadcast_rows=1)
-    assert sorted((r.k, r.name) for r in large.collect()) == [(1, "one"), (2, "two"), (3, "Other")]
-
-
 def test_unified_sample_split_and_materialize(spark):
     df = spark.range(2000).select(F.col("id").cast("string").alias("k"))
     keyed = {r.k for r in sampling.sample(df, 0.1, 42, key="k").collect()}

@@ -118,25 +118,6 @@ def test_upsert_latest_is_idempotent(spark, data_root, scratch):
     assert rows(merge.current(spark).select(*history.LATEST_COLUMNS)) == rows(want)
 
 
-def test_viewer_action_counts_with_bounded_dedup(spark, data_root, scratch):
-    from pyspark.sql import Window
-
-    actions = spark.read.parquet(f"{data_root}/odd/viewer_actions.parquet")
-    # Files arrive in ingestion order, each a contiguous stretch of time.
-    order = Window.orderBy("ingested_at", "action_id")
-    ranked = actions.withColumn("_r", F.row_number().over(order))
-    n = actions.count()
-    source = f"{scratch}/in"
-    for i in range(3):
-        chunk = ranked.where((F.col("_r") > i * n // 3) & (F.col("_r") <= (i + 1) * n // 3))
-        write_files(spark, chunk.drop("_r"), source, 1)
-    exact = jobs.run_viewer_action_counts(spark, source, f"{scratch}/exact")
-    bounded = jobs.run_viewer_action_counts(
-        spark, source, f"{scratch}/bounded", dedup_delay="30 days"
-    )
-    assert rows(bounded) == rows(exact)
-
-
 def test_clean_stream_stopped_while_running(spark, data_root, scratch):
     import time
 
