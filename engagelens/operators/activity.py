@@ -24,7 +24,7 @@ def viewer_activity_summary(viewers: DataFrame, actions: DataFrame) -> DataFrame
     distinct_actions = (
         actions.where(F.col("viewer_id").isNotNull())
         .select("action_id", "viewer_id", action_kind().alias("kind"))
-        .dropDuplicates(["action_id"])
+        .distinct()
     )
     counts = distinct_actions.groupBy("viewer_id").agg(
         F.count(F.lit(1)).alias("num_actions"),
@@ -48,7 +48,7 @@ def video_action_funnel(actions: DataFrame) -> DataFrame:
     distinct_actions = (
         actions.where(F.col("video_id").isNotNull())
         .select("action_id", "video_id", action_kind().alias("kind"))
-        .dropDuplicates(["action_id"])
+        .distinct()
     )
     counts = distinct_actions.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("num_actions"),

@@ -110,8 +110,7 @@ def fit_als(
     """Fit explicit-feedback ALS on ``user_id``, ``item_id``, ``rating`` rows.
 
     ``blocks`` sets the number of user and item blocks the factors are split into
-    (Spark's default of 10 unless given); large rating tables want more, so that
-    every block fits one task.
+    (the session's shuffle partitions unless given), so that every block fits one task.
     """
     # The indexes are used by the fit and again by every prediction and
     # recommendation; saving them once keeps those from rescanning the ratings.
@@ -129,8 +128,8 @@ def fit_als(
         ratingCol="rating",
         coldStartStrategy="drop",
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return FactorModel(als.fit(train), users, items)
 
 
