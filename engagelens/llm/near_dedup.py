@@ -217,9 +217,10 @@ def near_duplicates(
     sketches = nodes.select("id", F.struct("n", "sketch").alias("own"))
     members = saved(members.select("id", "head").distinct().join(sketches, "id"), "candidates")
     pairs = members.join(sketches.toDF("head", "first"), "head").where(_near("own", "first"))
-    pairs = pairs.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    pairs = saved(pairs.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), "pairs")
 
-    candidates = members.select("id").union(members.select("head")).distinct()
+    # Written out, the keys have a known size: while they are few, no text is shuffled.
+    candidates = saved(members.select("id").union(members.select("head")).distinct(), "candidate-keys")
     sets = rows.join(candidates, "id", "left_semi").mapInArrow(
         _shingler(shingle), f"id {kind}, shingles array<long>"
     )
@@ -235,7 +236,7 @@ def near_duplicates(
     split = placed.groupBy("head").agg(F.max("apart").alias("any"), F.count("*").alias("others"))
     split = split.where(F.col("any") & (F.col("others") > 1)).select("head")
     placed = saved(placed.join(split, "head"), "placed")
-    more = saved(_linked(_rest(placed, sets), sets), "links")
+    more = saved(_linked(saved(_rest(placed, sets), "pairs"), sets), "links")
     if not more.isEmpty():
         reached = components(links.union(more))
 
