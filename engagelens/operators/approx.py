@@ -1,8 +1,4 @@
-"""Approximate aggregates: quantiles and distinct counts with bounded state.
-
-Both are sketches Spark merges across partitions (a quantile summary and
-HyperLogLog++), so memory per group stays fixed however many rows a group has.
-"""
+"""Aggregates whose answer may be approximate: quantiles and distinct counts per group."""
 
 from __future__ import annotations
 
@@ -17,7 +13,8 @@ def engagement_rate_quantiles(
 ) -> DataFrame:
     """Per category: rows and approximate p50, p90 and p99 of the engagement rate.
 
-    ``accuracy`` bounds the rank error at ``n / accuracy`` rows.
+    ``accuracy`` bounds the rank error at ``n / accuracy`` rows. Spark merges the
+    quantile summaries of all partitions, so a category of any size takes bounded memory.
     """
     q = F.percentile_approx("engagement_rate", list(QUANTILES), accuracy)
     return (
@@ -33,9 +30,14 @@ def engagement_rate_quantiles(
     )
 
 
-def approx_distinct_videos_per_channel(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per channel: exact rows and an estimate of distinct videos (relative sd ``rsd``)."""
-    return clean.groupBy("channel_title").agg(
-        F.count(F.lit(1)).alias("num_rows"),
-        F.approx_count_distinct("video_id", rsd).alias("approx_videos"),
+def approx_distinct_videos_per_channel(clean: DataFrame) -> DataFrame:
+    """Per channel: rows and distinct videos.
+
+    Most channels have few videos, where a sketch per channel and partition is far
+    larger than the videos themselves. Counting per (channel, video) and then per
+    channel moves less, spreads a large channel over many tasks, and is exact.
+    """
+    videos = clean.groupBy("channel_title", "video_id").agg(F.count(F.lit(1)).alias("n"))
+    return videos.groupBy("channel_title").agg(
+        F.sum("n").alias("num_rows"), F.count("video_id").alias("approx_videos")
     )

@@ -49,25 +49,13 @@ def count_rows(clean: DataFrame, floor: int = MIN_VIEWS) -> DataFrame:
 def duplicate_rows(df: DataFrame, report=("video_id", "trending_date", "title")) -> DataFrame:
     """Distinct rows delivered two or more times, with their number of copies.
 
-    Rows are copies when every column is equal, a null equal to a null. Grouping
-    whole rows would shuffle every row in full, long texts included, although few
-    are repeated. So the rows are first counted by a 64-bit hash of all columns,
-    which moves eight bytes per row after partial aggregation; only rows whose hash
-    occurs twice or more are kept, by a semi join that adaptive execution
-    broadcasts when that set is small; and only those candidates are grouped by
-    their full content, which also separates rows whose hashes collide.
+    Rows are copies when every column is equal, a null equal to a null. Long texts are
+    not shuffled: a row is counted under its ``report`` columns and a 256-bit hash of
+    all its columns as text, in one pass with partial aggregation.
     """
-    cols = df.columns
-    hashed = df.withColumn("_h", F.xxhash64(*cols))
-    repeated = (
-        hashed.groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_h")
-    )
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    values = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
     return (
-        candidates.groupBy(*cols)
+        df.groupBy(*report, F.sha2(values, 256).alias("row_hash"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*report, "copies")

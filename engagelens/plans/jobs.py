@@ -59,27 +59,14 @@ def _counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def run_engagement_report(
-    spark: SparkSession, raw: DataFrame, out_dir: str, single_file_keywords: bool = True
-) -> JobRun:
-    """Clean, filter and enrich an export once, then write the table and five reports.
+#: All columns that the five reports read.
+REPORT_COLUMNS = (*reports.TOP_VIDEO_COLUMNS, "category_name", "publish_hour")
 
-    The enriched rows are written once, as the Parquet table ``cleaned``, and that
-    written copy is the one every report reads: each report scans only its own
-    columns from it, nothing is recomputed from the raw export, and the copy
-    survives lost executors where cached blocks would not. Reports are headed CSV
-    folders with one file each, sorted in their report order. Every output replaces
-    earlier output in ``out_dir``. The returned table has the row count of each
-    output, read back.
 
-    Four reports are bounded (categories, hours, top 100, top 50). The keyword
-    report holds every distinct keyword, so it grows with the vocabulary; a one-file
-    folder puts it through one writer task. ``single_file_keywords=False`` writes it
-    instead as globally sorted part files, whose file-name order is the report order.
-    """
-    table = f"{out_dir}/cleaned.parquet"
-    write_table(features.enrich_snapshots(cleaning.clean_snapshots(raw)), table)
-    kept = read_written(spark, table)
+def _write_reports(
+    kept: DataFrame, out_dir: str, single_file_keywords: bool = True
+) -> dict[str, DataFrame]:
+    """Write the five reports over ``kept`` as CSV folders in ``out_dir``; return them read back."""
     built = {
         "top_categories": (
             reports.top_categories(kept, ordered=False),
@@ -93,7 +80,7 @@ def run_engagement_report(
             keywords.keyword_ranking(),
         ),
     }
-    # The five writes are independent jobs over the written table; submitting them
+    # The five writes are independent jobs over the kept table; submitting them
     # from separate threads lets Spark's scheduler run them side by side.
     single = {name: True for name in built}
     single["trending_keywords"] = single_file_keywords
@@ -104,30 +91,49 @@ def run_engagement_report(
         ]
         for future in futures:
             future.result()
-    read_back = {
-        name: read_report(spark, f"{out_dir}/{name}.csv", report.schema)
+    return {
+        name: read_report(kept.sparkSession, f"{out_dir}/{name}.csv", report.schema)
         for name, (report, _) in built.items()
     }
+
+
+def run_engagement_report(
+    spark: SparkSession, raw: DataFrame, out_dir: str, single_file_keywords: bool = True
+) -> JobRun:
+    """Clean, filter and enrich an export once, then write the table and five reports.
+
+    The enriched rows are written once, as the Parquet table ``cleaned``, and that
+    written copy is the one every report reads: each report scans only its own
+    columns from it, nothing is recomputed from the raw export, and the copy
+    survives lost executors where cached blocks would not. Reports are headed CSV
+    folders with one file each, sorted in their report order. Every output replaces
+    earlier output in ``out_dir``. The returned table has the row count of each
+    output, read back.
+
+    Four reports are bounded (categories, hours, top 100, top 50). The keyword
+    report holds every distinct keyword, so it grows with the vocabulary; a one-file
+    folder puts it through one writer task. ``single_file_keywords=False`` writes it
+    instead as globally sorted part files, whose file-name order is the report order.
+    """
+    table = f"{out_dir}/cleaned.parquet"
+    write_table(features.enrich_snapshots(cleaning.clean_snapshots(raw)), table)
+    kept = read_written(spark, table)
+    read_back = _write_reports(kept, out_dir, single_file_keywords)
     read_back["cleaned"] = read_written(spark, table)
     return JobRun(_counts(read_back), {"out_dir": out_dir})
 
 
-def run_cached_reports(enriched: DataFrame) -> JobRun:
-    """Keep the enriched rows while every report is built from them, then release them.
+def run_cached_reports(enriched: DataFrame, out_dir: str) -> JobRun:
+    """Write the five reports from a kept copy of the enriched rows, then release it.
 
-    The five reports read the kept copy instead of the export; their row counts are
-    the job's report, computed in one pass over the copy. The copy is released when
-    the job ends, and the output is the enriched rows themselves, unchanged.
+    The copy has only the columns that the reports read, so texts such as descriptions
+    take no memory. Reports are CSV folders in ``out_dir``, as in
+    ``run_engagement_report``; the job reports their row counts. The output is the
+    enriched rows themselves, unchanged.
     """
-    with materialize.kept(enriched) as kept:
-        built = {
-            "top_categories": reports.top_categories(kept, ordered=False),
-            "best_hours": reports.best_hours(kept, ordered=False),
-            "top_videos": reports.top_videos(kept),
-            "top_channels": reports.top_channels(kept),
-            "trending_keywords": keywords.trending_keywords(kept, ordered=False),
-        }
-        counts = {r["output"]: r["num_rows"] for r in _counts(built).collect()}
+    with materialize.kept(enriched.select(*REPORT_COLUMNS)) as kept:
+        written = _write_reports(kept, out_dir)
+    counts = {r["output"]: r["num_rows"] for r in _counts(written).collect()}
     log.info("reports from the kept copy: %s", counts)
     return JobRun(enriched, counts)
 

@@ -36,12 +36,12 @@ def repartition_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows, kept (memory, spilling to disk) while the reports are built.
+    """Enriched rows, kept (memory, spilling to disk) while the reports are written.
 
     The reports read the kept copy, which is released when the job ends; the output
     is the enriched rows, unchanged.
     """
-    return run_cached_reports(enriched(spark, data_dir)).output
+    return run_cached_reports(enriched(spark, data_dir), run_dir(spark, "cached_reports")).output
 
 
 def checkpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from engagelens.operators import cleaning, features, keywords, quality, reports
 from engagelens.plans import jobs, layout
 from engagelens.schema import SNAPSHOT_COLUMNS
+from engagelens.sources.csv import read_report
 
 
 def raw(spark, data_root, folder="sf0.001"):
@@ -138,13 +140,27 @@ def test_reports_read_only_their_columns(spark, data_root, scratch):
     assert "ReadSchema: struct<views:bigint,engagement_rate:double,category_name:string>" in text
 
 
-def test_cached_reports_release_the_copy(spark, data_root):
+def test_report_files_hold_the_values_of_their_queries(spark, data_root, scratch):
     enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw(spark, data_root)))
-    run = jobs.run_cached_reports(enriched)
-    assert not run.output.is_cached
-    assert run.report["top_videos"] == 100
-    assert run.report["top_categories"] == reports.top_categories(enriched).count()
+    jobs.run_engagement_report(spark, raw(spark, data_root), f"{scratch}/written")
+    run = jobs.run_cached_reports(enriched, f"{scratch}/cached")
+    assert not enriched.select(*jobs.REPORT_COLUMNS).is_cached
     assert run.output.count() == enriched.count()
+    expected = {
+        "top_categories": reports.top_categories(enriched),
+        "best_hours": reports.best_hours(enriched),
+        "top_videos": reports.top_videos(enriched),
+        "top_channels": reports.top_channels(enriched),
+        "trending_keywords": keywords.trending_keywords(enriched),
+    }
+    for name, report in expected.items():
+        rows = report.collect()
+        assert run.report[name] == len(rows)
+        for folder in ("written", "cached"):
+            got = read_report(spark, f"{scratch}/{folder}/{name}.csv", report.schema).collect()
+            assert len(got) == len(rows)
+            for a, b in zip(got, rows, strict=True):
+                assert tuple(a) == pytest.approx(tuple(b)), name
 
 
 def test_replaced_export_is_materialized_again(spark, scratch):
