@@ -61,7 +61,7 @@ def video_action_funnel(actions: DataFrame) -> DataFrame:
 
 
 def country_code(col: str = "country"):
-    """Two-letter country code upper-cased and trimmed; empty or unknown (``??``) is null."""
+    """Two-letter country code, trimmed and upper-cased; any other text, such as ``??``, is null."""
     code = F.upper(F.trim(F.col(col)))
     return F.when(code.rlike(r"^[A-Z]{2}$"), code)
 
