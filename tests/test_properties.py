@@ -97,7 +97,8 @@ def test_skew_safe_plan_shapes(spark, data_root):
     left = plan_text(viewers.join_viewer_actions_left(spark, path))
     assert "LeftAnti" in left and "Inner" in left
     dups = plan_text(snapshots.duplicate_snapshot_report(spark, path))
-    assert "xxhash64" in dups and "LeftSemi" in dups
+    assert "partial_count" in dups and "Join" not in dups
+    assert dups.count("ReadSchema") == 1
     union = plan_text(regions.union_regional_exports(spark, path))
     assert "Exchange" not in union
 
