@@ -17,6 +17,8 @@ from engagelens.sources.tables import read_table
 MAX_RATIO = 0.1
 #: A line on fewer pages is never boilerplate, however small the site.
 MIN_PAGES = 5
+#: A page with a larger share of its words in boilerplate lines, in percent, is left whole.
+MAX_CUT = 50
 
 _WORD = r"[^\x20\x09-\x0D]"
 
@@ -25,6 +27,10 @@ def _with_words(lines: Column) -> Column:
     return F.filter(lines, lambda line: line.rlike(_WORD))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(f"{_WORD}+"))
+
+
 def boilerplate_lines(
     docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int
 ) -> DataFrame:
@@ -53,13 +59,15 @@ def drop_site_lines(
     text: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    max_cut: int = MAX_CUT,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of their texts, other columns unchanged.
 
     Lines are compared exactly; repeats within a page count once, repeated rows are
     pages of their own, and pages without a site form one site. Lines without a word
-    always stay. A page that would lose all its words is left whole: it is a copy of
-    other pages, not a template. Null and empty texts stay as they are.
+    always stay. A page that would lose more than ``max_cut`` percent of its words is
+    left whole: it is a copy or near copy of other pages, and what they share is their
+    content. Null and empty texts stay as they are.
     """
     common = saved(boilerplate_lines(docs, site, text, max_ratio, min_pages), "site-lines")
     names = docs.columns
@@ -68,9 +76,9 @@ def drop_site_lines(
     own, body = F.col(f"c{names.index(site)}"), F.col(f"c{names.index(text)}")
     lines = F.split(body, "\n")
     rest = F.filter(lines, lambda line: ~F.array_contains("common", F.xxhash64(line)) | ~line.rlike(_WORD))
-    cut = F.when(
-        F.col("common").isNotNull() & (F.size(_with_words(rest)) > 0), F.array_join(rest, "\n")
-    ).otherwise(body)
+    left = F.array_join(rest, "\n")
+    enough = 100 * _words(left) >= (100 - max_cut) * _words(body)
+    cut = F.when(F.col("common").isNotNull() & enough, left).otherwise(body)
     joined = pages.join(common.withColumnRenamed("site", "s"), own.eqNullSafe(F.col("s")), "left")
     return joined.select(
         *[

@@ -84,6 +84,16 @@ def test_site_lines(texts):
     assert (got[20], got[21], got[22]) == ("menu\nalone", None, "menu")
 
 
+def test_near_copies_keep_the_lines_they_share(texts):
+    shared = [prose(i, 12) for i in range(5)]
+    rows = [("\n".join([*shared, f"changed in copy {i}"]), "a") for i in range(20)]
+    rows += [(prose(100 + i), "a") for i in range(60)]
+    docs = texts(*rows)
+    whole = line_dedup.drop_site_lines(docs)
+    assert {r.doc_id: r.text for r in whole.collect()} == {i: text for i, (text, _) in enumerate(rows)}
+    assert near_dedup.keep_one_of_each(whole).count() == 61
+
+
 def test_mix_meets_its_targets(texts):
     rows = [(prose(i, 5 + i % 40), "abcd"[i % 4] if i % 9 else None) for i in range(600)] + [(None, "a"), ("", "e")]
     docs = texts(*rows)
