@@ -2,7 +2,8 @@
 
 The pages of a site that have a line, divided by all pages of the site, tell template
 text (menus, notices, licence lines) from content: the ratio is the same for a large
-and a small site, where a plain count is not.
+and a small site, where a plain count is not. Long lines do not recur by chance, so the
+ratio from which a line is boilerplate falls with the number of its words.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from engagelens.llm.storage import saved
 from engagelens.sources.tables import read_table
 
-#: Lines on a larger share of a site's pages are boilerplate.
+#: One-word lines on a larger share of a site's pages are boilerplate; for a line of n
+#: words an n-th of this share is enough.
 MAX_RATIO = 0.1
-#: A line on fewer pages is never boilerplate, however small the site.
+#: A line on fewer pages is boilerplate only if all pages of a smaller site have it.
 MIN_PAGES = 5
 #: A page with a larger share of its words in boilerplate lines, in percent, is left whole.
 MAX_CUT = 50
@@ -36,18 +38,19 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Per site the hashes of its boilerplate lines.
 
-    A site has at most ``1 / max_ratio`` times as many of them as a page has lines on
+    A site has at most ``1 / max_ratio`` times as many of them as a page has words on
     average, so each array stays small.
     """
     pages = docs.select(F.col(site).alias("site"), F.col(text).alias("text"))
-    lines = _with_words(F.split("text", "\n"))
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    counts = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").count()
+    lines = F.array_distinct(_with_words(F.split("text", "\n")))
+    lines = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), _words(line).alias("words")))
+    counts = pages.select("site", F.inline(lines)).groupBy("site", "line", "words").count()
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    frequent = counts.where(F.col("count") >= min_pages).alias("f")
+    frequent = counts.where("count > 1").alias("f")
+    least = F.least(F.lit(min_pages), F.col("pages"))
     return (
         frequent.join(totals.alias("t"), F.col("f.site").eqNullSafe(F.col("t.site")))
-        .where(F.col("count") > max_ratio * F.col("pages"))
+        .where((F.col("count") >= least) & (F.col("count") * F.col("words") > max_ratio * F.col("pages")))
         .groupBy("f.site")
         .agg(F.collect_list("line").alias("common"))
     )

@@ -94,6 +94,15 @@ def test_near_copies_keep_the_lines_they_share(texts):
     assert near_dedup.keep_one_of_each(whole).count() == 61
 
 
+def test_long_lines_and_small_sites_have_boilerplate_too(texts):
+    notice = prose(1, 20)
+    rows = [(prose(10 + i) + f"\nRead\n{notice}" * (i < 6), "big") for i in range(100)]
+    rows += [(f"menu\n{prose(200 + i)}" + "\ntwice" * (i < 2), "small") for i in range(3)] + [("menu\nalone", "one")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(texts(*rows)).collect()}
+    assert got[0] == f"{prose(10)}\nRead"
+    assert (got[100], got[103]) == (f"{prose(200)}\ntwice", "menu\nalone")
+
+
 def test_mix_meets_its_targets(texts):
     rows = [(prose(i, 5 + i % 40), "abcd"[i % 4] if i % 9 else None) for i in range(600)] + [(None, "a"), ("", "e")]
     docs = texts(*rows)
