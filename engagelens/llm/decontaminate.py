@@ -56,8 +56,11 @@ class Items:
             known, least = np.zeros(len(hashes), bool), self.shortest - 1
             at, pairs = words.windows(hashes, 2)
             known[at] = self.pairs[pairs >> np.uint64(64 - _FILTER_BITS)]
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
+        # A run ends with its text, whatever the next one begins with.
+        before, after = np.zeros(len(known) + 1, bool), np.zeros(len(known) + 1, bool)
+        before[1:], after[:-1] = known, known
+        before[words.first] = after[words.first] = False
+        starts, ends = np.flatnonzero(known & ~before[:-1]), np.flatnonzero(known & ~after[1:]) + 1
         long = ends - starts >= least
         extra = self.shortest > 1
         yield from zip(starts[long].tolist(), (ends[long] + extra).tolist(), strict=True)

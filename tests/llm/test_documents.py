@@ -77,6 +77,14 @@ def test_benchmark_passages(spark, texts):
     assert left == {1: rows[1][0], 3: None, 4: rows[4][0][: -len(item)]}
 
 
+def test_benchmark_passages_end_with_their_text(spark, texts):
+    item = prose(7, 30).split()
+    docs = texts((" ".join(item[:15]), "a"), (" ".join(item[15:]), "a"), ("say short", "a"), ("one more", "a"))
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "word"), (3, "short one")], "item_id int, text string")
+    got = decontaminate.benchmark_hits(docs.coalesce(1), bench).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in got} == {0: (15, ["1"]), 1: (15, ["1"]), 2: (0, []), 3: (0, [])}
+
+
 def test_site_lines(texts):
     rows = [(f"menu\npage {i}\n", "big") for i in range(20)] + [("menu\nalone", "small"), (None, None), ("menu", "big")]
     got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(texts(*rows)).collect()}
