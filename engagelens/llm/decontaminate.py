@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from engagelens.llm.automaton import SuffixAutomaton
 from engagelens.llm.storage import saved
@@ -86,15 +87,19 @@ def _words_of(texts: list[str | None]) -> Words:
     return find_words(np.frombuffer(b"".join(raw), np.uint8), bounds, ALPHANUMERIC)
 
 
+def _block_count(benchmark: DataFrame, text: str, block_words: int) -> int:
+    # A text has at most half as many words as characters, rounded up.
+    size = F.ceil(F.coalesce(F.length(text), F.lit(0)) / 2)
+    return max(1, -(-(benchmark.agg(F.sum(size)).first()[0] or 0) // block_words))
+
+
 def item_blocks(
     benchmark: DataFrame, item: str, text: str, window: int, block_words: int
 ) -> Iterator[Items]:
     """The benchmark in blocks of about ``block_words`` words; at least one, if only an empty one."""
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
-    # A text has at most half as many words as characters, rounded up.
-    size = F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 2)
-    blocks = -(-(rows.agg(F.sum(size)).first()[0] or 0) // block_words)
-    if blocks <= 1:
+    blocks = _block_count(rows, "text", block_words)
+    if blocks == 1:
         yield Items([tuple(x) for x in rows.collect()], window)
         return
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
@@ -185,6 +190,16 @@ def benchmark_hits(
     )
 
 
+def _without(text: str, words: Words, hit: np.ndarray) -> str:
+    """``text`` without those of its ``words`` that are ``hit``, and what lies between them."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+    raw, kept, at = text.encode(), [], 0
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        kept.append(raw[at : words.starts[a]])
+        at = words.ends[b - 1]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
 def clean_text(text: str, items: Items, max_coverage: int) -> str | None:
     """``text`` without benchmark passages, or null if they cover more than ``max_coverage`` percent.
 
@@ -203,12 +218,55 @@ def clean_text(text: str, items: Items, max_coverage: int) -> str | None:
         removed += int(hit.sum())
         if 100 * removed > max_coverage * total:
             return None
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-        raw, kept, at = text.encode(), [], 0
-        for a, b in zip(edges[::2], edges[1::2], strict=True):
-            kept.append(raw[at : words.starts[a]])
-            at = words.ends[b - 1]
-        text = b"".join([*kept, raw[at:]]).decode()
+        text = _without(text, words, hit)
+
+
+def _cutter(batches: Batches) -> Batches:
+    """Cuts the marked spans out of the texts and counts the words that this takes."""
+    for rows in batches:
+        texts, counts = [], []
+        for text, spans in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True):
+            words = _words_of([text])
+            hit = covered(len(words.starts), np.array(spans[::2]), np.array(spans[1::2]))
+            texts.append(_without(text, words, hit))
+            counts.append(int(hit.sum()))
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("row"), pa.array(texts, pa.string()), rows.column("n_words"), pa.array(counts, pa.int64())],
+            names=["row", "text", "n_words", "n_hit"],
+        )
+
+
+def _remove_blocks(
+    docs: DataFrame, text: str, blocks: Callable[[], Iterator[Items]], max_coverage: int
+) -> DataFrame:
+    """``docs`` without passages of any of the ``blocks``, as if they were one.
+
+    All blocks are searched before anything is cut. Texts that were cut are searched
+    again by all of them, until none has a passage left.
+    """
+    names = docs.columns
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    body = f"c{names.index(text)}"
+    others = [F.col(name) for name in plain.columns if name != body]
+    row = F.struct(*others, F.lit(0).cast("long").alias("removed")).alias("row")
+    left = plain.select(row, F.col(body).alias("text"))
+    base = StructType().add("row", left.schema["row"].dataType).add("text", StringType()).add("n_words", LongType())
+    marks = StructType([*base]).add("spans", ArrayType(LongType())).add("items", ArrayType(StringType()))
+    counts = StructType([*base]).add("n_hit", LongType())
+    done = None
+    while done is None or not left.isEmpty():
+        for k, items in enumerate(blocks()):
+            left = saved(left.mapInArrow(_marker("row", "text", items, k == 0), marks), "benchmark-hits")
+        clean = left.where("size(spans) = 0").select("row", "text")
+        done = clean if done is None else done.union(clean)
+        cut = left.where("size(spans) > 0").mapInArrow(_cutter, counts)
+        removed = F.col("row.removed") + F.col("n_hit")
+        # What earlier rounds took counts as well, out of the words that the text had at first.
+        cut = cut.where(100 * removed <= max_coverage * (F.col("row.removed") + F.col("n_words")))
+        left = saved(cut.select(F.col("row").withField("removed", removed).alias("row"), "text"), "without-benchmark")
+    return done.select(
+        *[(F.col("text") if name == text else F.col(f"row.c{i}")).alias(name) for i, name in enumerate(names)]
+    )
 
 
 def remove_benchmark(
@@ -224,7 +282,7 @@ def remove_benchmark(
     """``docs`` without benchmark passages, all columns as they were.
 
     Passages are cut out of their texts; a row with more than ``max_coverage`` percent
-    of its words in passages of one block of items goes. Rows without passages,
+    of its words in passages goes, however the benchmark is cut into blocks. Rows without passages,
     null texts included, stay exactly as they are.
     """
 
@@ -245,11 +303,12 @@ def remove_benchmark(
 
         return run
 
-    first = True
-    for items in item_blocks(benchmark, item, item_text, window, block_words):
-        docs = (docs if first else saved(docs, "without-benchmark")).mapInArrow(cleaner(items), docs.schema)
-        first = False
-    return docs
+    def blocks() -> Iterator[Items]:
+        return item_blocks(benchmark, item, item_text, window, block_words)
+
+    if _block_count(benchmark, item_text, block_words) > 1:
+        return _remove_blocks(docs, text, blocks, max_coverage)
+    return docs.mapInArrow(cleaner(next(blocks())), docs.schema)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,21 @@ def test_benchmark_passages_end_with_their_text(spark, texts):
     assert {r.doc_id: (r.n_hit, r["items"]) for r in got} == {0: (15, ["1"]), 1: (15, ["1"]), 2: (0, []), 3: (0, [])}
 
 
+def test_blocks_of_items_cut_like_one(spark, texts):
+    items = [prose(70 + i, 12) for i in range(4)]
+    a, b = items[0].split(), items[1].split()
+    bench = [*items, " ".join([*a[6:], *b[:6]])]
+    rows = [(f"{prose(1, 16)} {items[i]} {items[j]}", "a") for i in range(4) for j in range(i)]
+    rows += [(f"{prose(2)} {' '.join([*a, *b[:6]])} end", "a"), (None, "a"), (prose(3), "a")]
+    rows += [(f"{prose(4)} {' '.join(b[:5])} {items[i]} {' '.join(b[5:])} end", "a") for i in (0, 2, 3)]
+    bench = spark.createDataFrame(list(enumerate(bench)), "item_id int, text string")
+    for size in (decontaminate.BLOCK_WORDS, 60):
+        got = decontaminate.remove_benchmark(texts(*rows), bench, block_words=size)
+        assert got.columns == texts(*rows).columns
+        left = {r.doc_id: " ".join((r.text or "").split()) for r in got.collect()}
+        assert left == {6: f"{prose(2)} end", 7: "", 8: prose(3)} | {i: f"{prose(4)} end" for i in (9, 10, 11)}
+
+
 def test_site_lines(texts):
     rows = [(f"menu\npage {i}\n", "big") for i in range(20)] + [("menu\nalone", "small"), (None, None), ("menu", "big")]
     got = {r.doc_id: r.text for r in line_dedup.drop_site_lines(texts(*rows)).collect()}
