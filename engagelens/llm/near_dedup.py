@@ -255,10 +255,24 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, all columns unchanged."""
-    gone = near_duplicates(docs, key, text, shingle).where(~F.col("kept"))
-    gone = saved(gone.select(F.col(key).alias("gone")), "duplicates")
-    return docs.join(gone, docs[key] == gone["gone"], "left_anti")
+    """One row of each group of near duplicates in ``docs``, and all others, columns unchanged.
+
+    The row with the smallest key stays; one without a key only if the group has no other.
+    Rows count one by one, so repeated rows are copies too, and texts that share a key
+    are not mistaken for each other.
+    """
+    names = docs.columns
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    # Written out, the numbers stay with their rows.
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    keys = rows.select("row", F.col(f"c{names.index(key)}").alias("key"))
+    groups = near_duplicates(rows, "row", f"c{names.index(text)}", shingle)
+    groups = saved(groups.select("row", "component_id").join(keys, "row"), "groups")
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    gone = saved(groups.select("row").join(first, "row", "left_anti"), "duplicates")
+    left = rows.join(gone, "row", "left_anti")
+    return left.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(names)])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,15 @@ def test_near_duplicates_equal_brute_force(texts):
     assert near_dedup.near_duplicates(texts().limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    twice, unnamed, shared, unique = (prose(i) for i in range(4))
+    rows = [(5, twice), (5, twice), (None, unnamed), (None, unnamed), (1, shared), (7, shared + " end"), (7, unique),
+            (None, twice), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in near_dedup.keep_one_of_each(docs).collect()]
+    assert Counter(got) == Counter([(5, twice), (None, unnamed), (1, shared), (7, unique), (8, None), (8, None)])
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
