@@ -14,7 +14,7 @@ goes on to a block of such leftovers, until a source has a single one.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagelens.llm.storage import saved
@@ -101,18 +101,21 @@ def mix_copies(
     max_repeats: int = MAX_REPEATS,
     seed: int = SEED,
     block_rows: int = BLOCK_ROWS,
+    order: Column | None = None,
 ) -> DataFrame:
     """For each row of ``docs`` how many ``copies`` the mix takes of it.
 
     Returns ``key``, ``source``, ``size`` (words), ``source_size``, ``target`` and
     ``copies``. Rows without a source form one source, which comes last in the order
     of names. Null, empty and wordless texts have size 0 and no copies. Repeated rows
-    are drawn row by row. Other columns are left out.
+    are drawn row by row. Draws depend on ``order``, a number for each row, which is a
+    hash of the key if not given. Other columns are left out.
     """
     sizes = docs.select(
         F.col(key).alias("key"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(_WORDS)), F.lit(0)).cast("long").alias("size"),
+        (F.xxhash64(key) if order is None else order).alias("order"),
     )
     sizes = saved(sizes, "document-sizes")
     targets = saved(source_targets(sizes, weights, max_repeats), "source-targets")
@@ -120,12 +123,11 @@ def mix_copies(
     rows = (
         sizes.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("key", "d.source", "size", "source_size", "target", "n", due.alias("due"))
+        .select("key", "d.source", "size", "source_size", "target", "n", "order", due.alias("due"))
         .withColumn("copies", F.floor(F.col("due") + _NEARLY))
         .withColumn("part", F.greatest(F.col("due") - F.col("copies"), F.lit(0.0)))
         .withColumn("part", F.when(F.col("part") > _NEARLY, F.col("part")).otherwise(0.0))
         .withColumn("blocks", F.ceil(F.col("n") / block_rows))
-        .withColumn("order", F.xxhash64("key"))
         .drop("n", "due")
     )
     done = rows.where("part = 0").drop("blocks", "order")
@@ -153,13 +155,19 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with ``copy`` counting from 1.
 
-    Rows that share a key are taken equally often, and rows with a null key are left out.
+    Each row is taken by itself, also if it has no key or shares it with others.
     """
-    copies = mix_copies(docs, key, source, text).where("copies > 0")
-    copies = copies.groupBy(F.col(key).alias("taken")).agg(F.max("copies").alias("times"))
-    joined = docs.join(copies, docs[key] == copies["taken"])
-    copy = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")
-    return joined.select(*[docs[name] for name in docs.columns if name != "copy"], copy)
+    names = docs.columns
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    # Written out, the numbers stay with their rows.
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    own, origin, body = (f"c{names.index(name)}" for name in (key, source, text))
+    # Unlike the numbers, keys and texts do not depend on how the rows are laid out.
+    order = F.when(F.col(own).isNull(), F.xxhash64(body)).otherwise(F.xxhash64(own))
+    copies = mix_copies(rows, "row", origin, body, order=order).where("copies > 0").select("row", "copies")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    kept = [F.col(f"c{i}").alias(name) for i, name in enumerate(names) if name != "copy"]
+    return rows.join(copies, "row").select(*kept, copy)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

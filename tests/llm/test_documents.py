@@ -150,3 +150,10 @@ def test_mix_meets_its_targets(texts):
         assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] + 1 for s in target)
     again = mixing.mix_copies(docs.repartition(5), block_rows=20).collect()
     assert {r.doc_id: r.copies for r in again} == {r.doc_id: r.copies for r in got}
+
+
+def test_mix_takes_rows_without_a_key(spark):
+    rows = [(i if i % 3 else None, prose(i), "a") for i in range(30)] + [(1, prose(50), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs).collect()
+    assert Counter(tuple(r) for r in got) == Counter((*row, 1) for row in rows)
