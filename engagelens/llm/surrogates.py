@@ -41,6 +41,11 @@ _TITLES = {
     "Госпожа": "f", "Κύριος": "m", "Κυρία": "f",
 }
 _NAME = re.compile(rf"\b({'|'.join(_TITLES)})\b\.? ((?:[^\W\d_a-zß-ÿ]\w+ ){{0,2}})([^\W\d_a-zß-ÿ][\w-]+)")
+#: Ranks that stand between a title and a surname, where a given name would.
+_RANKS = frozenset(
+    "President Vice Prime Minister Justice Judge Speaker Secretary Chairman Ambassador Doctor Professor Doktor "
+    "Präsident Richter Président Ministre Juge Docteur Professeur Presidente Ministro Juez Doctora Profesor".split()
+)
 _GIVEN = {
     "latin": {"m": "Adam Bruno Daniel Felix Hugo Jonas Leo Martin Oscar Simon".split(),
               "f": "Alma Clara Elena Emma Helen Julia Laura Maria Nora Sofia".split()},
@@ -57,13 +62,12 @@ _SYLLABLES = {
 
 
 class Entity(NamedTuple):
-    """A piece of personal data in a text; ``gender`` is that of a given name."""
+    """A piece of personal data in a text; given names are of kind ``given m`` or ``given f``."""
 
     start: int
     end: int
     kind: str
     value: str
-    gender: str = ""
 
 
 def _script(word: str) -> str:
@@ -72,6 +76,22 @@ def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"
 
 
+def _mentions(text: str, surnames: set[str], given: dict[str | tuple[str, str], str]) -> Iterator[Entity]:
+    """Names wherever they come up: later mentions without a title are the same person."""
+    known = sorted(surnames.union(x for x in given if isinstance(x, str)), reverse=True)
+    name = rf"(?:{'|'.join(map(re.escape, known))})(?!\w)"
+    for m in re.finditer(rf"(?<!\w){name}(?: {name})*", text):
+        at, words = m.start(), m[0].split(" ")
+        for i, word in enumerate(words, 1):
+            # A word that is both is a given name only in front of another name.
+            if word in given and (i < len(words) or word not in surnames):
+                kind = given.get((word, words[-1]), given[word])
+            else:
+                kind = "name"
+            yield Entity(at, at + len(word), kind, word)
+            at += len(word) + 1
+
+
 def find_entities(text: str) -> list[Entity]:
     """Personal data in ``text`` in order, without overlaps."""
     found: list[Entity] = []
@@ -80,17 +100,20 @@ def find_entities(text: str) -> list[Entity]:
         if "@" in text if kind == "email" else digits:
             found += [Entity(m.start(), m.end(), kind, m[0]) for m in pattern.finditer(text)]
     surnames: set[str] = set()
+    #: Kinds of given names, also by the surname that they came with.
+    given: dict[str | tuple[str, str], str] = {}
     for m in _NAME.finditer(text):
-        at = m.start(2)
-        for given in m[2].split():
-            found.append(Entity(at, at + len(given), "given", given, _TITLES[m[1]]))
-            at += len(given) + 1
+        at, kind = m.start(2), f"given {_TITLES[m[1]]}"
+        for name in m[2].split():
+            if name not in _RANKS:
+                found.append(Entity(at, at + len(name), kind, name))
+                given.setdefault(name, kind)
+                given.setdefault((name, m[3]), kind)
+            at += len(name) + 1
         surnames.add(m[3])
     if surnames:
-        # Later mentions without a title are the same person.
-        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(surnames, reverse=True)))})(?!\w)")
-        found += [Entity(m.start(), m.end(), "name", m[0]) for m in again.finditer(text)]
-    order = {kind: i for i, kind in enumerate(("email", "ip", "phone", "card", "given", "name"))}
+        found += _mentions(text, surnames, given)
+    order = {kind: i for i, kind in enumerate((*_PATTERNS, "given m", "given f", "name"))}
     kept: list[Entity] = []
     for entity in sorted(found, key=lambda x: (x.start, order[x.kind], -x.end)):
         if not kept or entity.start >= kept[-1].end:
@@ -122,7 +145,7 @@ def _valid_card(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(x), 10)) for x in even)) % 10 == 0
 
 
-def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: str = "") -> str:
+def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of ``value`` at this ``attempt``; never the value itself."""
     draw = _random(key, kind, value, attempt)
     while True:
@@ -141,8 +164,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: str =
             wanted = _valid_card(re.sub(r"\D", "", value))
             ends = (new[:-1] + str(x) for x in range(10))
             new = next(x for x in ends if _valid_card(re.sub(r"\D", "", x)) == wanted)
-        elif kind == "given":
-            new = str(draw.choice(_GIVEN[_script(value)][gender]))
+        elif kind.startswith("given"):
+            # Later attempts make double names, so there is always a free one.
+            new = "-".join(draw.choice(_GIVEN[_script(value)][kind[-1]], 1 + attempt))
         else:
             # Later attempts make longer names, so there is always a free one.
             new = "".join(draw.choice(_SYLLABLES[_script(value)], 3 + attempt)).capitalize()
@@ -155,8 +179,8 @@ def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]
     parts: list[str] = []
     counts: dict[str, int] = {}
     at = 0
-    for start, end, kind, value, gender in find_entities(text):
-        parts += text[at:start], surrogate(kind, value, key, attempts.get((kind, value), 0), gender)
+    for start, end, kind, value in find_entities(text):
+        parts += text[at:start], surrogate(kind, value, key, attempts.get((kind, value), 0))
         counts[kind] = counts.get(kind, 0) + 1
         at = end
     return "".join([*parts, text[at:]]), counts
@@ -171,7 +195,6 @@ def _found(batches: Batches) -> Batches:
             (key.as_py(), kind, value)
             for key, text in zip(rows.column("key"), rows.column("text"), strict=True)
             for kind, value in {(x.kind, x.value) for x in find_entities(text.as_py() or "")}
-            if kind != "given"
         ]
         types = rows.schema.field("key").type, pa.string(), pa.string()
         columns = [pa.array([x[i] for x in found], types[i]) for i in range(3)]
@@ -234,7 +257,9 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
 
     ``secret`` keys the replacements: without it nobody can link them to the values.
     Mail and network addresses, phone and card numbers are found anywhere, names after
-    a title and wherever the same surname comes up again in the text. Null texts stay
+    a title and wherever the same given name or surname comes up again in the text. Different
+    given names get different replacements, and so do surnames, so whole names never
+    become the same. Null texts stay
     null and texts without personal data stay exactly as they are. Repeated rows and null keys are
     treated row by row. Other columns are left out.
     """
