@@ -94,7 +94,7 @@ def text_lines(page: str) -> list[Line]:
         elif name not in VOID and not token[3].endswith("/"):
             stack.append((name, skipped, article))
             skipped = skipped or name in SKIPPED or _set_aside(token[3])
-            article = article or name in ("article", "main")
+            article = article or name == "article"
             if name in RAW:
                 end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
                 at = end.start() if end else len(page)
