@@ -94,8 +94,8 @@ def publish_day(ts) -> Column:
 
 
 def engagement(likes="likes", comments="comment_count") -> Column:
-    """Engagement of a snapshot: likes plus comments; dislikes play no part."""
-    return _col(likes) + _col(comments)
+    """Engagement of a snapshot: likes plus comments, null beyond bigint; dislikes play no part."""
+    return F.try_add(_col(likes), _col(comments))
 
 
 def rate(num, den) -> Column:

@@ -1,8 +1,8 @@
-"""Per-viewer activity counts."""
+"""What viewers do: counts, visits and how many come back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Kinds of viewer action counted in their own column.
@@ -195,3 +195,79 @@ def video_country_reach(viewers: DataFrame, actions: DataFrame) -> DataFrame:
         F.col("top.c").alias("top_country"),
         (-F.col("top.k")).alias("top_country_viewers"),
     )
+
+
+def viewer_sessions(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each viewer's visits: runs of actions with no pause longer than ``gap_minutes``.
+
+    Redelivered actions count once, those without a viewer not at all. Pauses are first
+    looked for within each hour of a viewer, where only a few pieces of visits can start.
+    Then the pieces of a viewer are joined up, so the actions of a very busy viewer
+    are never sorted by one task. A visit may last any time and cross midnight.
+    """
+    pause = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    distinct = (
+        actions.where(F.col("viewer_id").isNotNull())
+        .select("action_id", "viewer_id", "video_id", "action_ts")
+        .dropDuplicates(["action_id"])
+        .withColumn("hour", F.date_trunc("hour", "action_ts"))
+    )
+    within = Window.partitionBy("viewer_id", "hour").orderBy("action_ts")
+    starts = F.col("action_ts") > F.lag("action_ts").over(within) + pause
+    per_video = (
+        distinct.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
+        .withColumn("piece", F.sum("starts").over(within))
+        .groupBy("viewer_id", "hour", "piece", "video_id")
+        .agg(
+            F.min("action_ts").alias("first"),
+            F.max("action_ts").alias("last"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    pieces = per_video.groupBy("viewer_id", "hour", "piece").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    in_order = Window.partitionBy("viewer_id").orderBy("first")
+    before = F.lag("last").over(in_order)
+    opens = F.when(before.isNull() | (F.col("first") > before + pause), F.col("first"))
+    visits = pieces.withColumn("opens", opens).select(
+        "viewer_id",
+        "hour",
+        "piece",
+        F.last("opens", ignorenulls=True).over(in_order).alias("session_start"),
+    )
+    in_visit = per_video.join(visits, ["viewer_id", "hour", "piece"])
+    per_visit_video = in_visit.groupBy("viewer_id", "session_start", "video_id").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n")
+    )
+    return per_visit_video.groupBy("viewer_id", "session_start").agg(
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("num_actions"),
+        F.count("video_id").alias("num_videos"),
+    )
+
+
+def viewer_retention(actions: DataFrame) -> DataFrame:
+    """Of the viewers who first acted in a month, how many acted in it and each later month.
+
+    A viewer is reduced to the set of months with any action, a partial aggregation whose
+    result is as small as the calendar, so repeated and late rows change nothing.
+    """
+    month = F.trunc(F.to_date("action_ts"), "month")
+    active = F.collect_set(month).alias("months")
+    viewers = actions.where(F.col("viewer_id").isNotNull()).groupBy("viewer_id").agg(active)
+    active = viewers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("m"))
+    since = F.months_between("m", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_viewers")
+    )
+    # Everyone in a cohort is active in its first month.
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("active_viewers")))
+    counts = counts.withColumn("cohort_viewers", cohort.over(Window.partitionBy("cohort_month")))
+    return counts.select(
+        "cohort_month",
+        "months_since",
+        "cohort_viewers",
+        "active_viewers",
+        (F.col("active_viewers") / F.col("cohort_viewers")).alias("retention"),
+    )

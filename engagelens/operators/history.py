@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagelens.functions.parsing import parse_trending_day
+from engagelens.functions.parsing import engagement, parse_trending_day
 from engagelens.operators.cleaning import MIN_VIEWS
 
 LATEST_COLUMNS = (
@@ -152,11 +152,11 @@ def channel_stats_dedup(clean: DataFrame, floor: int = MIN_VIEWS) -> DataFrame:
     Only videos whose latest snapshot has at least ``floor`` views count.
     """
     latest = latest_snapshot_per_video(clean).where(F.col("views") >= F.lit(floor))
-    eng = F.col("likes") + F.col("comment_count")
+    eng = engagement()
     return latest.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("num_videos"),
-        F.sum("views").alias("total_views"),
-        F.sum(eng).alias("total_engagement"),
+        F.try_sum("views").alias("total_views"),
+        F.try_sum(eng).alias("total_engagement"),
         F.avg(eng / F.col("views")).alias("avg_engagement_rate"),
     )
 

@@ -48,7 +48,7 @@ def engagement_by_region(union_clean: DataFrame) -> DataFrame:
     enriched = enrich_snapshots(union_clean)
     return enriched.groupBy("region").agg(
         F.avg("engagement_rate").alias("avg_engagement_rate"),
-        F.sum("views").alias("total_views"),
+        F.try_sum("views").alias("total_views"),
         F.count(F.lit(1)).alias("num_records"),
     )
 

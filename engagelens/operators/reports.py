@@ -4,7 +4,8 @@ Every report is a ``groupBy`` with built-in aggregates, which Spark runs as a
 partial aggregation before the shuffle and a final one after it, so a hot channel or
 category is combined on the map side and never lands whole in one task. Averages
 are means of per-row rates, not ratios of sums. Counts and sums add up every daily
-snapshot, as the rows are snapshots, not videos.
+snapshot, as the rows are snapshots, not videos. A sum beyond bigint is null; it does
+not end the job.
 
 Rankings break ties by their group key (ascending, nulls last) so a top-k holds the
 same rows under any partitioning. A ``limit`` right after ``orderBy`` runs as a
@@ -37,7 +38,7 @@ def top_categories(enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Per category: mean engagement rate, total views and rows; highest rate first."""
     agg = enriched.groupBy("category_name").agg(
         _mean_rate(),
-        F.sum("views").alias("total_views"),
+        F.try_sum("views").alias("total_views"),
         F.count(F.lit(1)).alias("num_records"),
     )
     return agg.orderBy(*category_ranking()) if ordered else agg
@@ -61,8 +62,8 @@ def channel_stats(enriched: DataFrame) -> DataFrame:
     the cumulative counters of every daily snapshot.
     """
     return enriched.groupBy("channel_title").agg(
-        F.sum("views").alias("total_views"),
-        F.sum("engagement").alias("total_engagement"),
+        F.try_sum("views").alias("total_views"),
+        F.try_sum("engagement").alias("total_engagement"),
         _mean_rate(),
         F.count(F.lit(1)).alias("num_videos"),
     )
@@ -106,7 +107,7 @@ def publish_day_report(enriched: DataFrame) -> DataFrame:
     """Per publish weekday (null one group): mean rate, total views and rows."""
     return enriched.groupBy("publish_day").agg(
         _mean_rate(),
-        F.sum("views").alias("total_views"),
+        F.try_sum("views").alias("total_views"),
         F.count(F.lit(1)).alias("num_records"),
     )
 
@@ -141,7 +142,7 @@ def top_per_group(
 def channel_rank_per_category(enriched: DataFrame, k: int = 10) -> DataFrame:
     """Within every category, the ``k`` channels with most total engagement."""
     per_channel = enriched.groupBy("category_name", "channel_title").agg(
-        F.sum("engagement").alias("total_engagement"),
+        F.try_sum("engagement").alias("total_engagement"),
         F.count(F.lit(1)).alias("num_rows"),
     )
     ranked = top_per_group(
@@ -163,9 +164,9 @@ def category_share_of_views(enriched_dated: DataFrame) -> DataFrame:
     rows, after the views are summed with partial aggregation.
     """
     per_category = enriched_dated.groupBy("trending_day", "category_name").agg(
-        F.sum("views").alias("views")
+        F.try_sum("views").alias("views")
     )
-    day_total = F.sum("views").over(Window.partitionBy("trending_day"))
+    day_total = F.try_sum("views").over(Window.partitionBy("trending_day"))
     return per_category.select(
         "trending_day",
         "category_name",
@@ -182,11 +183,11 @@ def like_share_by_category(enriched: DataFrame) -> DataFrame:
     null when both sums are zero. One partial aggregation.
     """
     sums = enriched.groupBy("category_name").agg(
-        F.sum("likes").alias("likes"),
-        F.sum("dislikes").alias("dislikes"),
+        F.try_sum("likes").alias("likes"),
+        F.try_sum("dislikes").alias("dislikes"),
         F.count(F.lit(1)).alias("num_records"),
     )
-    votes = F.col("likes") + F.col("dislikes")
+    votes = F.try_add("likes", "dislikes")
     return sums.select(
         "category_name",
         "likes",
@@ -232,7 +233,7 @@ def weekly_category_engagement(enriched_dated: DataFrame) -> DataFrame:
     week = F.to_date(F.date_trunc("week", F.col("trending_day")))
     return enriched_dated.groupBy(week.alias("week_start"), "category_name").agg(
         F.count(F.lit(1)).alias("num_records"),
-        F.sum("views").alias("total_views"),
+        F.try_sum("views").alias("total_views"),
         _mean_rate(),
     )
 

@@ -20,6 +20,8 @@ from engagelens import __version__
 from engagelens.operators import (
     cleaning,
     features,
+    forecast,
+    history,
     joins,
     keywords,
     materialize,
@@ -28,7 +30,7 @@ from engagelens.operators import (
     reports,
     sampling,
 )
-from engagelens.plans.snapshots import raw_snapshots
+from engagelens.plans.snapshots import enriched, raw_snapshots
 from engagelens.plans.sql import publish_time_sql, trending_day_sql, with_enriched
 from engagelens.runtime import run_dir, stable_dir
 from engagelens.sources.csv import read_report, write_report
@@ -249,6 +251,28 @@ def als_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_als_recommendation(read_table(spark, data_dir, "video_ratings")).output
 
 
+def run_views_forecast(dated: DataFrame) -> JobRun:
+    """Fit on the earlier days; predict the next day's views for the last fifth of the days.
+
+    The error is reported beside that of predicting unchanged views.
+    """
+    with materialize.kept(forecast.growth_cases(dated)) as cases:
+        train, test = forecast.train_and_test(cases)
+        if test.isEmpty():
+            return JobRun(test.withColumn("predicted_views", F.lit(0.0)), {"n": 0})
+        predicted = materialize.checkpoint(forecast.forecast_views(train, test))
+    report = forecast.forecast_errors(predicted).first().asDict()
+    log.info("forecast error %(error).4f, unchanged views %(error_unchanged).4f (%(n)d cases)", report)
+    return JobRun(predicted, report)
+
+
+def views_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's views predicted one day ahead, for the last fifth of the days."""
+    dated = history.with_trending_day(enriched(spark, data_dir))
+    run = run_views_forecast(dated)
+    return run.output.select("video_id", "trending_day", "next_views", "predicted_views")
+
+
 def run_validation(raw: DataFrame, out_dir: str) -> JobRun:
     """Validate raw rows; write valid ones cleaned and quarantine the rest with reasons.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.operators import approx, history, reports
+from engagelens.operators import approx, history, reports, timeline
 from engagelens.plans.snapshots import clean, enriched
 from engagelens.plans.sql import trending_day_sql, with_clean, with_enriched
 
@@ -376,3 +376,40 @@ FROM (
         FROM clean WHERE publish_time IS NOT NULL)
 ) GROUP BY channel_title"""
 )
+
+
+# Each video's state on each dated day: of several rows, the one that counts as the latest.
+DAILY_STATES_SQL = with_clean(
+    f"""SELECT * FROM (SELECT *, {trending_day_sql()} AS trending_day FROM clean)
+WHERE trending_day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id, trending_day ORDER BY views DESC, likes DESC,
+  comment_count DESC, title ASC NULLS LAST, channel_title ASC NULLS LAST,
+  category_id ASC NULLS LAST, publish_time ASC NULLS LAST, dislikes ASC NULLS LAST) = 1"""
+)
+
+
+def video_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each video carried which title, channel name and category."""
+    return timeline.video_history(clean(spark, data_dir))
+
+
+VIDEO_HISTORY_SQL = f"""
+WITH marked AS (
+  SELECT video_id, trending_day, title, channel_title, category_id,
+         CASE WHEN row_number() OVER w = 1
+                OR title IS DISTINCT FROM lag(title) OVER w
+                OR channel_title IS DISTINCT FROM lag(channel_title) OVER w
+                OR category_id IS DISTINCT FROM lag(category_id) OVER w THEN 1 ELSE 0 END AS opens
+  FROM ({DAILY_STATES_SQL}) WINDOW w AS (PARTITION BY video_id ORDER BY trending_day)
+),
+numbered AS (
+  SELECT *, CAST(sum(opens) OVER (PARTITION BY video_id ORDER BY trending_day) AS INTEGER) AS version
+  FROM marked
+)
+SELECT video_id, version, first(title) AS title, first(channel_title) AS channel_title,
+       first(category_id) AS category_id, min(trending_day) AS valid_from,
+       CAST(lead(min(trending_day)) OVER (PARTITION BY video_id ORDER BY version)
+            - INTERVAL 1 DAY AS DATE) AS valid_to,
+       count(*) AS num_days
+FROM numbered GROUP BY video_id, version
+"""

@@ -95,6 +95,7 @@ def with_clean(body: str) -> str:
     return f"WITH clean AS ({CLEAN_SNAPSHOTS_SQL})\n{body}"
 
 
-def with_enriched(body: str) -> str:
-    """A query over ``enriched`` (enriched snapshots)."""
-    return f"WITH enriched AS ({ENRICHED_SNAPSHOTS_SQL})\n{body}"
+def with_enriched(body: str, **steps: str) -> str:
+    """A query over ``enriched`` (enriched snapshots) and named ``steps`` that build on it."""
+    more = "".join(f",\n{name} AS ({sql})" for name, sql in steps.items())
+    return f"WITH enriched AS ({ENRICHED_SNAPSHOTS_SQL}){more}\n{body}"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.operators import activity, joins
+from engagelens.operators import activity, joins, timeline
+from engagelens.plans.reports import DAILY_STATES_SQL
+from engagelens.plans.snapshots import clean
 from engagelens.sources.tables import read_table
 
 
@@ -197,3 +199,63 @@ SELECT video_id, CAST(sum(n) AS BIGINT) AS num_viewers, count(country) AS num_co
        max(n) FILTER (WHERE country IS NOT NULL) AS top_country_viewers
 FROM per_country GROUP BY video_id
 """
+
+
+def actions_with_video_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct action with its video's last snapshot from before that day."""
+    return timeline.actions_with_video_state(actions(spark, data_dir), clean(spark, data_dir))
+
+
+ACTIONS_WITH_VIDEO_STATE_SQL = f"""
+WITH states AS ({DAILY_STATES_SQL}),
+acts AS (SELECT DISTINCT action_id, viewer_id, video_id, action_ts FROM viewer_actions)
+SELECT a.action_id, a.viewer_id, a.video_id, a.action_ts, s.trending_day AS snapshot_day,
+       s.category_id, s.views, s.likes, s.comment_count,
+       CAST(CAST(a.action_ts AS DATE) - s.trending_day AS INTEGER) AS days_old
+FROM acts a LEFT JOIN states s ON s.video_id = a.video_id
+  AND s.trending_day = (SELECT max(t.trending_day) FROM states t
+                        WHERE t.video_id = a.video_id AND t.trending_day < CAST(a.action_ts AS DATE))
+"""
+
+
+def viewer_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's visits: runs of actions with no pause of more than 30 minutes."""
+    return activity.viewer_sessions(actions(spark, data_dir))
+
+
+VIEWER_SESSIONS_SQL = """
+WITH acts AS (
+  SELECT DISTINCT action_id, viewer_id, video_id, action_ts FROM viewer_actions
+  WHERE viewer_id IS NOT NULL
+),
+marked AS (
+  SELECT *, CASE WHEN action_ts > lag(action_ts) OVER w + INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS opens
+  FROM acts WINDOW w AS (PARTITION BY viewer_id ORDER BY action_ts, action_id)
+),
+visits AS (
+  SELECT *, sum(opens) OVER (PARTITION BY viewer_id ORDER BY action_ts, action_id) AS visit FROM marked
+)
+SELECT viewer_id, min(action_ts) AS session_start, max(action_ts) AS session_end,
+       count(*) AS num_actions, count(DISTINCT video_id) AS num_videos
+FROM visits GROUP BY viewer_id, visit
+"""
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers by the month of their first action, and how many act in each later month."""
+    return activity.viewer_retention(actions(spark, data_dir))
+
+
+VIEWER_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT viewer_id, CAST(date_trunc('month', action_ts) AS DATE) AS month
+  FROM viewer_actions WHERE viewer_id IS NOT NULL
+),
+cohorts AS (SELECT viewer_id, min(month) AS cohort_month FROM months GROUP BY viewer_id),
+sizes AS (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+       any_value(s.n) AS cohort_viewers, count(*) AS active_viewers,
+       count(*) / any_value(s.n) AS retention
+FROM months m JOIN cohorts c USING (viewer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2
+"""

@@ -29,7 +29,7 @@ def category_report(raw_stream: DataFrame) -> DataFrame:
     enriched = features.enrich_snapshots(cleaning.clean_snapshots(raw_stream))
     return enriched.groupBy("category_name").agg(
         F.avg("engagement_rate").alias("avg_engagement_rate"),
-        F.sum("views").alias("total_views"),
+        F.try_sum("views").alias("total_views"),
         F.count(F.lit(1)).alias("num_records"),
     )
 

@@ -745,3 +745,20 @@ def test_unified_sample_split_and_materialize(spark):
 def test_ranked_orders_ties_nulls_last(spark):
     df = spark.createDataFrame([("b", 2), (None, 2), ("a", 2), ("c", 5)], "k string, n int")
     assert [r.k for r in reports.ranked(df, "n", ["k"]).collect()] == ["c", "a", "b", None]
+
+
+def test_tags_keep_inner_quotes(spark):
+    from engagelens.functions.text import tag_list
+
+    texts = {
+        '"hotiti"|""best""': ["hotiti", '"best"'],
+        '"a"|""|"b c"|"A"': ["a", "b c", "A"],
+        "[none]": None,
+        "": [],
+        '"': [],
+        "plain|text": ["plain|text"],
+        None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "tags string")
+    got = {row.tags: row.list for row in df.select("tags", tag_list("tags").alias("list")).collect()}
+    assert got == texts
