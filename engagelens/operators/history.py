@@ -83,13 +83,12 @@ def latest_snapshot_per_video(clean: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Combine two latest-snapshot tables keyed by video, keeping the later snapshot.
+def merge_latest(latest: DataFrame) -> DataFrame:
+    """Merge latest-snapshot rows of several batches to one per video, keeping the later snapshot.
 
-    ``num_snapshots`` adds up, so the inputs must cover disjoint input rows.
+    ``num_snapshots`` adds up, so the batches must cover disjoint input rows.
     """
-    both = stored.select(*LATEST_COLUMNS).unionByName(arriving.select(*LATEST_COLUMNS))
-    picked = both.groupBy("video_id").agg(
+    picked = latest.groupBy("video_id").agg(
         F.min(F.struct(*latest_order_key())).alias("latest"),
         F.sum("num_snapshots").alias("num_snapshots"),
     )

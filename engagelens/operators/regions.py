@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagelens.operators.features import enrich_snapshots
+from engagelens.operators.history import with_trending_day
 from engagelens.operators.reports import top_per_group
 
 # Cleaned columns every export shares, in output order.
@@ -68,3 +69,48 @@ def top_videos_per_region(union_clean: DataFrame, k: int = 10) -> DataFrame:
         per_video, "region", [F.desc("max_views"), F.asc_nulls_last("video_id")], k
     )
     return ranked.select("region", "rank", "video_id", "max_views", "num_rows")
+
+
+# One row per export, region, video and day: the key, then the columns that decide between rows.
+DAILY_KEY = ("export", "region", "video_id", "trending_day")
+DAILY_COLUMNS = (
+    *DAILY_KEY,
+    "views",
+    "likes",
+    "comment_count",
+    "title",
+    "channel_title",
+    "category_id",
+    "publish_time",
+    "dislikes",
+    "comments_disabled",
+    "ratings_disabled",
+    "video_error_or_removed",
+    "tags",
+)
+
+
+def daily_rows(main_clean: DataFrame, regional_clean: DataFrame) -> DataFrame:
+    """All cleaned rows of both exports with their ``export``, ``region`` and ``trending_day``."""
+    none = F.lit(None).cast("string")
+    main = main_clean.withColumns({"export": F.lit("main"), "region": none})
+    regional = regional_clean.withColumns({"export": F.lit("regional"), "region": F.col("region_code")})
+    columns = ("trending_date", *DAILY_COLUMNS)
+    return with_trending_day(main).select(*columns).unionByName(
+        with_trending_day(regional).select(*columns)
+    )
+
+
+def best_per_day(rows: DataFrame) -> DataFrame:
+    """One row per export, region, video and trending day.
+
+    Larger views win, then larger likes and comment count, then the smallest value in each
+    remaining column in turn, nulls last. The same rows give the same result in any order
+    and however often they are merged.
+    """
+    values = DAILY_COLUMNS[len(DAILY_KEY) :]
+    larger = [(-F.col(c)).alias(f"k_{c}") for c in values[:3]]
+    smaller = [x for c in values[3:] for x in (F.col(c).isNull().alias(f"n_{c}"), F.col(c))]
+    best = F.min(F.struct(*larger, *smaller, *values[:3])).alias("best")
+    picked = rows.groupBy(*DAILY_KEY).agg(best)
+    return picked.select(*DAILY_KEY, *[F.col(f"best.{c}").alias(c) for c in values])

@@ -30,6 +30,23 @@ SNAPSHOT_COLUMNS = (
     "description",
 )
 
+# Column order of a regional export, which lacks some of the main one's.
+REGIONAL_COLUMNS = (
+    "video_id",
+    "trending_date",
+    "title",
+    "channel_title",
+    "category_id",
+    "publish_time",
+    "views",
+    "likes",
+    "dislikes",
+    "comment_count",
+    "comments_disabled",
+    "tags",
+    "region_code",
+)
+
 # Columns added by enrichment, in order.
 ENRICHED_COLUMNS = (
     "engagement",

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from engagelens.operators import activity, cleaning, features, history, keywords
+from engagelens.operators import activity, cleaning, features, history, keywords, regions
 from engagelens.operators.activity import action_kind
+from engagelens.operators.materialize import kept
+from engagelens.schema import REGIONAL_COLUMNS, text_schema
+from engagelens.sources.days import DayTable
 from engagelens.streaming import sinks
-from engagelens.streaming.sources import read_action_stream, read_snapshot_stream
+from engagelens.streaming.sources import read_action_stream, read_file_stream, read_snapshot_stream
 
 
 def category_report(raw_stream: DataFrame) -> DataFrame:
@@ -170,6 +173,42 @@ def run_viewer_action_counts(
     return sinks.current(spark, changelog, ["day", "kind"])
 
 
+def viewer_days(action_stream: DataFrame) -> DataFrame:
+    """Running distinct actions per event day and viewer (null without one).
+
+    Two states follow each other: every action id seen, so that a redelivery counts once
+    however late it comes, and one count for each viewer and day.
+    """
+    return (
+        action_stream.dropDuplicates(["action_id"])
+        .groupBy(F.to_date("action_ts").alias("day"), "viewer_id")
+        .agg(F.count(F.lit(1)).alias("num_actions"))
+    )
+
+
+def run_daily_active_viewers(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Process the arriving action files; return distinct actions and viewers per day.
+
+    A viewer is one row a day in the kept table, so both counts of a day add up from it.
+    """
+    changelog, checkpoint = _paths(work_dir, "daily_active_viewers")
+    keys = ["day", "viewer_id"]
+    stream = read_action_stream(spark, source, files_per_batch=files_per_batch)
+    query = sinks.start_update(
+        viewer_days(stream), changelog, checkpoint, keys=keys, compact_every=compact_every
+    )
+    _await(query)
+    return sinks.current(spark, changelog, keys).groupBy("day").agg(
+        F.sum("num_actions").alias("num_actions"), F.count("viewer_id").alias("num_viewers")
+    )
+
+
 def run_action_arrival_lag(
     spark: SparkSession,
     source: str,
@@ -236,42 +275,66 @@ def run_clean_stream(
 class LatestVideoMerge:
     """``foreachBatch`` merge of arriving snapshots into a latest-snapshot table.
 
-    Merging epoch ``n`` reads the table as of epoch ``n - 1``, folds in the batch's
-    latest row per video (a later snapshot replaces the stored one, an earlier one
-    is ignored, ``num_snapshots`` adds up) and writes the table as of epoch ``n``.
-    The table lives in two slots written in turn (epoch ``n`` goes to slot
-    ``n % 2``), each row tagged with its epoch, so storage stays at two copies.
-    Spark numbers micro-batches consecutively and replays an unfinished one with
-    the same number, and a replay reads the other, untouched slot: merging the same
-    epoch again gives the same table, and every input row is counted once.
+    Each batch adds its own latest row per video under its epoch, and leaves all other
+    files as they are; a replayed batch replaces its own rows. Reading merges the rows of a
+    video: the later snapshot wins and ``num_snapshots`` adds up, so every input row counts
+    once. The work of a batch grows with the batch, not with the table. Every
+    ``compact_every`` epochs, the merged table is written out to keep reads short.
     """
 
-    def __init__(self, target: str):
-        self.target = target.rstrip("/")
+    def __init__(self, target: str, compact_every: int = COMPACT_EVERY):
+        self.sink = sinks.ChangelogSink(target, history.merge_latest, compact_every)
 
-    def slot_path(self, epoch: int) -> str:
-        return f"{self.target}/slot={epoch % 2}"
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        self.sink(history.latest_snapshot_per_video(cleaning.clean_snapshots(batch)), epoch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The merged table: one row per video."""
+        return sinks.current(spark, self.sink.path, history.merge_latest)
+
+
+class DailyTableLoad:
+    """``foreachBatch`` load of cleaned export rows into a table partitioned by trending day.
 
-    def as_of(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        """The table as of ``epoch``, or None before the first one; a missing table is an error."""
-        if epoch < 0:
-            return None
-        slot = spark.read.parquet(self.slot_path(epoch))
-        return slot.where(F.col("_epoch") == F.lit(epoch)).drop("_epoch")
+    The table has one row per export, region, video and day; of several, the best by
+    ``regions.best_per_day``. Only the days of a batch are written again. Rows without
+    a readable day go to a folder of their own for each batch.
+    """
+
+    def __init__(self, target: str):
+        self.table = DayTable(f"{target}/days", "trending_day")
+        self.rejected = f"{target}/rejects"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        arriving = history.latest_snapshot_per_video(cleaning.clean_snapshots(batch))
-        stored = self.as_of(spark, epoch_id - 1)
-        merged = arriving if stored is None else history.merge_latest(stored, arriving)
-        tagged = merged.withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
-        tagged.write.mode("overwrite").parquet(self.slot_path(epoch_id))
+        undated = F.col("trending_day").isNull()
+        with kept(batch) as rows:
+            rows.where(undated).write.mode("overwrite").parquet(f"{self.rejected}/epoch={epoch_id}")
+            self.table.load(rows.where(~undated), epoch_id, regions.best_per_day)
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """All rows without a readable day, repeats included."""
+        return spark.read.parquet(self.rejected).drop("epoch")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest merged table, read from whichever slot holds the later epoch."""
-        slots = spark.read.parquet(self.target)
-        newest = slots.select(F.max("_epoch")).scalar()
-        return slots.where(F.col("_epoch") == newest).drop("_epoch", "slot")
+
+def run_daily_table_load(
+    spark: SparkSession, source: str, regional: str, work_dir: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Load the arriving files of the main and the regional export; return the table."""
+    base = f"{work_dir.rstrip('/')}/daily_table"
+    load = DailyTableLoad(base)
+    main = read_snapshot_stream(spark, source, files_per_batch=files_per_batch)
+    other = read_file_stream(
+        spark, regional, text_schema(REGIONAL_COLUMNS), files_per_batch=files_per_batch
+    )
+    rows = regions.daily_rows(cleaning.clean_snapshots(main), cleaning.clean_snapshots(other))
+    query = (
+        rows.writeStream.foreachBatch(load)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await(query)
+    return load.table.current(spark).select(*regions.DAILY_COLUMNS)
 
 
 def run_upsert_latest(
@@ -280,10 +343,11 @@ def run_upsert_latest(
     work_dir: str,
     files_per_batch: int = 1,
     fmt: str = "parquet",
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge the arriving export files into the latest-snapshot table; return it."""
     base = f"{work_dir.rstrip('/')}/latest_video_stats"
-    merge = LatestVideoMerge(f"{base}/table")
+    merge = LatestVideoMerge(f"{base}/table", compact_every)
     stream = read_snapshot_stream(spark, source, fmt, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -296,6 +360,7 @@ def run_upsert_latest(
 
 
 __all__ = [
+    "DailyTableLoad",
     "LatestVideoMerge",
     "category_report",
     "daily_trending_counts",
@@ -303,6 +368,8 @@ __all__ = [
     "run_action_arrival_lag",
     "run_category_report",
     "run_clean_stream",
+    "run_daily_active_viewers",
+    "run_daily_table_load",
     "run_daily_trending_counts",
     "run_keyword_counts",
     "run_upsert_latest",
@@ -310,4 +377,5 @@ __all__ = [
     "start_clean_stream",
     "trending_pairs",
     "viewer_action_counts",
+    "viewer_days",
 ]

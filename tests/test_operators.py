@@ -224,7 +224,7 @@ def test_merge_latest_equals_latest_of_union(spark):
     clean = cleaning.clean_snapshots(raw_rows(spark, rows))
     first = history.latest_snapshot_per_video(clean.where(F.col("views") % 2 == 0))
     second = history.latest_snapshot_per_video(clean.where(F.col("views") % 2 == 1))
-    merged = history.merge_latest(first, second).collect()
+    merged = history.merge_latest(first.unionByName(second)).collect()
     whole = history.latest_snapshot_per_video(clean).collect()
     assert merged == whole
 

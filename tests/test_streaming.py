@@ -157,3 +157,60 @@ def test_clean_stream_reads_csv_exports(spark, data_root, scratch):
     blank = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS]
     want = cleaning.clean_snapshots(raw.select(*blank))
     assert rows(table) == rows(want)
+
+
+def test_daily_active_viewers_stream_equals_batch(spark, data_root, scratch):
+    actions = spark.read.parquet(f"{data_root}/odd/viewer_actions.parquet")
+    want = actions.groupBy(F.to_date("action_ts").alias("day")).agg(
+        F.count_distinct("action_id").alias("num_actions"),
+        F.count_distinct("viewer_id").alias("num_viewers"),
+    )
+    source = f"{scratch}/in"
+    write_files(spark, actions.where("viewer_id % 2 = 0"), source, 2)
+    jobs.run_daily_active_viewers(spark, source, f"{scratch}/resumed", compact_every=2)
+    write_files(spark, actions.where("viewer_id % 2 = 0 is not true"), source, 2)
+    for work, files in (("resumed", 1), ("at-once", 3)):
+        got = jobs.run_daily_active_viewers(spark, source, f"{scratch}/{work}", files)
+        assert rows(got) == rows(want)
+
+
+def files_of(table):
+    return {
+        os.path.join(folder, name) for folder, _, names in os.walk(table) for name in names if name.startswith("part-")
+    }
+
+
+def test_daily_load_writes_only_its_days(spark, data_root, scratch):
+    from engagelens.operators import regions
+
+    main = cleaning.clean_snapshots(snapshots(spark, data_root))
+    other = cleaning.clean_snapshots(spark.read.parquet(f"{data_root}/odd/regional_snapshots.parquet"))
+    both = regions.daily_rows(main, other).where("trending_day is null or trending_day < '2025-12-01'")
+    late = both.where("trending_day = '2025-11-20' or (trending_day is null and views > 50000)")
+    load = jobs.DailyTableLoad(scratch)
+    load(both.exceptAll(late), 0)
+    before = files_of(load.table.path)
+    load(late, 1)
+    after = files_of(load.table.path)
+    assert before <= after
+    assert after - before and all("trending_day=2025-11-20" in name for name in after - before)
+
+    dated = both.where("trending_day is not null")
+    columns = regions.DAILY_COLUMNS
+    want = rows(regions.best_per_day(dated).select(*columns))
+    for again in (None, (late, 1), (late, 2), (both, 3)):
+        if again:
+            load(*again)
+        assert rows(load.table.current(spark).select(*columns)) == want
+    assert load.rejects(spark).where("views > 50000").count() > 0
+
+
+def test_best_row_of_a_day(spark):
+    from engagelens.operators.regions import DAILY_COLUMNS, best_per_day
+
+    schema = "export string, region string, video_id string, trending_day string, views long, likes long, comment_count long"
+    schema += ", title string" + "".join(f", {c} string" for c in DAILY_COLUMNS[8:])
+    key, rest = ("main", None, "v", "d"), ("x",) * 8
+    data = [(5, 9, 9, "a"), (7, 1, 1, None), (7, 1, 2, None), (7, 1, 2, "b"), (7, 1, 2, "a"), (7, 1, 2, "a")]
+    df = spark.createDataFrame([(*key, *row, *rest) for row in data], schema)
+    assert [tuple(row) for row in best_per_day(df).collect()] == [(*key, 7, 1, 2, "a", *rest)]
