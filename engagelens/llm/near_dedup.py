@@ -5,9 +5,10 @@ a second one, shifted by 0, 1, 2 and so on, gives one coordinate of the signatur
 shift, so two permutations do the work of hundreds. Documents that agree in a whole
 band of coordinates become candidates, and candidates are compared by their full sets.
 
-No step makes all pairs of a group. Equal sets are one node from the start. In each
-bucket of candidates every member is compared with the smallest one only; after that,
-just the members still apart from it are compared with the others.
+No step makes all pairs of a group of copies. Equal sets are one node from the start. In
+each bucket of candidates every member is compared with the smallest one, then with a few
+chosen ones; after that, just the members still apart from most of their bucket are
+compared with the others.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ SHINGLE = 5
 _SKETCH_BITS = 256
 _MAX_DIFFERENT = 58
 
+#: As many members of a bucket are compared with all others if its head is not like them.
+CHOSEN = 16
+
 #: Shingles in at most this many of the sets in question are rare.
 RARE = 100
 
@@ -142,12 +146,39 @@ def _enough(common: Column, x: Column, y: Column) -> Column:
     return 100 * common >= SIMILARITY * (x + y - common)
 
 
+def _placed(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """The members of buckets that are not yet all in one component.
+
+    For each ``head`` there are the members of its buckets (``id``), their size and sketch
+    (``own``), their component (``at``) and whether that is ``apart`` from the component that most
+    of them are in.
+    """
+    placed = members.join(reached.toDF("id", "at"), "id", "left")
+    placed = placed.select("id", "own", "head", F.coalesce("at", "id").alias("at"))
+    sizes = placed.groupBy("head", "at").agg(F.count("*").alias("size"))
+    most = F.max_by("at", F.struct("size", "at")).alias("most")
+    split = sizes.groupBy("head").agg(most, F.count("*").alias("n")).where("n > 1")
+    placed = placed.join(split.select("head", "most"), "head")
+    return placed.withColumn("apart", F.col("at") != F.col("most")).drop("most")
+
+
+def _with_chosen(placed: DataFrame) -> DataFrame:
+    """Pairs of members and a few chosen ones of their head, picked by hash from those apart.
+
+    If a third of the members are alike, all but one in 600 times one of them is chosen.
+    """
+    place = F.row_number().over(Window.partitionBy("head").orderBy(F.xxhash64("id"), "id"))
+    chosen = placed.where("apart").withColumn("place", place).where(F.col("place") <= CHOSEN)
+    chosen = chosen.select("head", F.col("id").alias("b"), F.col("own").alias("y"), F.col("at").alias("b_at"))
+    members = placed.select("head", F.col("id").alias("a"), F.col("own").alias("x"), "at")
+    pairs = members.join(chosen, "head").where((F.col("at") != F.col("b_at")) & _near("x", "y"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of bucket members in different components that may be linked.
+    """Pairs of members that are ``placed`` in different components and may be linked.
 
-    ``placed`` has for each ``head`` the members of its buckets (``id``), their size and
-    sketch (``own``), component (``at``) and whether that is ``apart`` from the head's. In a
-    large group of copies, a text with many changes of its own may be apart from
+    In a large group of copies, a text with many changes of its own may be apart from
     thousands that resemble it. What such texts can have in common is bounded by their
     frequent shingles, unless they share a rare one. Similar sets also agree in one of the
     rarest fifth of their shingles, so only those are looked up.
@@ -228,14 +259,14 @@ def near_duplicates(
     links = saved(_linked(pairs, sets), "links")
     reached = components(links)
 
-    # Members of a bucket that are still apart from its head may be linked to others in it.
-    placed = members.join(reached.toDF("id", "at"), "id", "left")
-    placed = placed.select("id", "own", "head", F.coalesce("at", "id").alias("at"))
-    placed = placed.join(reached.toDF("head", "head_at"), "head", "left")
-    placed = placed.withColumn("apart", F.col("at") != F.coalesce("head_at", "head"))
-    split = placed.groupBy("head").agg(F.max("apart").alias("any"), F.count("*").alias("others"))
-    split = split.where(F.col("any") & (F.col("others") > 1)).select("head")
-    placed = saved(placed.join(split, "head"), "placed")
+    # Others in a bucket may be alike although its head is not like any of them.
+    some = _with_chosen(_placed(members, reached))
+    more = saved(_linked(saved(some, "pairs"), sets), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        reached = components(links)
+    # The few that are still apart from most of their bucket are compared with all in it.
+    placed = saved(_placed(members, reached), "placed")
     more = saved(_linked(saved(_rest(placed, sets), "pairs"), sets), "links")
     if not more.isEmpty():
         reached = components(links.union(more))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from secrets import token_hex
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +41,36 @@ _TITLES = {
     "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "Господин": "m",
     "Госпожа": "f", "Κύριος": "m", "Κυρία": "f",
 }
-_NAME = re.compile(rf"\b({'|'.join(_TITLES)})\b\.? ((?:[^\W\d_a-zß-ÿ]\w+ ){{0,2}})([^\W\d_a-zß-ÿ][\w-]+)")
+#: Characters of words; vowel signs and accents that stand by themselves belong to them.
+_W = r"\w\u0300-\u036F\u0900-\u0DFF\u0E00-\u0E7F"
+_CAPITAL = r"[^\W\d_a-zß-ÿ]"
+_NAME = re.compile(
+    rf"\b({'|'.join(_TITLES)})\b\.? ((?:{_CAPITAL}[{_W}]+ ){{0,2}})({_CAPITAL}(?:[{_W}]|-(?=\w))+)"
+)
+#: Given names that stand for a person without a title, if a surname follows. Names that are also
+#: everyday words, months or places are left out.
+_COMMON = {
+    "m": frozenset(
+        "Aaron Adam Alan Albert Alejandro Alexander Alfred Andreas Andrew Anthony Antonio Arthur Benjamin Bernard "
+        "Brian Carlos Charles Christopher Daniel David Dennis Diego Donald Edward Eric Fernando Francisco François "
+        "Frederick Friedrich George Gerald Gregory Hans Harold Heinrich Henri Henry Jacques James Javier Jean Jeffrey "
+        "Jerry Johann John Jonathan José Joseph Juan Jürgen Karl Kenneth Klaus Larry Lawrence Louis Luis Manuel "
+        "Matthew Michael Michel Miguel Nicholas Patrick Paul Pedro Peter Philippe Pierre Ralph Raymond Richard Robert "
+        "Roger Ronald Samuel Scott Stefan Stephen Steven Thomas Timothy Walter Werner William Wolfgang "
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Юрий Γιάννης Γιώργος Κώστας Νίκος".split()
+    ),
+    "f": frozenset(
+        "Alice Amanda Amy Andrea Angela Ann Anna Anne Barbara Beatriz Brigitte Camille Carmen Carol Catherine "
+        "Christina Christine Claudia Cynthia Deborah Diana Donna Dorothy Elena Elisabeth Elizabeth Emily Emma "
+        "Françoise Gisela Hannah Heather Helen Ingrid Isabel Isabelle Jacqueline Janet Jennifer Jessica Joan Julia "
+        "Julie Karen Katherine Kathleen Kimberly Laura Linda Lisa Lucía Margaret Maria Marie Martha Mary Melissa "
+        "Michelle Monika Nancy Nathalie Nicole Pamela Patricia Pilar Rachel Rebecca Ruth Sabine Sandra Sarah Sharon "
+        "Sophie Stephanie Susan Teresa Theresa Ursula Virginia María "
+        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия Ελένη Κατερίνα Μαρία Σοφία".split()
+    ),
+}
+_GENDER = {name: gender for gender, names in _COMMON.items() for name in names}
+_WHOLE_NAME = re.compile(rf"(?<![{_W}-])({_CAPITAL}[{_W}]+) (?:[A-Z]\. )?({_CAPITAL}(?:[{_W}]|-(?=\w))+)")
 #: Ranks that stand between a title and a surname, where a given name would.
 _RANKS = frozenset(
     "President Vice Prime Minister Justice Judge Speaker Secretary Chairman Ambassador Doctor Professor Doktor "
@@ -59,6 +89,18 @@ _SYLLABLES = {
     "cyrillic": "ба бе во га го да де за ко ла ли ма ме на но па ро са та то".split(),
     "greek": "βα γα δο θε κα λα μα νι πα ρο σα τα".split(),
 }
+#: What made-up given names end in.
+_ENDINGS = {"latin": {"m": "n", "f": "a"}, "cyrillic": {"m": "н", "f": "а"}, "greek": {"m": "ς", "f": "α"}}
+#: Other scripts have neither capitals nor endings here: first and last of their plain letters.
+_LETTERS = {
+    "hebrew": "את", "arabic": "بي", "devanagari": "कह", "bengali": "কন", "tamil": "கஹ", "thai": "กฮ",
+    "georgian": "აჰ", "kana": "アワ", "hangul": "가힣", "han": "一龥",
+}
+_BLOCKS = {
+    "latin": "Aɏ", "greek": "Ͱ\u03FF", "cyrillic": "Ѐ\u052F", "hebrew": "\u0590\u05FF", "arabic": "\u0600\u06FF",
+    "devanagari": "\u0900\u097F", "bengali": "\u0980\u09FF", "tamil": "\u0B80\u0BFF", "thai": "\u0E00\u0E7F",
+    "georgian": "\u10A0\u10FF", "kana": "\u3040\u30FF", "han": "\u4E00\u9FFF", "hangul": "\uAC00\uD7AF",
+}
 
 
 class Entity(NamedTuple):
@@ -70,19 +112,21 @@ class Entity(NamedTuple):
     value: str
 
 
-def _script(word: str) -> str:
-    if "Ͱ" <= word[0] <= "Ͽ":
-        return "greek"
-    return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"
+def _script(word: str) -> str | None:
+    """The script of a word by its first letter; None for one that is not known here."""
+    return next((name for name, (low, high) in _BLOCKS.items() if low <= word[0] <= high), None)
 
 
 def _mentions(text: str, surnames: set[str], given: dict[str | tuple[str, str], str]) -> Iterator[Entity]:
     """Names wherever they come up: later mentions without a title are the same person."""
     known = sorted(surnames.union(x for x in given if isinstance(x, str)), reverse=True)
-    name = rf"(?:{'|'.join(map(re.escape, known))})(?!\w)"
-    for m in re.finditer(rf"(?<!\w){name}(?: {name})*", text):
+    name = rf"(?:{'|'.join(map(re.escape, known))})(?![{_W}])"
+    for m in re.finditer(rf"(?<![{_W}]){name}(?: (?:[A-Z]\. )?{name})*", text):
         at, words = m.start(), m[0].split(" ")
         for i, word in enumerate(words, 1):
+            if word[1:] == "." and word not in given:
+                at += len(word) + 1
+                continue
             # A word that is both is a given name only in front of another name.
             if word in given and (i < len(words) or word not in surnames):
                 kind = given.get((word, words[-1]), given[word])
@@ -111,6 +155,15 @@ def find_entities(text: str) -> list[Entity]:
                 given.setdefault((name, m[3]), kind)
             at += len(name) + 1
         surnames.add(m[3])
+    at = 0
+    while m := _WHOLE_NAME.search(text, at):
+        # The second word may be the first of the next pair.
+        at = m.end(1)
+        if gender := _GENDER.get(m[1]):
+            given.setdefault(m[1], f"given {gender}")
+            given.setdefault((m[1], m[2]), f"given {gender}")
+            surnames.add(m[2])
+            at = m.end()
     if surnames:
         found += _mentions(text, surnames, given)
     order = {kind: i for i, kind in enumerate((*_PATTERNS, "given m", "given f", "name"))}
@@ -145,31 +198,47 @@ def _valid_card(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(x), 10)) for x in even)) % 10 == 0
 
 
+def _made_up_name(kind: str, value: str, draw: np.random.Generator, attempt: int) -> str:
+    """A name in the script of ``value``; a given one goes with its gender. Unknown scripts are masked."""
+    script = _script(value)
+    if script in _LETTERS:
+        low, high = map(ord, _LETTERS[script])
+        return "".join(map(chr, draw.integers(low, high + 1, max(2, min(len(value), 4)) + attempt)))
+    if script is None:
+        return "█" * 4 + "".join(map(str, draw.integers(10, size=4 + attempt)))
+    if kind == "name":
+        return "".join(draw.choice(_SYLLABLES[script], 3 + attempt)).capitalize()
+    gender = kind[-1]
+    if not attempt:
+        return str(draw.choice(_GIVEN[script][gender]))
+    return "".join(draw.choice(_SYLLABLES[script], 1 + attempt)).capitalize() + _ENDINGS[script][gender]
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of ``value`` at this ``attempt``; never the value itself."""
+    """The replacement of ``value`` at this ``attempt``; never the value itself.
+
+    Later attempts make longer ones, so there is always a free one.
+    """
     draw = _random(key, kind, value, attempt)
+    longer = "0" * max(0, attempt - 8)
     while True:
         if kind == "email":
             local, _, domain = value.partition("@")
             # A domain keeps one replacement too, under names that nobody can register.
             host = _same_shape(domain.partition(".")[0], _random(key, "domain", domain.lower()))
-            new = f"{_same_shape(local, draw)}@{host}.example.{('com', 'net', 'org')[len(domain) % 3]}"
+            new = f"{_same_shape(local + 'x' * attempt, draw)}@{host}.example.{('com', 'net', 'org')[len(domain) % 3]}"
         elif kind == "ip":
             new = ".".join(str(x) for x in draw.integers(1, 255, 4))
         elif kind == "phone":
             country = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
-            new = country + _same_shape(value[len(country) :], draw)
+            new = country + _same_shape(value[len(country) :] + longer, draw)
         elif kind == "card":
-            new = _same_shape(value, draw)
+            new = _same_shape(value + longer, draw)
             wanted = _valid_card(re.sub(r"\D", "", value))
             ends = (new[:-1] + str(x) for x in range(10))
             new = next(x for x in ends if _valid_card(re.sub(r"\D", "", x)) == wanted)
-        elif kind.startswith("given"):
-            # Later attempts make double names, so there is always a free one.
-            new = "-".join(draw.choice(_GIVEN[_script(value)][kind[-1]], 1 + attempt))
         else:
-            # Later attempts make longer names, so there is always a free one.
-            new = "".join(draw.choice(_SYLLABLES[_script(value)], 3 + attempt)).capitalize()
+            new = _made_up_name(kind, value, draw, attempt)
         if new != value:
             return new
 
@@ -256,13 +325,17 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     """``key`` and ``text`` of every row of ``docs`` with personal data replaced, and counts by kind.
 
     ``secret`` keys the replacements: without it nobody can link them to the values.
-    Mail and network addresses, phone and card numbers are found anywhere, names after
-    a title and wherever the same given name or surname comes up again in the text. Different
+    Mail and network addresses, phone and card numbers are found anywhere. Names are found
+    after a title, after one of some 200 common given names, and wherever the same given name
+    or surname comes up again in the text. They keep their script; names in scripts that are
+    not known here are masked. Different
     given names get different replacements, and so do surnames, so whole names never
     become the same. Null texts stay
     null and texts without personal data stay exactly as they are. Repeated rows and null keys are
     treated row by row. Other columns are left out.
     """
+    if not secret:
+        raise ValueError("surrogates need a secret")
     hidden = blake2b(secret.encode(), digest_size=32).digest()
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -275,6 +348,10 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     return out.toDF(key, text, *(f"n_{x}" for x in KINDS))
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, secret: str = "set your own") -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    return with_surrogates(read_table(spark, data_dir, "documents"), secret)
+def documents_with_surrogates(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    Without a ``secret`` a random one is drawn, so that nobody can link the replacements; they
+    then differ from run to run.
+    """
+    return with_surrogates(read_table(spark, data_dir, "documents"), secret or token_hex())

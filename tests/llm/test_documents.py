@@ -57,6 +57,39 @@ def test_near_duplicates_equal_brute_force(texts):
     assert near_dedup.near_duplicates(texts().limit(0)).count() == 0
 
 
+def test_copies_behind_a_related_text(texts, monkeypatch):
+    # The first text is related to a large group of near copies, but too different to be one of them.
+    draw = random.Random(6)
+    base, rows = prose(5, 300).split(), []
+    for changes in [18] + [4] * 500:
+        copy = list(base)
+        for at in draw.sample(range(300), changes):
+            copy[at] = f"new{draw.randrange(1000)}"
+        rows.append((" ".join(copy), "a"))
+    left, rest = [], near_dedup._rest
+    monkeypatch.setattr(near_dedup, "_rest", lambda placed, sets: left.append(placed.count()) or rest(placed, sets))
+    got = near_dedup.near_duplicates(texts(*rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0} | dict.fromkeys(range(1, 501), 1)
+    # No copy has to be compared with all others.
+    assert left == [0]
+
+
+def test_links_at_the_limit_are_found(texts):
+    # Pairs of texts with just over 80 percent in common: 9 of 10 at least must be found.
+    draw = random.Random(7)
+    rows, linked = [], 0
+    for i in range(200):
+        words = [f"p{i}w{draw.randrange(10**6)}" for _ in range(200)]
+        other = list(words)
+        for at in draw.sample(range(0, 200, 6), 4):
+            other[at] = "changed"
+        a, b = shingles(" ".join(words), 5), shingles(" ".join(other), 5)
+        linked += 100 * len(a & b) >= 80 * len(a | b)
+        rows += [(" ".join(words), "a"), (" ".join(other), "a")]
+    found = near_dedup.near_duplicates(texts(*rows)).where("not kept").count()
+    assert linked == 200 and found >= 199
+
+
 def test_one_row_of_each_group_stays(spark):
     twice, unnamed, shared, unique = (prose(i) for i in range(4))
     rows = [(5, twice), (5, twice), (None, unnamed), (None, unnamed), (1, shared), (7, shared + " end"), (7, unique),
