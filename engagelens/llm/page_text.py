@@ -11,11 +11,12 @@ does not delete them.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,16 @@ SKIPPED = frozenset(
     "script style noscript template head title nav header footer aside form button select textarea "
     "iframe object svg canvas dialog menu".split()
 )
-#: Words in a class, id or role that mark an element as something beside the article.
+#: Classes, ids and roles that mark an element as something beside the article. The whole name has
+#: to match: "related-posts" does, while "related-work" and "social science" are text like any other.
+_PART = r"(?:[-_](?:area|bar|block|box|container|content|form|inner|item|list|section|widget|wrap|wrapper|\d+))*"
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|gdpr|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary)[-_])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|complementary|cookies?|cookie[-_]\w+|"
+    r"disqus\w*|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
+    r"sharing|sidebar|sponsor(?:ed|s)?|subscribe|toolbar|"
+    r"related[-_](?:articles|content|links|posts|stories)|search[-_](?:bar|box|form)|"
+    r"(?:share|social)[-_](?:buttons?|icons?|links?|media|share|sharing))" + _PART,
     re.IGNORECASE,
 )
 #: Elements that stay within a line of text.
@@ -46,14 +52,15 @@ RAW = frozenset("script style textarea title".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>", re.DOTALL
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w:.-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 
 Line = tuple[str, bool]
 
 
 def _set_aside(attributes: str) -> bool:
-    return any(ASIDE.search("".join(x)) for x in _NAMES.findall(attributes))
+    names = (name for found in _NAMES.findall(attributes) for name in "".join(found).split())
+    return any(map(ASIDE.fullmatch, names))
 
 
 def text_lines(page: str) -> list[Line]:
@@ -104,32 +111,61 @@ def text_lines(page: str) -> list[Line]:
     return lines
 
 
-def common_lines(own: list[int], other: list[int]) -> list[int]:
-    """Positions in ``own`` of a longest common subsequence with ``other``."""
-    head = 0
-    while head < min(len(own), len(other)) and own[head] == other[head]:
-        head += 1
-    tail = 0
-    while tail < min(len(own), len(other)) - head and own[-1 - tail] == other[-1 - tail]:
-        tail += 1
+def _lengths(own: list[int], other: list[int]) -> np.ndarray:
+    """How long a common subsequence ``other`` has with the first 0, 1, 2 and so on of ``own``.
+
+    Each line of ``other`` updates the whole row at once, as the bits of one number: a 0 stands
+    where the common subsequence gets longer.
+    """
     places: dict[int, list[int]] = {}
-    for j in range(len(other) - tail - 1, head - 1, -1):
-        places.setdefault(other[j], []).append(j)
-    # ends[k] is the first place in other where a common subsequence of k + 1 lines can end.
-    ends: list[int] = []
-    chains: list[tuple[int, tuple | None]] = []
-    for i in range(head, len(own) - tail):
-        for j in places.get(own[i], ()):
-            k = bisect_left(ends, j)
-            chain = (i, chains[k - 1] if k else None)
-            ends[k : k + 1] = [j]
-            chains[k : k + 1] = [chain]
-    middle: list[int] = []
-    chain = chains[-1] if chains else None
-    while chain:
-        middle.append(chain[0])
-        chain = chain[1]
-    return [*range(head), *reversed(middle), *range(len(own) - tail, len(own))]
+    for i, line in enumerate(own):
+        places.setdefault(line, []).append(i)
+
+    @lru_cache(256)
+    def bits(line: int) -> int:
+        out = bytearray(len(own) // 8 + 1)
+        for i in places.get(line, ()):
+            out[i >> 3] |= 1 << (i & 7)
+        return int.from_bytes(out, "little")
+
+    row = every = (1 << len(own)) - 1
+    for line in other:
+        hit = row & bits(line)
+        row = ((row + hit) | (row - hit)) & every
+    ones = np.frombuffer(row.to_bytes(len(own) // 8 + 1, "little"), np.uint8)
+    ones = np.unpackbits(ones, count=len(own), bitorder="little")
+    return np.concatenate([[0], np.cumsum(ones == 0)])
+
+
+def _aligned(own: list[int], other: list[int]) -> list[int]:
+    size = min(len(own), len(other))
+    head = next((i for i in range(size) if own[i] != other[i]), size)
+    tail = next((i for i in range(size - head) if own[-1 - i] != other[-1 - i]), size - head)
+    ends = [*range(head)], [*range(len(own) - tail, len(own))]
+    own, other = own[head : len(own) - tail], other[head : len(other) - tail]
+    if not own or not other:
+        middle = []
+    elif len(other) == 1:
+        middle = [own.index(other[0])] if other[0] in own else []
+    else:
+        # Where a longest subsequence crosses the middle of other, both halves are longest too.
+        half = len(other) // 2
+        after = _lengths(own[::-1], other[:half - 1 : -1])[::-1]
+        cut = int(np.argmax(_lengths(own, other[:half]) + after))
+        middle = _aligned(own[:cut], other[:half])
+        middle += [cut + i for i in _aligned(own[cut:], other[half:])]
+    return [*ends[0], *(head + i for i in middle), *ends[1]]
+
+
+def common_lines(own: list[int], other: list[int]) -> list[int]:
+    """Positions in ``own`` of a longest common subsequence with ``other``.
+
+    Memory grows with the number of lines only, however often they repeat.
+    """
+    shared = set(own) & set(other)
+    places = [i for i, line in enumerate(own) if line in shared]
+    found = _aligned([own[i] for i in places], [line for line in other if line in shared])
+    return [places[i] for i in found]
 
 
 Batches = Iterator[pa.RecordBatch]
@@ -184,10 +220,18 @@ def _site_and_path(url: Column) -> list[Column]:
     ]
 
 
+def _common_folders(a: Column, b: Column) -> Column:
+    """How many parts two paths have in common from the start; -1 if there is no second one."""
+    same = F.zip_with(F.split(a, "/"), F.split(b, "/"), lambda x, y: x.eqNullSafe(y))
+    return F.when(b.isNull(), -1).otherwise(
+        F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same))
+    )
+
+
 def neighbours(pages: DataFrame) -> DataFrame:
-    """(row, other): for each page the one before it in the order of URLs on its host, or else after it.
+    """(row, other): for each page the one on its host whose path has most in common with its own.
 
-    Pages are sorted by ranges, so that a host of any size spreads over many partitions.
+    In the order of paths that is the page before or the page after it. Pages are sorted by ranges, so that a host of any size spreads over many partitions.
     Each partition is then numbered by itself, and only the last page of each one is
     handed to the partition behind it.
     """
@@ -201,10 +245,13 @@ def neighbours(pages: DataFrame) -> DataFrame:
     edges = edges.select("part", F.lag("last").over(by_part).alias("ahead"), F.lead("first").over(by_part).alias("behind"))
     inside = Window.partitionBy("part").orderBy(*order)
     near = placed.select(
-        "row", "host", "part", F.lag(page).over(inside).alias("before"), F.lead(page).over(inside).alias("after")
+        "row", "host", "path", "part", F.lag(page).over(inside).alias("before"), F.lead(page).over(inside).alias("after")
     ).join(edges, "part")
     before, after = F.coalesce("before", "ahead"), F.coalesce("after", "behind")
-    other = F.when(before["host"] == F.col("host"), before["row"]).when(after["host"] == F.col("host"), after["row"])
+    on_site = [F.when(page["host"] == F.col("host"), page) for page in (before, after)]
+    near = near.select("row", "path", on_site[0].alias("before"), on_site[1].alias("after"))
+    common = [_common_folders(F.col("path"), F.col(f"{page}.path")) for page in ("before", "after")]
+    other = F.when(common[1] > common[0], F.col("after.row")).otherwise(F.col("before.row"))
     return near.select("row", other.alias("other")).where("other is not null")
 
 
