@@ -98,6 +98,8 @@ def item_blocks(
 ) -> Iterator[Items]:
     """The benchmark in blocks of about ``block_words`` words; at least one, if only an empty one."""
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
+    # Repeated rows would all fall into one block.
+    rows = rows.distinct()
     blocks = _block_count(rows, "text", block_words)
     if blocks == 1:
         yield Items([tuple(x) for x in rows.collect()], window)

@@ -41,30 +41,65 @@ BASE = ("assign", "access", "hex")
 #: A value found with this many owners or more is a copied example.
 COPIED_OWNERS = 3
 
-_SPANS = "array<struct<start: int, kind: int, end: int, value: bigint>>"
+#: What stands in for a credential in manuals and templates.
+_PLACEHOLDER = (
+    r"(?i)example|sample|dummy|placeholder|change_?me|your|insert|redacted|secret|passw|test|foo|bar|abcdef|12345|"
+    r"(.)\1{3}"
+)
+
+_SPANS = "array<struct<start: int, kind: int, end: int, value: bigint, random: boolean>>"
+#: Matches whose places are added up at a time. Each step copies what the steps before it found.
+_RUN = 128
+
+
+def looks_random(value: Column) -> Column:
+    """Whether a value has the form of a generated credential: long, varied and without telling words."""
+    varied = F.size(F.array_distinct(F.split(value, ""))) >= 7
+    return (F.length(value) >= 10) & value.rlike("[0-9]") & varied & ~value.rlike(_PLACEHOLDER)
 
 
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """All spans of one kind in characters, from the lengths of the matches and of what lies between."""
-    pattern = F.lit(kind.pattern)
+    none = F.array().cast(_SPANS)
     pieces = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
 
     def step(so_far: Column, piece: Column) -> Column:
         begin = so_far["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
+        end = so_far["at"] + length(piece)
         value = F.regexp_extract(piece["match"], kind.pattern, kind.group)
         span = F.struct(
-            begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.xxhash64(value).alias("value")
+            begin.alias("start"),
+            F.lit(number).alias("kind"),
+            end.alias("end"),
+            F.xxhash64(value).alias("value"),
+            looks_random(value).alias("random"),
         )
-        new = F.when(F.length(value) >= kind.least, F.array(span)).otherwise(F.array().cast(_SPANS))
+        new = F.when(F.length(value) >= kind.least, F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(so_far["found"], new).alias("found"))
 
-    found = F.aggregate(pieces, start, step, lambda last: last["found"])
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(_SPANS))
+    def spans_of(run: Column) -> Column:
+        start = F.struct(run["at"].alias("at"), none.alias("found"))
+        return F.aggregate(run["pieces"], start, step, lambda last: last["found"])
+
+    # Runs first find out where they begin, then each one places its own matches.
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size(pieces), F.lit(_RUN)), lambda i: F.slice(pieces, i, F.lit(_RUN))
+    )
+    ends = F.aggregate(
+        runs,
+        F.array(F.lit(0)),
+        lambda ends, run: F.array_append(
+            ends, F.aggregate(run, F.element_at(ends, -1), lambda at, piece: at + length(piece))
+        ),
+    )
+    runs = F.arrays_zip(runs.alias("pieces"), F.slice(ends, 1, F.size(runs)).alias("at"))
+    return F.when(text.rlike(kind.pattern), F.flatten(F.transform(runs, spans_of))).otherwise(none)
 
 
 def _written(spans: Column) -> Column:
@@ -99,8 +134,9 @@ def secret_report(
     """For each row of ``docs`` the credentials in its text.
 
     ``spans`` lists all of them by place, ``base`` those of the BASE kinds, both as
-    ``kind:start:end`` in characters, end exclusive. ``n_live`` counts spans whose value
-    few owners have, ``n_copied`` the others. A null or empty text has none. Repeated
+    ``kind:start:end`` in characters, end exclusive. ``n_copied`` counts spans whose value
+    many owners have, ``n_live`` those of the others that look like generated credentials, and
+    ``n_dummy`` the rest, such as "changeme". A null or empty text has none. Repeated
     rows are reported row by row. Other columns are left out.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -115,10 +151,15 @@ def secret_report(
         ),
         "secrets",
     )
-    single = rows.select("row", "owner", "repository", F.explode("spans.value").alias("value"))
-    copied = F.count_if(F.col("owners") >= COPIED_OWNERS)
+    single = rows.select("row", "owner", "repository", F.explode("spans").alias("span"))
+    single = single.select("row", "owner", "repository", "span.value", "span.random")
+    copied = F.col("owners") >= COPIED_OWNERS
     owners = single.join(value_owners(single), "value").groupBy("row")
-    owners = owners.agg(copied.alias("n_copied"), (F.count("*") - copied).alias("n_live"))
+    owners = owners.agg(
+        F.count_if(copied).alias("n_copied"),
+        F.count_if(~copied & F.col("random")).alias("n_live"),
+        F.count_if(~copied & ~F.col("random")).alias("n_dummy"),
+    )
     base = F.filter("spans", lambda x: x["kind"] < len(BASE))
     numbers = [_number_of(i).alias(f"n_{name}") for i, name in enumerate(BASE)]
     return rows.join(owners, "row", "left").select(
@@ -126,8 +167,7 @@ def secret_report(
         *numbers,
         _written(base).alias("base"),
         _written(F.col("spans")).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"),
-        F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied", "n_dummy")),
     )
 
 
@@ -144,4 +184,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "spans",
         "n_live",
         "n_copied",
+        "n_dummy",
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
+from time import time_ns
 
 import pyarrow as pa
 import tiktoken
@@ -61,18 +62,50 @@ def signed_totals(changes: DataFrame, ranks_path: str, tokenizer: str, split: st
     )
 
 
+def _append(totals: DataFrame, folder: str, merged: bool, batch: int) -> None:
+    # Even a batch without changes leaves a row, so that it replaces an earlier attempt.
+    nothing = totals.sparkSession.range(1).selectExpr("0L documents", "0L tokens")
+    rows = totals.unionByName(nothing, allowMissingColumns=True).withColumns(
+        {"attempt": F.lit(time_ns()), "merged": F.lit(int(merged)), "batch": F.lit(batch).cast("long")}
+    )
+    rows.coalesce(1).write.mode("append").partitionBy("merged", "batch").parquet(folder)
+
+
 def commit_batch(totals: DataFrame, folder: str, batch: int) -> None:
     """Add the signed totals of one batch to the table in ``folder``.
 
     A batch is one small file that is moved into place when it is complete, so it counts
-    whole or not at all. Committing a batch again replaces it, so a retry is never
-    counted twice.
+    whole or not at all. A batch that is committed again gets a new file, and only the
+    latest one counts: a retry is never counted twice, and one that fails leaves the
+    earlier attempt as it was.
+    """
+    _append(totals, folder, False, batch)
+
+
+def _standing(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that count: the latest merged ones, and all batches after them."""
+    rows = spark.read.parquet(folder)
+    upto = F.coalesce(rows.where("merged = 1").select(F.max("batch")).scalar(), F.lit(-1))
+    rows = rows.where(F.when(F.col("merged") == 1, F.col("batch") == upto).otherwise(F.col("batch") > upto))
+    last = rows.groupBy("merged", "batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["merged", "batch", "attempt"])
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    return totals.where("documents != 0 or tokens != 0")
+
+
+def merge_batches(spark: SparkSession, folder: str) -> None:
+    """Sum all committed batches up in one file, after which their own are not read any more.
+
+    A merged batch stands: committing it again changes nothing. Batches are numbered upwards
+    from 0, and none may be committed at the same time.
     """
-    totals.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+    rows = _standing(spark, folder)
+    _append(_summed(rows), folder, True, rows.select(F.max("batch")).first()[0])
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of each group after all committed batches; groups without documents are left out."""
-    totals = spark.read.parquet(folder).groupBy(*GROUP)
-    totals = totals.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    return totals.where("documents != 0")
+    return _summed(_standing(spark, folder)).where("documents != 0")
