@@ -155,7 +155,8 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with ``copy`` counting from 1.
 
-    Each row is taken by itself, also if it has no key or shares it with others.
+    Each row is taken by itself, also if it has no key or shares it with others. A column of
+    ``docs`` that is called ``copy`` is replaced.
     """
     names = docs.columns
     rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
