@@ -40,7 +40,7 @@ SHINGLE = 5
 _SKETCH_BITS = 256
 _MAX_DIFFERENT = 58
 
-#: As many members of a bucket are compared with all others if its head is not like them.
+#: As many members of a bucket are compared with all others if most are not like its head.
 CHOSEN = 16
 
 #: Shingles in at most this many of the sets in question are rare.
@@ -150,23 +150,25 @@ def _placed(members: DataFrame, reached: DataFrame) -> DataFrame:
     """The members of buckets that are not yet all in one component.
 
     For each ``head`` there are the members of its buckets (``id``), their size and sketch
-    (``own``), their component (``at``) and whether that is ``apart`` from the component that most
-    of them are in.
+    (``own``), their component (``at``) and whether that is ``apart`` from the largest one among
+    them. A bucket is ``scattered`` if the largest one has less than half of its members.
     """
     placed = members.join(reached.toDF("id", "at"), "id", "left")
     placed = placed.select("id", "own", "head", F.coalesce("at", "id").alias("at"))
     sizes = placed.groupBy("head", "at").agg(F.count("*").alias("size"))
     most = F.max_by("at", F.struct("size", "at")).alias("most")
-    split = sizes.groupBy("head").agg(most, F.count("*").alias("n")).where("n > 1")
-    placed = placed.join(split.select("head", "most"), "head")
+    scattered = (2 * F.max("size") < F.sum("size")).alias("scattered")
+    split = sizes.groupBy("head").agg(most, scattered, F.count("*").alias("n")).where("n > 1")
+    placed = placed.join(split.select("head", "most", "scattered"), "head")
     return placed.withColumn("apart", F.col("at") != F.col("most")).drop("most")
 
 
 def _with_chosen(placed: DataFrame) -> DataFrame:
-    """Pairs of members and a few chosen ones of their head, picked by hash from those apart.
+    """Pairs of members and a few chosen ones in scattered buckets, picked by hash from those apart.
 
     If a third of the members are alike, all but one in 600 times one of them is chosen.
     """
+    placed = placed.where("scattered")
     place = F.row_number().over(Window.partitionBy("head").orderBy(F.xxhash64("id"), "id"))
     chosen = placed.where("apart").withColumn("place", place).where(F.col("place") <= CHOSEN)
     chosen = chosen.select("head", F.col("id").alias("b"), F.col("own").alias("y"), F.col("at").alias("b_at"))
