@@ -61,7 +61,7 @@ def test_copies_behind_a_related_text(texts, monkeypatch):
     # The first text is related to a large group of near copies, but too different to be one of them.
     draw = random.Random(6)
     base, rows = prose(5, 300).split(), []
-    for changes in [18] + [4] * 500:
+    for changes in [8] + [2] * 500:
         copy = list(base)
         for at in draw.sample(range(300), changes):
             copy[at] = f"new{draw.randrange(1000)}"
