@@ -154,7 +154,7 @@ def _placed(members: DataFrame, reached: DataFrame) -> DataFrame:
     them. A bucket is ``scattered`` if the largest one has less than half of its members.
     """
     placed = members.join(reached.toDF("id", "at"), "id", "left")
-    placed = placed.select("id", "own", "head", F.coalesce("at", "id").alias("at"))
+    placed = saved(placed.select("id", "own", "head", F.coalesce("at", "id").alias("at")), "places")
     sizes = placed.groupBy("head", "at").agg(F.count("*").alias("size"))
     most = F.max_by("at", F.struct("size", "at")).alias("most")
     scattered = (2 * F.max("size") < F.sum("size")).alias("scattered")
@@ -262,13 +262,13 @@ def near_duplicates(
     reached = components(links)
 
     # Others in a bucket may be alike although its head is not like any of them.
-    some = _with_chosen(_placed(members, reached))
-    more = saved(_linked(saved(some, "pairs"), sets), "links")
+    placed = saved(_placed(members, reached), "placed")
+    more = saved(_linked(saved(_with_chosen(placed), "pairs"), sets), "links")
     if not more.isEmpty():
         links = links.union(more)
         reached = components(links)
     # The few that are still apart from most of their bucket are compared with all in it.
-    placed = saved(_placed(members, reached), "placed")
+    placed = saved(_placed(placed.select("id", "own", "head"), reached), "placed")
     more = saved(_linked(saved(_rest(placed, sets), "pairs"), sets), "links")
     if not more.isEmpty():
         reached = components(links.union(more))
