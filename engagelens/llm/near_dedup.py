@@ -46,6 +46,9 @@ CHOSEN = 16
 #: Shingles in at most this many of the sets in question are rare.
 RARE = 100
 
+#: Each shingle flips one of this many bits. Two sets differ in at least as many shingles as bits.
+_PARITY_BITS = 2048
+
 _UNIVERSE_BITS = 20
 #: Shingles looked up at once, which bounds the memory for long texts.
 _CHUNK = 1 << 14
@@ -119,13 +122,22 @@ def _signer(size: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount((shingles % np.uint64(_PARITY_BITS)).astype(np.int64), minlength=_PARITY_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _shingler(size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for rows, data, bounds in slices(batches, "text"):
             sets = shingle_sets(find_words(data, bounds, SPACED), size)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
-                names=["id", "shingles"],
+                [
+                    rows.column("id"),
+                    pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                    pa.array([_parity(x) for x in sets], pa.list_(pa.int64())),
+                ],
+                names=["id", "shingles", "parity"],
             )
 
     return run
@@ -146,6 +158,14 @@ def _enough(common: Column, x: Column, y: Column) -> Column:
     return 100 * common >= SIMILARITY * (x + y - common)
 
 
+def _few_differ(a: str, b: str) -> Column:
+    """False only for documents (n, parity) whose sets differ in too many shingles to be linked."""
+    parts = range(_PARITY_BITS // 64)
+    different = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in parts)
+    both = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return 100 * (both - different) >= SIMILARITY * (both + different)
+
+
 def _placed(members: DataFrame, reached: DataFrame) -> DataFrame:
     """The members of buckets that are not yet all in one component.
 
@@ -183,7 +203,8 @@ def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
     In a large group of copies, a text with many changes of its own may be apart from
     thousands that resemble it. What such texts can have in common is bounded by their
     frequent shingles, unless they share a rare one. Similar sets also agree in one of the
-    rarest fifth of their shingles, so only those are looked up.
+    rarest fifth of their shingles, so only those are looked up. The parities of two sets
+    then tell nearly all pairs below the limit, before any full set is fetched.
     """
     shingles = sets.join(placed.select("id").distinct(), "id", "left_semi")
     shingles = shingles.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -196,10 +217,12 @@ def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
     placed = placed.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
     placed = placed.withColumn("frequent", F.col("own.n") - F.coalesce("rare", F.lit(0)))
-    placed = placed.select("head", "id", "own", "at", "apart", "frequent")
+    own = F.struct("own.*", "parity").alias("own")
+    placed = placed.join(sets.select("id", "parity"), "id")
+    placed = placed.select("head", "id", own, "at", "apart", "frequent")
     left = placed.toDF("head", "a", "x", "a_at", "apart", "x_frequent").where("apart")
     right = placed.toDF("head", "b", "y", "b_at", "b_apart", "y_frequent")
-    apart = (F.col("a_at") != F.col("b_at")) & _near("x", "y")
+    apart = (F.col("a_at") != F.col("b_at")) & _near("x", "y") & _few_differ("x", "y")
     enough = _enough(F.least("x_frequent", "y_frequent"), F.col("x.n"), F.col("y.n"))
     frequent = left.join(right, "head").where(apart & enough)
 
@@ -212,6 +235,7 @@ def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
+    sets = sets.select("id", "shingles")
     common = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(sets.toDF("a", "x"), "a")
@@ -255,7 +279,7 @@ def near_duplicates(
     # Written out, the keys have a known size: while they are few, no text is shuffled.
     candidates = saved(members.select("id").union(members.select("head")).distinct(), "candidate-keys")
     sets = rows.join(candidates, "id", "left_semi").mapInArrow(
-        _shingler(shingle), f"id {kind}, shingles array<long>"
+        _shingler(shingle), f"id {kind}, shingles array<long>, parity array<long>"
     )
     sets = saved(sets, "shingles")
     links = saved(_linked(pairs, sets), "links")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from engagelens.llm import decontaminate, line_dedup, mixing, near_dedup, quality
 from engagelens.llm.components import components
 
@@ -190,3 +192,13 @@ def test_mix_takes_rows_without_a_key(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = mixing.mixed_documents(docs).collect()
     assert Counter(tuple(r) for r in got) == Counter((*row, 1) for row in rows)
+
+
+def test_parities_never_differ_more_than_the_sets():
+    draw = np.random.default_rng(8)
+    for size in (0, 1, 50, 5000):
+        shared, own, other = (draw.integers(0, 2**64, n, np.uint64) for n in (size, size // 4, 20))
+        parities = [near_dedup._parity(np.concatenate([shared, x])) for x in (own, other)]
+        different = sum(int(x).bit_count() for x in (parities[0] ^ parities[1]).view(np.uint64))
+        assert different <= len(own) + len(other)
+        assert size == 5000 or different > 0.9 * (len(own) + len(other)) - 2
