@@ -31,17 +31,19 @@ def is_count_text(c) -> Column:
     return F.coalesce(_col(c).rlike(DIGITS_PATTERN), F.lit(False))
 
 
+def read_count(c, dtype: str = "bigint") -> Column:
+    """Counter text to a number, null for anything but plain digits and for an overflow."""
+    c = _col(c)
+    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast(dtype))
+
+
 def parse_count(c, dtype: str = "bigint") -> Column:
     """Counter text to a number; anything but plain digits, or an overflow, gives 0.
 
     ``'007'`` gives 7 and ``'12\\n'`` gives 12; signs, spaces, decimal points,
     separators, exponents, empty text and null give 0.
     """
-    c = _col(c)
-    return F.coalesce(
-        F.when(c.rlike(DIGITS_PATTERN), c.try_cast(dtype)),
-        F.lit(0).cast(dtype),
-    )
+    return F.coalesce(read_count(c, dtype), F.lit(0).cast(dtype))
 
 
 def parse_category(c) -> Column:

@@ -271,3 +271,76 @@ def viewer_retention(actions: DataFrame) -> DataFrame:
         "active_viewers",
         (F.col("active_viewers") / F.col("cohort_viewers")).alias("retention"),
     )
+
+
+def rolling_active_viewers(actions: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Per calendar day, the distinct viewers active in the last ``spans`` days, this one included.
+
+    A viewer counts from an active day until the span has passed or the next active day
+    takes over. Only the first and the last day of such a stretch are noted, and the counts
+    are running sums over the calendar, so no row is copied into every span it falls in.
+    ``stickiness`` is the share of the viewers of the longest span who were active on the day.
+    """
+    active = (
+        actions.where(F.col("viewer_id").isNotNull() & F.col("action_ts").isNotNull())
+        .select("viewer_id", F.to_date("action_ts").alias("day"))
+        .distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy("viewer_id").orderBy("day"))
+    ends = [F.least(F.date_add("day", n), following).alias(f"end_{n}") for n in spans]
+    changes = [F.struct("day", *[F.lit(1).alias(f"n_{n}") for n in spans])]
+    for n in spans:
+        values = [F.lit(-1 if m == n else 0).alias(f"n_{m}") for m in spans]
+        changes.append(F.struct(F.col(f"end_{n}").alias("day"), *values))
+    changes = active.select("day", *ends).select(F.inline(F.array(*changes)))
+    changes = changes.groupBy("day").agg(*[F.sum(f"n_{n}").alias(f"n_{n}") for n in spans])
+
+    calendar = active.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = calendar.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    # One row per calendar day is left, few enough for one task.
+    so_far = Window.orderBy("day")
+    counts = calendar.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(f"n_{n}").over(so_far), F.lit(0)).alias(f"active_{n}d") for n in spans]
+    )
+    shortest, longest = F.col(f"active_{min(spans)}d"), F.col(f"active_{max(spans)}d")
+    return counts.withColumn("stickiness", F.when(longest > 0, shortest / longest))
+
+
+def next_videos(actions: DataFrame, n: int = 10) -> DataFrame:
+    """Per video, the ``n`` videos that most viewers watched next.
+
+    Redelivered watches count once, and watching the same video again is no step. Steps
+    are found within each hour of a viewer, then from each hour's last watch to the first
+    one of the viewer's next hour, so a very busy viewer is never sorted by one task.
+    """
+    watches = (
+        actions.where((action_kind() == "watch") & F.col("viewer_id").isNotNull() & F.col("video_id").isNotNull())
+        .select("action_id", "viewer_id", "video_id", "action_ts")
+        .dropDuplicates(["action_id"])
+        .withColumn("hour", F.date_trunc("hour", "action_ts"))
+    )
+    within = Window.partitionBy("viewer_id", "hour").orderBy("action_ts", "action_id")
+    inside = watches.select("viewer_id", "video_id", F.lead("video_id").over(within).alias("next_video_id"))
+    watch = F.struct("action_ts", "action_id", "video_id")
+    hours = watches.groupBy("viewer_id", "hour").agg(F.min(watch).alias("first"), F.max(watch).alias("last"))
+    following = F.lead("first.video_id").over(Window.partitionBy("viewer_id").orderBy("hour"))
+    across = hours.select("viewer_id", F.col("last.video_id").alias("video_id"), following.alias("next_video_id"))
+
+    steps = inside.union(across).where(F.col("video_id") != F.col("next_video_id"))
+    pairs = (
+        steps.groupBy("video_id", "next_video_id", "viewer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("video_id", "next_video_id")
+        .agg(F.count(F.lit(1)).alias("num_viewers"), F.sum("n").alias("num_steps"))
+    )
+    totals = pairs.groupBy("video_id").agg(F.sum("num_steps").alias("all_steps"))
+    best = Window.partitionBy("video_id").orderBy(F.desc("num_viewers"), F.desc("num_steps"), "next_video_id")
+    top = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return top.join(totals, "video_id").select(
+        "video_id",
+        "rank",
+        "next_video_id",
+        "num_viewers",
+        "num_steps",
+        (F.col("num_steps") / F.col("all_steps")).alias("share"),
+    )

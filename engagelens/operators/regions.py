@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagelens.functions.categories import label
+from engagelens.operators.cleaning import MIN_VIEWS
 from engagelens.operators.features import enrich_snapshots
 from engagelens.operators.history import with_trending_day
 from engagelens.operators.reports import top_per_group
@@ -114,3 +116,42 @@ def best_per_day(rows: DataFrame) -> DataFrame:
     best = F.min(F.struct(*larger, *smaller, *values[:3])).alias("best")
     picked = rows.groupBy(*DAILY_KEY).agg(best)
     return picked.select(*DAILY_KEY, *[F.col(f"best.{c}").alias(c) for c in values])
+
+
+def trending_cube(union: DataFrame, floor: int = MIN_VIEWS) -> DataFrame:
+    """Rows, videos, views and engagement by region, category and month, with all totals.
+
+    ``all_regions``, ``all_categories`` and ``all_months`` mark a dimension that is totalled, which
+    tells a total from a group whose value is unknown. Rows are summed per video first, so
+    only those sums are repeated for the eight groupings.
+    """
+    engagement = F.col("likes").cast("decimal(20,0)") + F.col("comment_count")
+    per_video = (
+        with_trending_day(union)
+        .where(F.col("views") >= floor)
+        .groupBy(
+            "region",
+            label("category_id").alias("category_name"),
+            F.trunc("trending_day", "month").alias("month"),
+            "video_id",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("views").cast("decimal(20,0)")).alias("views"),
+            F.sum(engagement.cast("double") / F.col("views")).alias("rates"),
+        )
+    )
+    return (
+        per_video.cube("region", "category_name", "month")
+        .agg(
+            (F.grouping("region") == 1).alias("all_regions"),
+            (F.grouping("category_name") == 1).alias("all_categories"),
+            (F.grouping("month") == 1).alias("all_months"),
+            F.sum("n").alias("num_rows"),
+            F.count_distinct("video_id").alias("num_videos"),
+            F.sum("views").cast("decimal(38,0)").alias("total_views"),
+            (F.sum("rates") / F.sum("n")).alias("avg_engagement_rate"),
+        )
+        # Without any row there is no total either.
+        .where("num_rows > 0")
+    )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.operators import cleaning, joins, regions
 from engagelens.plans.snapshots import clean, raw_snapshots
-from engagelens.plans.sql import CLEAN_SNAPSHOTS_SQL, count_sql, publish_time_sql
+from engagelens.plans.sql import (
+    CLEAN_SNAPSHOTS_SQL,
+    category_name_sql,
+    count_sql,
+    publish_time_sql,
+    trending_day_sql,
+)
 from engagelens.sources.tables import read_table
 
 REGIONAL = "regional_snapshots"
@@ -110,3 +116,21 @@ SELECT region, rank, video_id, max_views, num_rows FROM (
         FROM ({UNION_REGIONAL_EXPORTS_SQL}) GROUP BY region, video_id)
 ) WHERE rank <= 10
 """
+
+
+def trending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, videos, views and engagement by region, category and month, with all totals."""
+    return regions.trending_cube(union_regional_exports(spark, data_dir))
+
+
+TRENDING_CUBE_SQL = f"""
+SELECT region, category_name, month, grouping(region) = 1 AS all_regions,
+       grouping(category_name) = 1 AS all_categories, grouping(month) = 1 AS all_months,
+       count(*) AS num_rows, count(DISTINCT video_id) AS num_videos,
+       CAST(sum(CAST(views AS HUGEINT)) AS DECIMAL(38, 0)) AS total_views,
+       avg((CAST(likes AS HUGEINT) + comment_count) / views) AS avg_engagement_rate
+FROM (SELECT *, {category_name_sql()} AS category_name,
+             CAST(date_trunc('month', {trending_day_sql()}) AS DATE) AS month
+      FROM ({UNION_REGIONAL_EXPORTS_SQL}) WHERE views >= 1000)
+GROUP BY CUBE (region, category_name, month) HAVING count(*) > 0
+"""

@@ -14,14 +14,19 @@ from engagelens.functions.categories import DEFAULT_CATEGORY_NAMES, OTHER
 _DIGITS = r"'^[0-9]+(\r?\n)?$'"
 
 
-def count_sql(col: str, dtype: str = "BIGINT") -> str:
-    """SQL for the counter rule: digits convert, anything else or overflow is 0."""
+def reading_sql(col: str, dtype: str = "BIGINT") -> str:
+    """SQL for a counter that was read: digits convert, anything else or overflow is null."""
     return (
-        f"COALESCE(CASE WHEN regexp_matches({col}, {_DIGITS}) "
-        f"THEN TRY_CAST(regexp_replace({col}, '\\r?\\n$', '') AS {dtype}) END, 0)"
+        f"CASE WHEN regexp_matches({col}, {_DIGITS}) "
+        f"THEN TRY_CAST(regexp_replace({col}, '\\r?\\n$', '') AS {dtype}) END"
     )
 
 
+def count_sql(col: str, dtype: str = "BIGINT") -> str:
+    """SQL for the counter rule: digits convert, anything else or overflow is 0."""
+    return f"COALESCE({reading_sql(col, dtype)}, 0)"
+
+
 def publish_time_sql(col: str = "publish_time") -> str:
     """SQL for the publish-time rule on its first 19 characters."""
     head = f"replace(substr({col}, 1, 19), 'T', ' ')"

@@ -259,3 +259,56 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEG
 FROM months m JOIN cohorts c USING (viewer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY 1, 2
 """
+
+
+def rolling_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers of each day, of the last 7 days and of the last 28."""
+    return activity.rolling_active_viewers(actions(spark, data_dir))
+
+
+ROLLING_ACTIVE_VIEWERS_SQL = """
+WITH active AS (
+  SELECT DISTINCT viewer_id, CAST(action_ts AS DATE) AS day FROM viewer_actions
+  WHERE viewer_id IS NOT NULL AND action_ts IS NOT NULL
+),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM active
+),
+counts AS (
+  SELECT c.day, count(DISTINCT viewer_id) FILTER (WHERE a.day = c.day) AS active_1d,
+         count(DISTINCT viewer_id) FILTER (WHERE a.day > c.day - 7) AS active_7d,
+         count(DISTINCT viewer_id) AS active_28d
+  FROM calendar c LEFT JOIN active a ON a.day <= c.day AND a.day > c.day - 28 GROUP BY c.day
+)
+SELECT *, CASE WHEN active_28d > 0 THEN active_1d / active_28d END AS stickiness FROM counts
+"""
+
+
+def next_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 videos that most viewers of each video went on to watch."""
+    return activity.next_videos(actions(spark, data_dir))
+
+
+NEXT_VIDEOS_SQL = """
+WITH watches AS (
+  SELECT DISTINCT action_id, viewer_id, video_id, action_ts FROM viewer_actions
+  WHERE viewer_id IS NOT NULL AND video_id IS NOT NULL
+    AND lower(regexp_replace(detail.action, '^\\s+|\\s+$', '', 'g')) = 'watch'
+),
+steps AS (
+  SELECT viewer_id, video_id,
+         lead(video_id) OVER (PARTITION BY viewer_id ORDER BY action_ts, action_id) AS next_video_id
+  FROM watches
+),
+pairs AS (
+  SELECT video_id, next_video_id, count(DISTINCT viewer_id) AS num_viewers, count(*) AS num_steps
+  FROM steps WHERE next_video_id <> video_id GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, num_steps / sum(num_steps) OVER (PARTITION BY video_id) AS share,
+         CAST(row_number() OVER (PARTITION BY video_id ORDER BY num_viewers DESC, num_steps DESC,
+                                 next_video_id) AS INTEGER) AS rank
+  FROM pairs
+)
+SELECT video_id, rank, next_video_id, num_viewers, num_steps, share FROM ranked WHERE rank <= 10
+"""
