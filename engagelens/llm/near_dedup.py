@@ -43,9 +43,6 @@ _MAX_DIFFERENT = 58
 #: As many members of a bucket are compared with all others if most are not like its head.
 CHOSEN = 16
 
-#: Shingles in at most this many of the sets in question are rare.
-RARE = 100
-
 #: Each shingle flips one of this many bits. Two sets differ in at least as many shingles as bits.
 _PARITY_BITS = 2048
 
@@ -160,8 +157,8 @@ def _enough(common: Column, x: Column, y: Column) -> Column:
 
 def _few_differ(a: str, b: str) -> Column:
     """False only for documents (n, parity) whose sets differ in too many shingles to be linked."""
-    parts = range(_PARITY_BITS // 64)
-    different = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in parts)
+    bits = F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     both = F.col(f"{a}.n") + F.col(f"{b}.n")
     return 100 * (both - different) >= SIMILARITY * (both + different)
 
@@ -201,36 +198,16 @@ def _rest(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of members that are ``placed`` in different components and may be linked.
 
     In a large group of copies, a text with many changes of its own may be apart from
-    thousands that resemble it. What such texts can have in common is bounded by their
-    frequent shingles, unless they share a rare one. Similar sets also agree in one of the
-    rarest fifth of their shingles, so only those are looked up. The parities of two sets
-    then tell nearly all pairs below the limit, before any full set is fetched.
+    thousands that resemble it. Sketches and the parities of the sets tell nearly all
+    pairs below the limit inside the join, so few full sets are fetched.
     """
-    shingles = sets.join(placed.select("id").distinct(), "id", "left_semi")
-    shingles = shingles.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    frequency = shingles.groupBy("shingle").count().where(F.col("count") <= RARE)
-    rare = saved(shingles.join(frequency, "shingle"), "rare-shingles")
-    place = F.row_number().over(Window.partitionBy("id", "n").orderBy("count", "shingle"))
-    rarest = rare.select("id", "shingle", place.alias("place"), "n")
-    rarest = rarest.where(100 * (F.col("place") - 1) <= (100 - SIMILARITY) * F.col("n"))
-    rarest = rarest.select("id", "shingle")
-
-    placed = placed.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
-    placed = placed.withColumn("frequent", F.col("own.n") - F.coalesce("rare", F.lit(0)))
     own = F.struct("own.*", "parity").alias("own")
-    placed = placed.join(sets.select("id", "parity"), "id")
-    placed = placed.select("head", "id", own, "at", "apart", "frequent")
-    left = placed.toDF("head", "a", "x", "a_at", "apart", "x_frequent").where("apart")
-    right = placed.toDF("head", "b", "y", "b_at", "b_apart", "y_frequent")
-    apart = (F.col("a_at") != F.col("b_at")) & _near("x", "y") & _few_differ("x", "y")
-    enough = _enough(F.least("x_frequent", "y_frequent"), F.col("x.n"), F.col("y.n"))
-    frequent = left.join(right, "head").where(apart & enough)
-
-    left = rarest.toDF("a", "shingle").join(left.drop("head").dropDuplicates(["a"]), "a")
-    right = rarest.toDF("b", "shingle").join(right.drop("head").dropDuplicates(["b"]), "b")
-    few = left.join(right, "shingle").where(apart & ~enough)
-    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return frequent.select(*pair).union(few.select(*pair)).distinct()
+    placed = placed.join(sets.select("id", "parity"), "id").select("head", "id", own, "at", "apart")
+    left = placed.where("apart").select("head", F.col("id").alias("a"), F.col("own").alias("x"), "at")
+    right = placed.toDF("head", "b", "y", "b_at", "b_apart")
+    alike = (F.col("at") != F.col("b_at")) & _near("x", "y") & _few_differ("x", "y")
+    pairs = left.join(right, "head").where(alike)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
