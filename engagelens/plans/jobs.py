@@ -25,6 +25,7 @@ from engagelens.operators import (
     joins,
     keywords,
     materialize,
+    model_selection,
     quality,
     recommend,
     reports,
@@ -251,6 +252,31 @@ def als_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_als_recommendation(read_table(spark, data_dir, "video_ratings")).output
 
 
+def run_rating_model_selection(ratings: DataFrame, out_dir: str) -> JobRun:
+    """Choose settings on the training ratings, save the chosen model, predict the held-out ratings.
+
+    The model goes to ``out_dir``; the report has the error of every candidate and the choice.
+    """
+    train, test = recommend.train_test(ratings)
+    train = materialize.checkpoint(train)
+    if train.isEmpty():
+        return JobRun(test.withColumn("prediction", F.lit(None).cast("float")).limit(0), {"errors": {}})
+    errors = model_selection.validation_errors(train)
+    for settings, error in errors.items():
+        log.info("%s: cross-validated error %s", settings, error)
+    chosen = model_selection.best(errors)
+    model_selection.fit(train, chosen).save(out_dir)
+    model = model_selection.load_model(ratings.sparkSession, out_dir)
+    log.info("chosen: %s, saved to %s", chosen, out_dir)
+    return JobRun(model.predict(test), {"errors": errors, "chosen": chosen})
+
+
+def rating_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings predicted by the model that cross-validation chose."""
+    ratings = read_table(spark, data_dir, "video_ratings")
+    return run_rating_model_selection(ratings, run_dir(spark, "rating-model")).output
+
+
 def run_views_forecast(dated: DataFrame) -> JobRun:
     """Fit on the earlier days; predict the next day's views for the last fifth of the days.
 

@@ -6,11 +6,14 @@ returns one report. ``*_SQL`` constants restate the reports in plain SQL.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.operators import approx, history, reports, timeline
+from engagelens.operators import approx, correlations, history, reports, timeline
 from engagelens.plans.snapshots import clean, enriched
 from engagelens.plans.sql import trending_day_sql, with_clean, with_enriched
+from engagelens.schema import COUNTERS
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +168,30 @@ LATEST_SNAPSHOT_PER_VIDEO_SQL = with_clean(
 )
 
 
+def counter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each pair of counters over the latest snapshots with 1000 views or more."""
+    latest = history.latest_snapshot_per_video(clean(spark, data_dir))
+    return correlations.correlations(latest.where("views >= 1000"), list(COUNTERS))
+
+
+def _correlation_sql(a: str, b: str) -> str:
+    varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
+    return f"""SELECT '{a}' AS counter_a, '{b}' AS counter_b, count(*) AS num_videos,
+       CASE WHEN {varies} THEN corr({a}, {b}) END AS pearson,
+       CASE WHEN {varies} THEN corr({a}_rank, {b}_rank) END AS spearman FROM ranked"""
+
+
+_RANKS_SQL = ", ".join(
+    f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}_rank" for c in COUNTERS
+)
+
+COUNTER_CORRELATIONS_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_PER_VIDEO_SQL}),
+ranked AS (SELECT *, {_RANKS_SQL} FROM latest WHERE views >= 1000)
+{" UNION ALL ".join(_correlation_sql(a, b) for a, b in combinations(COUNTERS, 2))}
+"""
+
+
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day views and likes gains of every video."""
     return history.video_daily_growth(clean(spark, data_dir))
