@@ -13,25 +13,22 @@ from engagelens.sources.parquet import write_table
 
 FOLDS = 3
 
-#: So many ratings at the mean are added to those of each user and item.
-PRIOR = 5
-
 
 @dataclass(frozen=True)
 class Settings:
-    """``centred`` models fit factors to what the means of users and items leave."""
+    """``centred`` models fit factors to the differences from the mean rating."""
 
     rank: int = RANK
     reg: float = REG_PARAM
     centred: bool = False
 
 
-CANDIDATES = (Settings(), Settings(reg=0.3, centred=True), Settings(rank=4, reg=0.6, centred=True))
+CANDIDATES = (Settings(), Settings(reg=0.2, centred=True), Settings(rank=20, reg=0.2, centred=True))
 
 
 @dataclass
 class RatingModel:
-    """A mean, and for every user and item (``kind``, ``id``) an ``offset`` and ``features``."""
+    """A mean, and ``features`` for every user and item (``kind``, ``id``)."""
 
     mean: float
     factors: DataFrame
@@ -40,13 +37,13 @@ class RatingModel:
         """Predicted rating of every pair whose user and item were both trained."""
         side = {
             kind: self.factors.where(F.col("kind") == kind).select(
-                F.col("id").alias(f"{kind}_id"), F.struct("offset", "features").alias(kind)
+                F.col("id").alias(f"{kind}_id"), F.col("features").alias(kind)
             )
             for kind in ("user", "item")
         }
-        products = F.zip_with("user.features", "item.features", lambda x, y: x.cast("double") * y)
+        products = F.zip_with("user", "item", lambda x, y: x.cast("double") * y)
         match = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-        score = F.lit(self.mean) + F.col("user.offset") + F.col("item.offset") + match
+        score = F.lit(self.mean) + match
         scored = pairs.join(side["user"], "user_id").join(side["item"], "item_id")
         return scored.select("user_id", "item_id", "rating", score.cast("float").alias("prediction"))
 
@@ -62,20 +59,9 @@ def load_model(spark: SparkSession, folder: str) -> RatingModel:
 
 def fit(train: DataFrame, settings: Settings) -> RatingModel:
     """The model with these settings, fitted to ``user_id``, ``item_id``, ``rating`` rows."""
-    if not settings.centred:
-        factors = fit_als(train, rank=settings.rank, reg=settings.reg).factors()
-        return RatingModel(0.0, factors.withColumn("offset", F.lit(0.0)))
-    mean = train.agg(F.avg("rating")).first()[0]
-    left = train.withColumn("rating", F.col("rating") - F.lit(mean))
-    offsets = []
-    for kind in ("item", "user"):
-        key = f"{kind}_id"
-        offset = F.sum("rating") / (F.count("*") + PRIOR)
-        own = checkpoint(left.groupBy(key).agg(offset.alias("offset")))
-        left = left.join(own, key).withColumn("rating", F.col("rating") - F.col("offset")).drop("offset")
-        offsets.append(own.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "offset"))
-    factors = fit_als(left, rank=settings.rank, reg=settings.reg).factors()
-    return RatingModel(mean, factors.join(offsets[0].union(offsets[1]), ["kind", "id"]))
+    mean = train.agg(F.avg("rating")).first()[0] if settings.centred else 0.0
+    differences = train.withColumn("rating", F.col("rating") - F.lit(mean))
+    return RatingModel(mean, fit_als(differences, rank=settings.rank, reg=settings.reg).factors())
 
 
 def validation_errors(
