@@ -26,6 +26,7 @@ RANK = 10
 MAX_ITER = 5
 REG_PARAM = 0.1
 SEED = 42
+RATINGS_PER_BLOCK = 1_000_000
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -99,6 +100,26 @@ class FactorModel:
         )
 
 
+def id_indexes(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Saved int indexes of the users (``u``) and items (``i``) of ``ratings``."""
+    return (
+        checkpoint(id_index(ratings, "user_id", "u")),
+        checkpoint(id_index(ratings, "item_id", "i")),
+    )
+
+
+def block_count(ratings: DataFrame) -> int:
+    """User and item blocks for a fit: enough for all cores, and for every block to fit a task.
+
+    In every step each block sends factors to each other one, so the cost of more blocks grows
+    with their square. There are never more than the session's shuffle partitions.
+    """
+    spark = ratings.sparkSession
+    needed = 1 + ratings.count() // RATINGS_PER_BLOCK
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(2 * spark.sparkContext.defaultParallelism, needed))
+
+
 def fit_als(
     ratings: DataFrame,
     rank: int = RANK,
@@ -106,16 +127,17 @@ def fit_als(
     reg: float = REG_PARAM,
     seed: int = SEED,
     blocks: int | None = None,
+    indexes: tuple[DataFrame, DataFrame] | None = None,
 ) -> FactorModel:
     """Fit explicit-feedback ALS on ``user_id``, ``item_id``, ``rating`` rows.
 
     ``blocks`` sets the number of user and item blocks the factors are split into
-    (the session's shuffle partitions unless given), so that every block fits one task.
+    (``block_count`` unless given). Several fits to the same users and items can share
+    their ``indexes``, made by ``id_indexes``.
     """
     # The indexes are used by the fit and again by every prediction and
     # recommendation; saving them once keeps those from rescanning the ratings.
-    users = checkpoint(id_index(ratings, "user_id", "u"))
-    items = checkpoint(id_index(ratings, "item_id", "i"))
+    users, items = indexes or id_indexes(ratings)
     train = ratings.join(users, "user_id").join(items, "item_id")
     als = ALS(
         rank=rank,
@@ -128,7 +150,7 @@ def fit_als(
         ratingCol="rating",
         coldStartStrategy="drop",
     )
-    blocks = blocks or int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or block_count(ratings)
     als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return FactorModel(als.fit(train), users, items)
 

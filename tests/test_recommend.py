@@ -89,3 +89,15 @@ def test_keyed_split_drops_null_ratings(spark):
 def test_recommend_n(spark, n):
     model = recommend.fit_als(planted_ratings(spark, users=10, items=8))
     assert model.recommend(n).count() == 10 * n
+
+
+def test_blocks_follow_the_ratings_not_the_shuffle_partitions(spark, monkeypatch):
+    ratings = planted_ratings(spark, users=10, items=8)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1000")
+        assert recommend.block_count(ratings) == 2 * spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 1)
+        assert recommend.block_count(ratings) == ratings.count() + 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
