@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from engagelens.operators.materialize import checkpoint
 from engagelens.operators.sampling import split_keyed
+from engagelens.operators.top_items import top_items
 
 RANK = 10
 MAX_ITER = 5
@@ -85,21 +86,15 @@ class FactorModel:
 
         Items the user already rated may be among them.
         """
-        recs = self.model.recommendForAllUsers(n).select(
-            "u", F.posexplode("recommendations").alias("pos", "rec")
-        )
+        best = top_items(self.model.userFactors, self.model.itemFactors, n)
         return (
-            recs.join(self.users, "u")
-            .join(self.items, F.col("rec.i") == self.items.i)
-            .select(
-                "user_id",
-                (F.col("pos") + 1).cast("int").alias("rank"),
-                "item_id",
-                F.col("rec.rating").alias("score"),
-            )
+            best.join(self.users, F.col("user") == self.users.u)
+            .join(self.items, F.col("item") == self.items.i)
+            .select("user_id", "rank", "item_id", "score")
         )
 
 
+
 def id_indexes(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Saved int indexes of the users (``u``) and items (``i``) of ``ratings``."""
     return (
