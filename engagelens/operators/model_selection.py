@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.operators.materialize import checkpoint
-from engagelens.operators.recommend import RANK, REG_PARAM, fit_als
+from engagelens.operators.recommend import RANK, REG_PARAM, fit_als, id_indexes
 from engagelens.sources.parquet import write_table
 
 FOLDS = 3
@@ -57,11 +58,15 @@ def load_model(spark: SparkSession, folder: str) -> RatingModel:
     return RatingModel(table.first()["mean"], table.drop("mean"))
 
 
-def fit(train: DataFrame, settings: Settings) -> RatingModel:
-    """The model with these settings, fitted to ``user_id``, ``item_id``, ``rating`` rows."""
+def fit(train: DataFrame, settings: Settings, indexes: tuple[DataFrame, DataFrame] | None = None) -> RatingModel:
+    """The model with these settings, fitted to ``user_id``, ``item_id``, ``rating`` rows.
+
+    ``indexes`` are those of ``train`` from ``id_indexes``, for several fits to the same rows.
+    """
     mean = train.agg(F.avg("rating")).first()[0] if settings.centred else 0.0
     differences = train.withColumn("rating", F.col("rating") - F.lit(mean))
-    return RatingModel(mean, fit_als(differences, rank=settings.rank, reg=settings.reg).factors())
+    model = fit_als(differences, rank=settings.rank, reg=settings.reg, indexes=indexes)
+    return RatingModel(mean, model.factors())
 
 
 def validation_errors(
@@ -69,7 +74,8 @@ def validation_errors(
 ) -> dict[Settings, float | None]:
     """Root-mean-square error of each candidate over all folds, None where nothing could be predicted.
 
-    All ratings of an item by the same user are in one fold.
+    All ratings of an item by the same user are in one fold. The candidates of a fold share
+    its id indexes and are fitted side by side, as one fit has too few tasks for all cores.
     """
     fold = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(folds))
     train = checkpoint(train.withColumn("fold", fold))
@@ -78,11 +84,17 @@ def validation_errors(
         rest, held = (train.where(c).drop("fold") for c in (F.col("fold") != i, F.col("fold") == i))
         if rest.isEmpty():
             continue
-        for settings, total in totals.items():
+        indexes = id_indexes(rest)
+
+        def squares(settings, rest=rest, held=held, indexes=indexes):
             error = F.col("prediction").cast("double") - F.col("rating")
-            row = fit(rest, settings).predict(held).agg(F.sum(error * error), F.count("*")).first()
-            total[0] += row[0] or 0.0
-            total[1] += row[1]
+            predicted = fit(rest, settings, indexes).predict(held)
+            return predicted.agg(F.sum(error * error), F.count("*")).first()
+
+        with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+            for total, row in zip(totals.values(), pool.map(squares, totals), strict=True):
+                total[0] += row[0] or 0.0
+                total[1] += row[1]
     return {settings: (square / n) ** 0.5 if n else None for settings, (square, n) in totals.items()}
 
 
