@@ -101,3 +101,11 @@ def test_blocks_follow_the_ratings_not_the_shuffle_partitions(spark, monkeypatch
         assert recommend.block_count(ratings) == ratings.count() + 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_recommend_equals_scoring_every_pair(spark):
+    model = recommend.fit_als(planted_ratings(spark))
+    every = model.model.recommendForAllUsers(2).join(model.users, "u").collect()
+    want = {(r.user_id, k): s.rating for r in every for k, s in enumerate(r.recommendations, 1)}
+    got = {(r.user_id, r["rank"]): r.score for r in model.recommend(2).collect()}
+    assert got == pytest.approx(want, rel=1e-5)
