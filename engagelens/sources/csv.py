@@ -46,7 +46,11 @@ def read_csv(
 
 
 def write_report(
-    df: DataFrame, path: str, single_file: bool = True, order: list | None = None
+    df: DataFrame,
+    path: str,
+    single_file: bool = True,
+    order: list | None = None,
+    rows_per_file: int | None = None,
 ) -> None:
     """Write a report as a headed CSV folder, replacing earlier output.
 
@@ -56,6 +60,8 @@ def write_report(
     rows of that one file: the rows are gathered into one partition and sorted
     there, which needs a single exchange, where a global sort followed by
     ``coalesce(1)`` would add a range-sampling pass and still sort in one task.
+    Without ``single_file``, ``rows_per_file`` limits the rows of each file, so that no
+    task has to read a long one back.
     """
     if single_file and order:
         out = df.repartition(1).sortWithinPartitions(*order)
@@ -63,9 +69,11 @@ def write_report(
         out = df.coalesce(1)
     else:
         out = df.orderBy(*order) if order else df
+    writer = out.write.mode("overwrite")
+    if rows_per_file and not single_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     (
-        out.write.mode("overwrite")
-        .options(**DIALECT)
+        writer.options(**DIALECT)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -705,6 +705,14 @@ def test_report_csv_round_trip(spark, scratch):
     assert len(parts) == 1
 
 
+def test_write_report_limits_the_rows_of_each_file(spark, scratch):
+    df = spark.range(25).selectExpr("id", "concat('line\\nbreak ', id) AS title").coalesce(1)
+    write_report(df, f"{scratch}/parts.csv", single_file=False, rows_per_file=10)
+    back = read_report(spark, f"{scratch}/parts.csv", df.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(back.collect()) == df.collect()
+
+
 def test_read_csv_is_permissive(spark, scratch):
     path = f"{scratch}/raw.csv"
     with open(path, "w", encoding="utf-8") as out:
